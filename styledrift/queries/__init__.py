@@ -4,3 +4,22 @@ Each is a function of ``(spark, data_dir)`` that returns one DataFrame. Those th
 them in a new place in the shared checkpoint folder. Where SQL can state a result, the module of the same name
 ending in ``_sql`` holds an independent DuckDB formulation, which the tests compare it with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from styledrift.queries import catalogue, charts, clusters, components, drift, effects, genres, streams
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available() -> dict[str, Query]:
+    """Every query by name: the public functions of this package's topic modules."""
+    return {
+        name: member
+        for topic in (catalogue, genres, components, clusters, charts, drift, effects, streams)
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__ and not name.startswith("_")
+    }
