@@ -1,11 +1,10 @@
 """Read numbers, dates and lists from text. Unreadable text gives null, also in ANSI mode."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from styledrift.functions.vectors import quoted
+
 # Letters by which a cast would also accept Java literals such as 1.5f, 2d and 0x1p3.
 _JAVA_LITERAL_LETTERS = "dDfFxX"
 
@@ -19,9 +18,9 @@ _STRING_LIST = rf"^\s*+\[\s*+(?:{_QUOTED}\s*+(?:,\s*+{_QUOTED}\s*+)*+)?\]\s*+\z"
 
 def parse_number(column: str, dtype: str = "float") -> Column:
     """Read decimal or scientific text, ``NaN`` or ``Infinity``; outer spaces are ignored."""
-    text = F.col(column)
-    lettered = reduce(or_, (text.contains(letter) for letter in _JAVA_LITERAL_LETTERS))
-    return F.when(~lettered | F.lower(text).contains("inf"), text.try_cast(dtype))
+    text = quoted(column)
+    lettered = " OR ".join(f"contains({text}, '{letter}')" for letter in _JAVA_LITERAL_LETTERS)
+    return F.expr(f"if(({lettered}) AND NOT contains(lower({text}), 'inf'), NULL, try_cast({text} AS {dtype}))")
 
 
 def parse_date(column: str) -> Column:

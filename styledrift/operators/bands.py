@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from styledrift.functions.labels import band_label
 from styledrift.functions.vectors import euclidean_distance
 from styledrift.operators.centroids import Era, centroids_from_sums, period_sums
+from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import lookup_join
 from styledrift.sources.workspace import materialize
 
@@ -48,8 +49,7 @@ def count_bands(
     df: DataFrame, column: str = "distance", by: Sequence[str] = ("year",), banding: Banding = Banding()
 ) -> DataFrame:
     """``(by, bin_index, distance_bin, track_count)``; empty cells are absent. Also works on a stream."""
-    # The generator keeps the filter from being pushed into the distance expression, which would run twice.
-    banded = df.select(*by, F.explode(F.array(banding.index(column))).alias("bin_index")).dropna(subset="bin_index")
+    banded = df.select(*by, banding.index(column).alias("bin_index")).where(F.col("bin_index").isNotNull())
     counts = banded.groupBy(*by, "bin_index").agg(F.count("*").alias("track_count"))
     return counts.select(*by, "bin_index", banding.label().alias("distance_bin"), "track_count")
 
@@ -59,11 +59,6 @@ def filter_bands(counts: DataFrame, max_bin: int = Banding.max_bin) -> DataFrame
     return counts.dropna().where(F.col("bin_index").between(0, max_bin))
 
 
-def band_series(counts: DataFrame, by: Sequence[str] = (), max_bin: int = Banding.max_bin) -> DataFrame:
-    """The points ``(by, bin_index, year, y)`` of the modelled bands; several rows for one cell add up."""
-    return filter_bands(counts, max_bin).groupBy(*by, "bin_index", "year").agg(F.sum("track_count").alias("y"))
-
-
 def pivot_bands(
     counts: DataFrame, keys: Sequence[str] = ("year",), max_bin: int = Banding.max_bin, fill: int | None = None
 ) -> DataFrame:
@@ -82,6 +77,14 @@ def unpivot_bands(wide: DataFrame) -> DataFrame:
     return cells.select(*keys, F.substr("band", F.lit(len(_WIDE_PREFIX) + 1)).cast("int").alias("bin_index"), "y")
 
 
+def band_series(counts: DataFrame, by: Sequence[str] = (), max_bin: int = Banding.max_bin) -> DataFrame:
+    """The points ``(by, year, bin_index, y)`` of the modelled bands; several rows for one cell add up.
+
+    Summing in the wide layout shuffles one row per year instead of one per cell.
+    """
+    return unpivot_bands(pivot_bands(counts, [*by, "year"], max_bin)).where(F.col("y").isNotNull())
+
+
 def band_shares(counts: DataFrame, by: Sequence[str] = (), max_bin: int = Banding.max_bin) -> DataFrame:
     """Like ``band_series``, but ``y`` is the band's percentage of its year, and 0 for an empty cell.
 
@@ -105,10 +108,7 @@ def compare_eras(df: DataFrame, vector: str, width: int, eras: Sequence[Era], ba
         DataFrame.union, (centroids_from_sums(sums, width, era).withColumn("baseline", F.lit(era.name)) for era in eras)
     )
     per_year = centroids.groupBy("year", "period_rows").agg(F.collect_list(F.struct("baseline", "centroid")).alias("eras"))
-    scored = (
-        lookup_join(df.select("year", vector), per_year, ["year"])
-        .select("year", "period_rows", vector, F.inline("eras"))
-        .withColumn("distance", euclidean_distance(vector, "centroid", width))
-    )
+    joined = lookup_join(df, per_year, ["year"]).select("year", "period_rows", vector, F.inline("eras"))
+    scored = evaluate_once(joined, {"distance": euclidean_distance(vector, "centroid", width)})
     counts = filter_bands(count_bands(scored, by=["baseline", "year", "period_rows"], banding=banding), banding.max_bin)
     return counts.selectExpr("baseline", "year", "bin_index", "track_count", "track_count / period_rows AS share")

@@ -7,6 +7,7 @@ successive draws are nearly independent. Spark distributes the series, and each
 stacks. Every series uses the same random numbers, so its result depends on its own points alone.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -31,7 +32,8 @@ _LEAST_NOISE = 1e-4
 class Sampler:
     """Prior scales, for ``y`` over its largest value and time running from 0 to 1, and the chain's length.
 
-    The small ``changepoint_scale`` keeps the trend stiff, so that it can't absorb the intervention.
+    The small ``changepoint_scale`` keeps the trend stiff, so that it can't absorb the intervention. Each
+    step of the chain costs one factorisation, which yields ``samples_per_step`` draws of the coefficients.
     """
 
     trend_scale: float = 5.0
@@ -41,7 +43,8 @@ class Sampler:
     n_changepoints: int = 25
     changepoint_range: float = 0.8
     n_samples: int = 500
-    n_warmup: int = 50
+    samples_per_step: int = 5
+    warmup_steps: int = 30
     seed: int = 0
 
 
@@ -99,7 +102,7 @@ def _sample(panel: Panel, design: Design, sampler: Sampler) -> _Posterior:
     gram_root = (vectors * np.sqrt(eigenvalues.clip(min=0))[:, None, :]) @ vectors.mT
 
     rng, noise_rng = np.random.default_rng(sampler.seed).spawn(2)
-    n_steps = sampler.n_warmup + sampler.n_samples
+    n_steps = sampler.warmup_steps + math.ceil(sampler.n_samples / sampler.samples_per_step)
     chi_squares = np.square(noise_rng.standard_normal((n_padded, n_steps))).cumsum(axis=0)[panel.present.sum(axis=1) - 2]
 
     bends, diagonal = slice(len(design.terms), None), np.arange(n_columns)
@@ -109,10 +112,13 @@ def _sample(panel: Panel, design: Design, sampler: Sampler) -> _Posterior:
         # Solving the ridge equations with data and prior both perturbed is an exact draw of the coefficients.
         ridge = gram.copy()
         ridge[:, diagonal, diagonal] += noise**2 / variances
-        data_shock, prior_shock = rng.standard_normal((2, n_columns))
-        target = projected + noise * (gram_root @ data_shock) + noise**2 * prior_shock / np.sqrt(variances)
-        coef = np.linalg.solve(ridge, target[:, :, None])[:, :, 0]
+        data_shocks, prior_shocks = rng.standard_normal((2, n_columns, sampler.samples_per_step))
+        shocks = gram_root @ data_shocks + (noise / np.sqrt(variances))[:, :, None] * prior_shocks
+        draws = np.linalg.solve(ridge, projected[:, :, None] + noise[:, :, None] * shocks)
+        coef_draws.append(draws)
+        noise_draws.append(noise[:, :, None].repeat(sampler.samples_per_step, axis=2))
 
+        coef = draws[:, :, -1]
         variances[:, bends] = _laplace_variances(coef[:, bends], rng)
 
         # The noise is proposed from its likelihood and accepted by its half-normal prior.
@@ -121,10 +127,8 @@ def _sample(panel: Panel, design: Design, sampler: Sampler) -> _Posterior:
         accepted = np.log(rng.random()) < (noise**2 - proposal**2) / (2 * sampler.noise_scale**2)
         noise = np.where(accepted & (proposal > _LEAST_NOISE), proposal, noise)
 
-        if step >= sampler.n_warmup:
-            coef_draws.append(coef * y_scale)
-            noise_draws.append(noise * y_scale)
-    return _Posterior(columns, np.stack(coef_draws, axis=2), np.stack(noise_draws, axis=2), per_unit)
+    kept = (np.concatenate(steps, axis=2)[:, :, -sampler.n_samples :] for steps in (coef_draws, noise_draws))
+    return _Posterior(columns, *(draws * y_scale[:, :, None] for draws in kept), per_unit)
 
 
 def _split_r_hat(draws: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from itertools import batched
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from styledrift.functions.parsing import parse_date, parse_number
 from styledrift.functions.vectors import quoted
+from styledrift.operators.evaluation import evaluate_once
 from styledrift.schemas import NUMERIC_COLUMNS
 
 MILLISECONDS_PER_MINUTE = 60_000
@@ -18,6 +20,8 @@ MILLISECONDS_PER_MINUTE = 60_000
 # What cleaning can do with a raw row, in the order in which the rules apply.
 OUTCOMES = ("bad_date", "incomplete", "spoken_word", "kept")
 
+_PARSERS_PER_METHOD = 5
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -34,21 +38,16 @@ class CleaningRules:
         return vocal & (F.col("speechiness") > self.spoken_speechiness)
 
 
-def _replace_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """Replace columns through a generator, so that later filters read the values instead of parsing again."""
-    replaced = F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
-    others = [quoted(name) for name in df.columns if name not in columns]
-    return df.select(*others, replaced).select(*map(quoted, df.columns))
-
-
 def cast_numeric(df: DataFrame, columns: Sequence[str], dtype: str = "float") -> DataFrame:
     """Read text columns as numbers, in place; unreadable text becomes null."""
-    return _replace_once(df, {name: parse_number(name, dtype) for name in columns})
+    for chunk in batched(columns, _PARSERS_PER_METHOD):
+        df = evaluate_once(df, {name: parse_number(name, dtype) for name in chunk})
+    return df
 
 
 def cast_date(df: DataFrame, column: str) -> DataFrame:
     """Read a text column as dates, in place; unreadable text and impossible dates become null."""
-    return _replace_once(df, {column: parse_date(column)})
+    return evaluate_once(df, {column: parse_date(column)})
 
 
 def convert_unit(df: DataFrame, source: str, target: str, divisor: float = MILLISECONDS_PER_MINUTE) -> DataFrame:

@@ -1,5 +1,6 @@
 """Pack feature columns into vectors and put them on a common scale."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from typing import Literal
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from styledrift.functions.vectors import array_sql, double_sql, quoted
 from styledrift.operators.cleaning import drop_incomplete, filter_not_null
+from styledrift.operators.evaluation import evaluate_once
 
 
 def with_vector(df: DataFrame, columns: Sequence[str], output: str = "features") -> DataFrame:
@@ -25,9 +27,9 @@ def with_computed_vector(
     halves the generated code and keeps it small enough for the JVM to compile.
     """
     names = [f"_input_{position}" for position in range(len(inputs))]
-    read = (f"coalesce(double({sql}), double('NaN')) AS {name}" for sql, name in zip(inputs, names))
+    read = {name: F.coalesce(F.expr(sql), F.lit(math.nan)) for sql, name in zip(inputs, names)}
     elements = F.expr(array_sql(f"nanvl({formula}, NULL)" for formula in formulas(names)))
-    return df.selectExpr("*", *read).withColumn(output, elements.cast("array<double>")).drop(*names)
+    return evaluate_once(evaluate_once(df, read), {output: elements.cast("array<double>")}).drop(*names)
 
 
 def assemble_features(df: DataFrame, columns: Sequence[str], id_column: str = "id") -> DataFrame:

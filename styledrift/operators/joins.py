@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,29 @@ def broadcast_if_small(table: DataFrame) -> DataFrame | None:
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
-def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
-    """Hashes of the heaviest keys. They are estimated from a probe, which affects balance but not results."""
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the up to 1,000 heaviest keys of ``rows``, or None if no key is hot.
+
+    The keys are estimated from a small probe, which can affect the balance of a job but not its result.
+    """
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
     fraction = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
-    probed = rows.sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
+    probed = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
     heaviest = probed.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"), "hash")
-    return [row.hash for row in heaviest.take(_MAX_HOT_KEYS)]
+    hashes = [row.hash for row in heaviest.take(_MAX_HOT_KEYS)]
+    return key_hash.isin(hashes) if hashes else None
+
+
+def skew_join_parts(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> list[DataFrame]:
+    """The result of ``skew_join`` in parts that share no key, so that the shuffled part keeps its partitioning."""
+    keys = list(keys)
+    is_hot = _hot_keys(rows, keys)
+    if is_hot is None:
+        return [rows.join(table.dropDuplicates(keys), keys, how)]
+    return [
+        rows.where(~is_hot).join(table.where(~is_hot).dropDuplicates(keys), keys, how),
+        rows.where(is_hot).join(F.broadcast(table.where(is_hot).dropDuplicates(keys)), keys, how),
+    ]
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,14 +61,7 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
     1,000 matches by broadcast; the others are shuffled. Spark's own skew handling doesn't apply here,
     because one side is an aggregate. ``how`` is ``inner``, ``left`` or ``semi``.
     """
-    keys = list(keys)
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    hot_hashes = _hot_hashes(rows, key_hash)
-    if not hot_hashes:
-        return rows.join(table.dropDuplicates(keys), keys, how)
-    is_hot = key_hash.isin(hot_hashes)
-    hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot).dropDuplicates(keys)), keys, how)
-    return hot.unionByName(rows.where(~is_hot).join(table.where(~is_hot).dropDuplicates(keys), keys, how))
+    return reduce(DataFrame.union, skew_join_parts(rows, table, keys, how))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

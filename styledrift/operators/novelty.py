@@ -5,16 +5,18 @@ from pyspark.sql import functions as F
 
 from styledrift.functions.vectors import euclidean_distance
 from styledrift.operators.centroids import RECENT, Era, era_centroids
+from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import lookup_join
 from styledrift.operators.quantiles import aggregate_with_median
-from styledrift.operators.ranking import top_n, top_n_per_group
+from styledrift.operators.ranking import top_distinct_per_group, top_n
 from styledrift.sources.workspace import materialize
 
 
 def with_distance(df: DataFrame, centroids: DataFrame, vector: str, width: int, period: str = "year") -> DataFrame:
     """Add each row's Euclidean ``distance`` to its period's centroid; rows without a centroid are dropped."""
     joined = lookup_join(df, centroids.select(period, "centroid"), [period])
-    return joined.select(*df.columns, euclidean_distance(vector, "centroid", width).alias("distance"))
+    scored = evaluate_once(joined, {"distance": euclidean_distance(vector, "centroid", width)})
+    return scored.select(*df.columns, "distance")
 
 
 def score_novelty(df: DataFrame, vector: str, width: int, era: Era = RECENT, period: str = "year") -> DataFrame:
@@ -35,8 +37,8 @@ def most_typical(scored: DataFrame, n: int = 20, key: str = "id") -> DataFrame:
 
 def most_novel(scored: DataFrame, n: int = 10, period: str = "year", key: str = "id") -> DataFrame:
     """The ``n`` tracks of each period that lie farthest from their era; copies take one place."""
-    tracks = scored.select(period, key, "distance").dropDuplicates([key]).withColumn("_order", _comparable_distance())
-    return top_n_per_group(tracks, [period], [F.desc("_order"), key], n).drop("_order")
+    tracks = scored.select(period, key, "distance", _comparable_distance().alias("_order"))
+    return top_distinct_per_group(tracks, [period], [F.desc("_order"), key], n).drop("_order")
 
 
 def novelty_profile(scored: DataFrame, group: str) -> DataFrame:

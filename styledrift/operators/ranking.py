@@ -24,6 +24,16 @@ def top_n_per_group(df: DataFrame, group: Sequence[str], order: Ordering, n: int
     return df.select(*group, rank.alias("rank"), *others).where(F.col("rank") <= n)
 
 
+def top_distinct_per_group(df: DataFrame, group: Sequence[str], order: Ordering, n: int = 10) -> DataFrame:
+    """``top_n_per_group`` where copies of a row take one place.
+
+    Each input partition first narrows its rows to those that could rank, so only they are deduplicated.
+    """
+    place = F.dense_rank().over(Window.partitionBy(*group, "_partition").orderBy(*order))
+    placed = df.withColumn("_partition", F.spark_partition_id()).withColumn("_place", place)
+    return top_n_per_group(placed.where(F.col("_place") <= n).select(*df.columns).distinct(), group, order, n)
+
+
 def top_categories(df: DataFrame, column: str, n: int) -> DataFrame:
     """The ``n`` most frequent values of a column as ``(rank, value, n_rows)``; ties go by value."""
     return top_n(df.groupBy(column).agg(F.count("*").alias("n_rows")), [F.desc("n_rows"), column], n)

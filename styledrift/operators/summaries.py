@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from styledrift.functions.parsing import is_year_only, parse_date
 from styledrift.functions.vectors import array_sql, is_finite, quoted
 from styledrift.operators.cleaning import cast_numeric
+from styledrift.operators.evaluation import evaluate_once
 from styledrift.sources.tables import local_frame
 
 
@@ -74,8 +75,7 @@ def profile_dates(raw: DataFrame, column: str) -> DataFrame:
 
     Texts are counted before they are parsed, so each different text is read once.
     """
-    texts = raw.groupBy(column).count()
-    dates = texts.select(F.explode(F.array(parse_date(column))).alias("date"), column, "count")
+    dates = evaluate_once(raw.groupBy(column).count(), {"date": parse_date(column)})
     return (
         dates.where(F.col("date").isNotNull())
         .groupBy(F.year("date").alias("year"))

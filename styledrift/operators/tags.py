@@ -1,40 +1,48 @@
 """Per-genre views of tracks: each track counts once for each of its tags."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from styledrift.functions.parsing import parse_list
-from styledrift.operators.joins import lookup_join
+from styledrift.operators.joins import lookup_join, skew_join_parts
 from styledrift.operators.ranking import top_n_per_group
 from styledrift.sources.workspace import materialize
 
 
-def explode_tags(df: DataFrame, column: str = "genres", key: str = "id") -> DataFrame:
-    """``(key, tag)`` for every tag in a readable list with a key. Repeats stay."""
-    return df.where(F.col(key).isNotNull()).select(key, F.explode(parse_list(column)).alias("tag"))
+def explode_tags(genres: DataFrame, column: str = "genres", key: str = "id") -> DataFrame:
+    """``(key, tag)`` for every tag in a readable list that has a key. Repeats stay."""
+    return genres.where(F.col(key).isNotNull()).select(key, F.explode(parse_list(column)).alias("tag"))
+
 
+def join_tags(
+    tracks: DataFrame, genres: DataFrame, column: str = "genres", key: str = "id", with_totals: bool = False
+) -> DataFrame:
+    """The columns of ``tracks`` once for each different ``tag`` in a track's readable lists; copies count once.
 
-def join_tags(tracks: DataFrame, genres: DataFrame, column: str = "genres", key: str = "id") -> DataFrame:
-    """One row per track and ``tag``. Copies on both sides collapse before the join, so no key is hot in it."""
-    return tracks.dropDuplicates([key]).join(explode_tags(genres, column, key).distinct(), key)
+    The lists are shuffled as text and unfolded after the join, where removing repeats needs no further shuffle.
+    ``with_totals`` gives every tagged track one more row, with a null tag, so that grouping also counts tracks.
+    """
+    tags = parse_list(column)
+    if with_totals:
+        tags = F.array_append(F.nullif(tags, F.array()), F.lit(None).cast("string"))
+    parts = skew_join_parts(genres.select(key, column), tracks, [key])
+    return reduce(DataFrame.union, (part.select(*tracks.columns, F.explode(tags).alias("tag")).distinct() for part in parts))
 
 
-def distinctive_tags(tagged: DataFrame, label: str = "cluster", n: int = 10, key: str = "id") -> DataFrame:
-    """The ``n`` most common tags of each label, from the rows of ``join_tags``.
+def distinctive_tags(labelled: DataFrame, genres: DataFrame, label: str = "cluster", n: int = 10) -> DataFrame:
+    """The ``n`` most common tags among the tagged tracks of each label.
 
-    ``share`` is the fraction of the label's tracks that carry the tag, and ``lift`` compares it with that
-    fraction among all tracks.
+    ``share`` is the fraction of those tracks that carry the tag, and ``lift`` compares it with that fraction
+    under all labels together.
     """
-    opens_track = F.row_number().over(Window.partitionBy(key).orderBy("tag")) == 1
-    counts = materialize(
-        tagged.withColumn("opens_track", opens_track)
-        .groupBy(label, "tag")
-        .agg(F.count("*").alias("n_tracks"), F.count_if("opens_track").alias("n_opened"))
-    )
-    sizes = counts.groupBy(label).agg(F.sum("n_opened").alias("size")).selectExpr("*", "sum(size) OVER () AS total")
+    tagged = join_tags(labelled.select("id", label), genres, with_totals=True)
+    counts = materialize(tagged.groupBy(label, "tag").agg(F.count("*").alias("n_tracks")))
+    sizes = counts.where("tag IS NULL").selectExpr(label, "n_tracks AS size", "sum(n_tracks) OVER () AS total")
     share = F.col("n_tracks") / F.col("size")
     base_rate = F.sum("n_tracks").over(Window.partitionBy("tag")) / F.col("total")
-    rated = lookup_join(counts, sizes, [label]).select(
+    rated = lookup_join(counts.where("tag IS NOT NULL"), sizes, [label]).select(
         label, "tag", "n_tracks", share.alias("share"), (share / base_rate).alias("lift")
     )
     return top_n_per_group(rated, [label], [F.desc("n_tracks"), "tag"], n)

@@ -9,7 +9,7 @@ from styledrift.operators.categories import scatter_sample
 from styledrift.operators.clusters import assign_nearest, most_popular
 from styledrift.operators.decomposition import VARIANCE_THRESHOLD, explained_variance, fit_pca, loadings, project
 from styledrift.operators.features import with_vector
-from styledrift.operators.kmeans import K_VALUES, best_clustering, sweep_kmeans, sweep_report
+from styledrift.operators.kmeans import K_VALUES, best_clustering, sweep_kmeans, sweep_report, with_choice
 from styledrift.operators.summaries import group_sizes
 from styledrift.plans.catalogue import load_catalogue
 from styledrift.plans.reports import Reports, write_reports
@@ -39,13 +39,8 @@ def cluster_catalogue(
     projected = project(with_vector(tracks, FEATURES), model)
     fits = sweep_kmeans(projected, "coords", model.kept, k_values, seed)
     best = best_clustering(fits)
-    clustered = assign_nearest(projected, "coords", best.centres).withColumns(
-        {
-            "cluster": F.col("cluster").cast("string"),
-            "k": F.lit(len(best.centres)),
-            "silhouette": F.lit(best.silhouette).cast("double"),
-        }
-    )
+    assigned = assign_nearest(projected, "coords", best.centres)
+    clustered = with_choice(assigned.withColumn("cluster", F.col("cluster").cast("string")), best)
     reports = write_reports(
         output,
         {
@@ -60,7 +55,7 @@ def cluster_catalogue(
         output,
         {
             "cluster_sizes": group_sizes(stored, "cluster"),
-            "top_tracks": most_popular(stored),
+            "top_tracks": most_popular(stored, catalogue=stored),
             "sample": scatter_sample(stored, "coords", fraction=sample_fraction),
         },
     )

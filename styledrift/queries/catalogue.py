@@ -1,13 +1,15 @@
 """Reading, checking, cleaning and refreshing the track catalogue."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from styledrift.operators.cleaning import CleaningRules, cast_numeric, convert_unit
+from styledrift.operators.cleaning import CleaningRules, cast_numeric, convert_unit, type_tracks
 from styledrift.operators.events import releases_near_events
 from styledrift.operators.features import assemble_features, convert_vector, standardize
 from styledrift.operators.joins import join_metadata
-from styledrift.operators.summaries import profile_dates, profile_numbers, summarize
+from styledrift.operators.summaries import distinct_sorted, profile_dates, profile_numbers, row_count, summarize
 from styledrift.plans.ingest import audit_cleaning, check_export, clean_catalogue, refresh_catalogue
 from styledrift.schemas import FEATURES, NUMERIC_COLUMNS
 from styledrift.sources.delimited import sink_csv, sink_lines
@@ -29,6 +31,11 @@ def clean_track_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_catalogue(spark, f"{folder}/csv", f"{folder}/tracks", "multiline-csv")
 
 
+def typed_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row as cleaning reads it, before any is dropped; unreadable values show as nulls."""
+    return type_tracks(read_table(spark, data_dir, "raw_tracks"))
+
+
 def cleaning_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule removes; the rejected rows go to a quarantine."""
     return audit_cleaning(spark, table_path(data_dir, "raw_tracks"), scratch_path(spark, "quarantine"), "parquet")
@@ -46,6 +53,20 @@ def release_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return years.withColumn("in_range", F.col("year").between(rules.first_date.year, rules.last_date.year))
 
 
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in each table that the analyses start from, as a first check of a delivery."""
+    counts = (
+        row_count(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "n_rows")
+        for name in ("raw_tracks", "tracks", "genre_tracks", "track_vectors")
+    )
+    return reduce(DataFrame.union, counts)
+
+
+def catalogue_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The release years present in the catalogue, ascending: the time axis of every study."""
+    return distinct_sorted(read_table(spark, data_dir, "tracks"), "year")
+
+
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each usable raw track's features as a dense MLlib vector, and return them read back as arrays."""
     sources = [name for name in NUMERIC_COLUMNS if name in (*FEATURES, "duration_ms")]

@@ -60,6 +60,8 @@ SELECT {", ".join(f"fields[{position}] AS {name}" for position, name in enumerat
 
 CLEAN_TRACK_CATALOGUE = f"SELECT {_TRACK} FROM {judged_rows('raw_tracks')} WHERE outcome = 'kept'"
 
+TYPED_RAW_TRACKS = f"SELECT {_TRACK} FROM {judged_rows('raw_tracks')}"
+
 CLEANING_OUTCOME_COUNTS = f"""
 SELECT o.outcome, count(r.outcome) AS row_count,
        count(r.outcome) / nullif((SELECT count(*) FROM raw_tracks), 0) AS share
@@ -93,6 +95,13 @@ WHERE released IS NOT NULL
 GROUP BY ALL
 """
 
+TABLE_ROW_COUNTS = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}"
+    for name in ("raw_tracks", "tracks", "genre_tracks", "track_vectors")
+)
+
+CATALOGUE_YEARS = "SELECT DISTINCT year FROM tracks ORDER BY year"
+
 ASSEMBLE_FEATURE_VECTORS = f"""
 SELECT id, [{", ".join(f"{name}::DOUBLE" for name in FEATURES)}] AS features
 FROM {judged_rows("raw_tracks")}

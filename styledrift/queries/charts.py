@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from styledrift.operators.categories import bin_date_segments, bin_equal_width, bucket_top_categories, scatter_sample
+from styledrift.operators.decomposition import fit_pca, project
+from styledrift.operators.ranking import top_categories
 from styledrift.operators.sampling import STORED_ROW, sample_fraction
+from styledrift.schemas import FEATURES
 from styledrift.sources.tables import read_table
 
 
+def _component_scatter(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
+    tracks = read_table(spark, data_dir, "tracks")
+    projected = project(tracks.select("*", "_metadata"), fit_pca(tracks, FEATURES, k=3))
+    return scatter_sample(projected, "coords", by, key=STORED_ROW)
+
+
 def track_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 10% sample of the catalogue, for inspection."""
     drawn = sample_fraction(read_table(spark, data_dir, "tracks"), key=STORED_ROW)
@@ -18,6 +27,16 @@ def projection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return scatter_sample(read_table(spark, data_dir, "track_vectors"), "coords", key=STORED_ROW)
 
 
+def projection_sample_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% sample of the catalogue in its first three principal components, in five periods of release."""
+    return _component_scatter(spark, data_dir, "release_date")
+
+
+def projection_sample_by_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 10% sample of the catalogue in its first three principal components, in five ranges of popularity."""
+    return _component_scatter(spark, data_dir, "popularity")
+
+
 def popularity_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's place among five equally wide ranges of popularity."""
     return bin_equal_width(read_table(spark, data_dir, "tracks").select("id", "popularity"), "popularity")
@@ -28,6 +47,11 @@ def release_date_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return bin_date_segments(read_table(spark, data_dir, "tracks").select("id", "release_date"), "release_date")
 
 
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 artist credits with the most tracks."""
+    return top_categories(read_table(spark, data_dir, "tracks"), "artists", n=20)
+
+
 def bucket_top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every track's artist credit if that is among the four most frequent, or else ``Others``."""
     bucketed = bucket_top_categories(read_table(spark, data_dir, "tracks"), "artists", with_sizes=True)

@@ -26,6 +26,11 @@ SELECT id, release_date, len(list_filter(edges[2:5], lambda edge: edge <= releas
 FROM edged
 """
 
+TOP_ARTISTS = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, artists)::INT AS rank, artists, count(*) AS n_rows
+FROM tracks GROUP BY artists QUALIFY rank <= 20
+"""
+
 BUCKET_TOP_ARTISTS = """
 WITH frequent AS (SELECT artists FROM tracks GROUP BY artists ORDER BY count(*) DESC, artists LIMIT 4)
 SELECT *, count(*) OVER (PARTITION BY category) AS category_rows

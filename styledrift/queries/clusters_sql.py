@@ -6,6 +6,8 @@ from styledrift.queries.genres_sql import TRACK_TAGS
 _LABELS = "(SELECT DISTINCT id, cluster FROM track_vectors WHERE cluster IS NOT NULL)"
 _LABELLED_TRACKS = f"(SELECT * FROM {_LABELS} JOIN (SELECT DISTINCT * FROM tracks) USING (id))"
 
+CLUSTER_SIZES = "SELECT cluster, count(*) AS n_rows FROM track_vectors GROUP BY cluster"
+
 LABEL_UNCLUSTERED_VECTORS = """
 WITH centres AS (
     SELECT cluster, list(mean ORDER BY dim) AS centre

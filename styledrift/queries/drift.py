@@ -109,7 +109,7 @@ def artist_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def genre_centroid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's own recent centre per year, and how far it shifted since the one before."""
-    tagged = join_tags(_vectors(spark, data_dir), read_table(spark, data_dir, "genre_tracks"))
+    tagged = join_tags(_vectors(spark, data_dir).drop("cluster"), read_table(spark, data_dir, "genre_tracks"))
     paths = centroids.era_centroids(tagged, "coords", COORDS_WIDTH, by=["tag"])
     return centroids.with_shift(paths, COORDS_WIDTH, by=["tag"]).select(
         "tag", "year", F.col("n_rows").alias("n_tracks"), *unpack("centroid", "xy"), "shift"

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from styledrift.functions.dates import year_start_date
 from styledrift.operators import bands, regression
-from styledrift.operators.bayesian import posterior_effects
+from styledrift.operators.bayesian import SHORT_SERIES_TOO, posterior_effects, posterior_values
 from styledrift.operators.intervention import Design, with_design_terms
 from styledrift.operators.summaries import summarize
 from styledrift.operators.tags import join_tags
-from styledrift.plans.novelty import study_catalogue, study_vectors
+from styledrift.plans.novelty import Study, study_catalogue, study_vectors
 from styledrift.plans.staged import clustered_novelty_stages, novelty_stages, run_stages
 from styledrift.schemas import FEATURES
 from styledrift.sources.tables import read_table, scan_parquet, sink_parquet, table_path
@@ -32,6 +32,12 @@ def catalogue_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return study_catalogue(spark, table_path(data_dir, "tracks"), scratch_path(spark, "study"))["effects"]
 
 
+def bayesian_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the novelty study on the catalogue with the Bayesian model and return each distance band's effects."""
+    study = Study(design=SHORT_SERIES_TOO, bayesian=True)
+    return study_catalogue(spark, table_path(data_dir, "tracks"), scratch_path(spark, "study"), study)["effects"]
+
+
 def raw_to_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export, then study the stored result, as restartable stages; return the effects."""
     output = scratch_path(spark, "stages")
@@ -109,9 +115,15 @@ def bayesian_band_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return posterior_effects(_market_series(spark, data_dir), _SERIES)
 
 
+def bayesian_fitted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every observed count beside the Bayesian model's fitted value, 80% predictive band and additive parts."""
+    return posterior_values(_market_series(spark, data_dir), _SERIES)
+
+
 def genre_release_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The effects on each genre's yearly number of releases."""
-    tagged = join_tags(read_table(spark, data_dir, "tracks"), read_table(spark, data_dir, "genre_tracks"))
+    years = read_table(spark, data_dir, "tracks").select("id", "year")
+    tagged = join_tags(years, read_table(spark, data_dir, "genre_tracks"))
     releases = tagged.groupBy("tag", "year").agg(F.count("*").alias("y"))
     return regression.fit_effects(releases, ["tag"]).drop("status")
 

@@ -72,6 +72,11 @@ def genre_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rules(spark, data_dir).withColumn("antecedent", itemset_label("antecedent"))
 
 
+def first_genre_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 rules in order of antecedent, then consequent: the opening page of the rule list."""
+    return rules.list_rules(_rules(spark, data_dir)).withColumn("antecedent", itemset_label("antecedent"))
+
+
 def genre_rule_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hub genres: each tag's degree in the graph of the 50 strongest one-to-one rules."""
     edges = rules.strongest_edges(rules.mine_one_to_one(_baskets(spark, data_dir)))

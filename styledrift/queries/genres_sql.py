@@ -100,6 +100,12 @@ FROM sets QUALIFY rank <= 20
 
 GENRE_RULES = f"{_MINED} SELECT antecedent, consequent, freq, freq / n AS support, confidence, lift FROM confident"
 
+FIRST_GENRE_RULES = f"""{_MINED}
+SELECT row_number() OVER (ORDER BY items, consequent)::INT AS rank,
+       antecedent, consequent, freq, freq / n AS support, confidence, lift
+FROM confident QUALIFY rank <= 20
+"""
+
 GENRE_RULE_DEGREES = f"""{_MINED}
 SELECT tag, count(*) FILTER (incoming) AS in_degree, count(*) FILTER (NOT incoming) AS out_degree, count(*) AS degree
 FROM (SELECT source AS tag, false AS incoming FROM edges UNION ALL SELECT target, true FROM edges)

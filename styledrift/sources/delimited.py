@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from styledrift.functions.vectors import quoted
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
 
 # Options for reading back the output of ``sink_csv`` exactly, even where values hold line breaks.

@@ -24,7 +24,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _private_folder(context.master))
+        folder = configured or _private_folder(context.master)
+        context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 
 

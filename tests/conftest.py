@@ -1,9 +1,11 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from styledrift.session import build_session
+from styledrift.sources.tables import local_frame
 from tests import datasets
 
 
@@ -20,6 +22,31 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def frame(spark):
+    """Build a DataFrame from rows and a schema."""
+    return partial(local_frame, spark)
+
+
+@pytest.fixture
+def with_settings(spark):
+    """Change session settings for one test."""
+    before = spark.conf.getAll
+    changed = []
+
+    def change(settings):
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+            changed.append(key)
+
+    yield change
+    for key in changed:
+        if key in before:
+            spark.conf.set(key, before[key])
+        else:
+            spark.conf.unset(key)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The mid-sized copy of the shared sample tables."""

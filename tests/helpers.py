@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from itertools import compress
 from pathlib import Path
 
 import duckdb
@@ -24,8 +25,9 @@ def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
 def _sort_key(row: Sequence) -> tuple:
     """Order by the exact values first, so that tiny differences in floats can't pair up the wrong rows."""
     values = [item for value in row for item in (value if isinstance(value, list) else [value])]
-    exact = [repr(value) for value in values if not isinstance(value, float)]
-    return exact, [round(value, 5) for value in values if isinstance(value, float) and not math.isnan(value)]
+    inexact = [isinstance(value, float) and math.isfinite(value) for value in values]
+    exact = ["" if flag else repr(value) for value, flag in zip(values, inexact)]
+    return exact, [round(value, 5) for value in compress(values, inexact)]
 
 
 def _plain(value):

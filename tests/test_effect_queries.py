@@ -131,6 +131,27 @@ def test_bayesian_band_effects_agree_with_least_squares_on_long_series(spark, da
                 assert width == pytest.approx(2 * Z_80 * fit.std_err[term], rel=0.25)
 
 
+def test_bayesian_fitted_values_agree_with_least_squares_on_long_series(spark, data_dir, points, fits):
+    rows = effects.bayesian_fitted_values(spark, data_dir).collect()
+    assert_rows([row[:4] for row in rows], points)
+    residuals = brute_force.by_series((*row[:3], row.y - row.fitted) for row in rows if row.fitted is not None)
+    for key, series, fit in fits:
+        if fit and len(series) >= 50 and fit.variance > 1e-6:
+            assert list(residuals[key].values()) == pytest.approx(fit.residuals, abs=0.2 * np.sqrt(fit.variance))
+
+
+def test_bayesian_novelty_effects_agree_with_least_squares_on_long_series(spark, sample_dir):
+    _, years, x = brute_force.features(sample_dir)
+    expected = sorted(brute_force.band_effects(years, brute_force.project(x, x)))
+    rows = sorted(effects.bayesian_novelty_effects(spark, sample_dir).collect())
+    assert [row[:2] for row in rows] == [band[:2] for band in expected]
+    long_series = [(row, band) for row, band in zip(rows, expected) if row.n_years >= 50]
+    assert long_series
+    for row, band in long_series:
+        assert row[2:5] == pytest.approx(band[2:5], abs=0.15 * (band[4] - band[3]))
+        assert row[5:8] == pytest.approx(band[5:8], abs=0.15 * (band[7] - band[6]))
+
+
 def test_stored_vector_effects(spark, data_dir):
     _, years, coords = brute_force.vectors(data_dir)
     assert_rows(effects.stored_vector_effects(spark, data_dir), brute_force.band_effects(years, coords), TOLERANCE)

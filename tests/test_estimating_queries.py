@@ -3,12 +3,15 @@
 import math
 from collections import Counter
 
+import duckdb
 import pytest
 
 from styledrift.queries import charts, drift, genres
+from styledrift.queries.charts_sql import POPULARITY_BINS, RELEASE_DATE_SEGMENTS
 from styledrift.queries.drift_sql import CENTROID_DISTANCES
 from styledrift.queries.genres_sql import FREQUENT_GENRE_SETS
-from tests.helpers import assert_matches_sql, assert_sample_of, run_sql
+from tests import brute_force
+from tests.helpers import assert_matches_sql, assert_rows, assert_sample_of, run_sql
 
 
 def test_track_sample(spark, data_dir):
@@ -29,6 +32,24 @@ def test_projection_sample(spark, data_dir):
     assert all(row.category == (row.cluster if row.cluster in largest else "Others") for row in drawn)
 
 
+@pytest.mark.parametrize(
+    ("query", "sql", "label"),
+    [
+        pytest.param(charts.projection_sample_by_date, RELEASE_DATE_SEGMENTS, "segment_label", id="date"),
+        pytest.param(charts.projection_sample_by_popularity, POPULARITY_BINS, "bin_label", id="popularity"),
+    ],
+)
+def test_component_samples_take_their_categories_from_the_drawn_rows(spark, full_dir, query, sql, label):
+    ids, _, x = brute_force.features(full_dir)
+    coords = dict(zip(ids, brute_force.project(x, x)))
+    drawn = query(spark, full_dir)
+    drawn_ids = [row.id for row in drawn.collect()]
+    assert_sample_of(drawn_ids, ids, 0.1)
+    assert_rows(drawn.select("id", "x", "y", "z"), [(key, *coords[key][:3]) for key in drawn_ids])
+    categories = duckdb.connect().register("tracks", drawn.toArrow()).execute(f"SELECT id, {label} FROM ({sql})")
+    assert_rows(drawn.select("id", "category"), categories.fetchall())
+
+
 def test_approx_distance_quantiles(spark, data_dir):
     sql = f"SELECT year, list(distance ORDER BY distance) FROM ({CENTROID_DISTANCES}) GROUP BY year"
     exact = dict(run_sql(data_dir, sql).fetchall())
