@@ -54,11 +54,6 @@ def vector_sum(vector: str, width: int) -> Column:
     return F.expr(array_sql(f"sum({element})" for element in elements_sql(vector, width)))
 
 
-def vector_divide(vector: str, divisor: str) -> Column:
-    """An array column divided by a scalar column."""
-    return F.transform(vector, lambda element: element / F.col(divisor))
-
-
 def euclidean_distance(left: str, right: str, width: int | None = None) -> Column:
     """Distance between two array columns; null if either is null or their lengths differ.
 

@@ -20,7 +20,7 @@ _WIDE_PREFIX = "band_"
 
 @dataclass(frozen=True)
 class Banding:
-    """Bands of equal ``width``. Values under ``min_value`` get none, and bands above ``max_bin`` are too thin to model."""
+    """Bands of equal ``width``. Values under ``min_value`` get none, and bands above ``max_bin`` aren't modelled."""
 
     width: float = 1
     min_value: float = 1
@@ -63,10 +63,8 @@ def pivot_bands(
     counts: DataFrame, keys: Sequence[str] = ("year",), max_bin: int = Banding.max_bin, fill: int | None = None
 ) -> DataFrame:
     """One row per key and one column ``band_0``, ``band_1``, ... per band; empty cells hold ``fill``."""
-    cells = (
-        F.coalesce(F.expr(f"sum(if(bin_index = {band}, track_count, NULL))"), F.lit(fill)).alias(f"{_WIDE_PREFIX}{band}")
-        for band in range(max_bin + 1)
-    )
+    sums = (F.expr(f"sum(if(bin_index = {band}, track_count, NULL))") for band in range(max_bin + 1))
+    cells = (F.coalesce(total, F.lit(fill)).alias(f"{_WIDE_PREFIX}{band}") for band, total in enumerate(sums))
     return filter_bands(counts, max_bin).groupBy(*keys).agg(*cells)
 
 
@@ -98,16 +96,20 @@ def band_shares(counts: DataFrame, by: Sequence[str] = (), max_bin: int = Bandin
     return occurring.where(F.col("n_filled") > 0).select(*by, "bin_index", "year", share.alias("y"))
 
 
-def compare_eras(df: DataFrame, vector: str, width: int, eras: Sequence[Era], banding: Banding = Banding()) -> DataFrame:
+def compare_eras(
+    df: DataFrame, vector: str, width: int, eras: Sequence[Era], banding: Banding = Banding()
+) -> DataFrame:
     """Yearly band counts under several kinds of centroid, each with its ``share`` of all the year's rows.
 
     All kinds share the same two scans of the rows.
     """
     sums = materialize(period_sums(df, vector, width))
-    centroids = reduce(
-        DataFrame.union, (centroids_from_sums(sums, width, era).withColumn("baseline", F.lit(era.name)) for era in eras)
+    centroids = (centroids_from_sums(sums, width, era).withColumn("baseline", F.lit(era.name)) for era in eras)
+    per_year = (
+        reduce(DataFrame.union, centroids)
+        .groupBy("year", "period_rows")
+        .agg(F.collect_list(F.struct("baseline", "centroid")).alias("eras"))
     )
-    per_year = centroids.groupBy("year", "period_rows").agg(F.collect_list(F.struct("baseline", "centroid")).alias("eras"))
     joined = lookup_join(df, per_year, ["year"]).select("year", "period_rows", vector, F.inline("eras"))
     scored = evaluate_once(joined, {"distance": euclidean_distance(vector, "centroid", width)})
     counts = filter_bands(count_bands(scored, by=["baseline", "year", "period_rows"], banding=banding), banding.max_bin)

@@ -103,7 +103,8 @@ def _sample(panel: Panel, design: Design, sampler: Sampler) -> _Posterior:
 
     rng, noise_rng = np.random.default_rng(sampler.seed).spawn(2)
     n_steps = sampler.warmup_steps + math.ceil(sampler.n_samples / sampler.samples_per_step)
-    chi_squares = np.square(noise_rng.standard_normal((n_padded, n_steps))).cumsum(axis=0)[panel.present.sum(axis=1) - 2]
+    freedom = panel.present.sum(axis=1) - 1
+    chi_squares = np.square(noise_rng.standard_normal((n_padded, n_steps))).cumsum(axis=0)[freedom - 1]
 
     bends, diagonal = slice(len(design.terms), None), np.arange(n_columns)
     variances, noise = np.ones((n_series, n_columns)), np.full((n_series, 1), sampler.noise_scale)
@@ -135,7 +136,8 @@ def _split_r_hat(draws: np.ndarray) -> np.ndarray:
     """Gelman and Rubin's statistic on the two halves of each chain; near 1 once the chain has converged."""
     half = draws.shape[1] // 2
     halves = draws[:, : 2 * half].reshape(-1, 2, half)
-    return np.sqrt((half - 1) / half + halves.mean(axis=2).var(axis=1, ddof=1) / halves.var(axis=2, ddof=1).mean(axis=1))
+    between, within = halves.mean(axis=2).var(axis=1, ddof=1), halves.var(axis=2, ddof=1).mean(axis=1)
+    return np.sqrt((half - 1) / half + between / within)
 
 
 def _summaries(

@@ -56,12 +56,14 @@ def centroids_from_sums(
     """
     periods = Window.partitionBy(*by).orderBy(period)
     frame = era.frame(periods)
-    totals = {f"total_{i}": F.expr(f"sum({sql})").over(frame) for i, sql in enumerate(elements_sql("period_sum", width))}
-    windowed = sums.withColumns(
-        {**totals, "n_rows": F.sum("period_rows").over(frame), "position": F.row_number().over(periods)}
+    elements = elements_sql("period_sum", width)
+    totals = {f"total_{i}": F.expr(f"sum({element})").over(frame) for i, element in enumerate(elements)}
+    centroid = F.expr(array_sql(f"{total} / n_rows" for total in totals))
+    return (
+        sums.withColumns({**totals, "n_rows": F.sum("period_rows").over(frame), "nth": F.row_number().over(periods)})
+        .where(F.col("nth") > (era.lookback or 0))
+        .select(*by, period, centroid.alias("centroid"), "n_rows", "period_rows")
     )
-    centroid = F.expr(array_sql(f"{total} / n_rows" for total in totals)).alias("centroid")
-    return windowed.where(F.col("position") > (era.lookback or 0)).select(*by, period, centroid, "n_rows", "period_rows")
 
 
 def era_centroids(

@@ -64,7 +64,8 @@ def subsets(items: str, max_size: int | None = None) -> Column:
 
     def with_item(sets: Column, item: Column) -> Column:
         open_sets = sets if max_size is None else F.filter(sets, lambda chosen: F.size(chosen) < max_size)
-        return F.concat(sets, F.array(F.array(item)), F.transform(open_sets, lambda chosen: F.array_append(chosen, item)))
+        extended = F.transform(open_sets, lambda chosen: F.array_append(chosen, item))
+        return F.concat(sets, F.array(F.array(item)), extended)
 
     return F.aggregate(items, F.slice(F.array(items), 1, 0), with_item)
 
@@ -167,7 +168,8 @@ def count_pairs(baskets: DataFrame, items: DataFrame, by: Sequence[str] = ()) ->
 
 def label_itemsets(itemsets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Itemsets for reading, as ``(tags, n_tags, freq, support)``."""
-    return itemsets.select(*by, itemset_label("items").alias("tags"), F.size("items").alias("n_tags"), "freq", "support")
+    tags, n_tags = itemset_label("items").alias("tags"), F.size("items").alias("n_tags")
+    return itemsets.select(*by, tags, n_tags, "freq", "support")
 
 
 def top_itemsets(itemsets: DataFrame, n: int = 20) -> DataFrame:

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.sources.workspace import materialize
-
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
@@ -86,6 +84,8 @@ def join_distinct(left: DataFrame, right: DataFrame, key: str = "id") -> DataFra
 
 def describe_report(report: DataFrame, metadata: DataFrame, key: str = "id") -> DataFrame:
     """Add descriptive columns to a short report without shuffling the catalogue; unknown keys get nulls."""
-    report = materialize(report)
-    wanted = lookup_join(metadata, report.select(key), [key], "semi")
-    return report.join(wanted.dropDuplicates([key]), key, "left")
+    short = broadcast_if_small(report)
+    if short is None:
+        return skew_join(report, metadata, [key], "left")
+    wanted = metadata.join(short, key, "semi").dropDuplicates([key])
+    return short.join(F.broadcast(wanted), key, "left")

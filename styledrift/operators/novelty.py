@@ -7,7 +7,7 @@ from styledrift.functions.vectors import euclidean_distance
 from styledrift.operators.centroids import RECENT, Era, era_centroids
 from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import lookup_join
-from styledrift.operators.quantiles import aggregate_with_median
+from styledrift.operators.quantiles import narrow_for_median
 from styledrift.operators.ranking import top_distinct_per_group, top_n
 from styledrift.sources.workspace import materialize
 
@@ -25,8 +25,8 @@ def score_novelty(df: DataFrame, vector: str, width: int, era: Era = RECENT, per
 
 
 def _comparable_distance() -> Column:
-    """The distance without the last bits, which depend on the order of summation and would break ties."""
-    return F.round("distance", 9)
+    """The distance in billionths. Later digits depend on the order of summation and must not break ties."""
+    return F.rint(F.col("distance") * 1e9)
 
 
 def most_typical(scored: DataFrame, n: int = 20, key: str = "id") -> DataFrame:
@@ -43,18 +43,19 @@ def most_novel(scored: DataFrame, n: int = 10, period: str = "year", key: str =
 
 def novelty_profile(scored: DataFrame, group: str) -> DataFrame:
     """Per group of tracks: their years, their distances, with the exact median, and their mean popularity."""
-    figures = {
-        "n_tracks": F.count("*"),
-        "first_year": F.min("year"),
-        "last_year": F.max("year"),
-        "mean_distance": F.avg("distance"),
-        "max_distance": F.max("distance"),
-        "mean_popularity": F.avg("popularity"),
-    }
     tracks = materialize(scored.select(group, "year", "distance", "popularity"))
-    aggregates = (figure.alias(name) for name, figure in figures.items())
-    return aggregate_with_median(tracks, group, "distance", "median_distance", *aggregates).select(
-        group, "n_tracks", "first_year", "last_year", "mean_distance", "median_distance", "max_distance", "mean_popularity"
+    return (
+        narrow_for_median(tracks, group, "distance", "narrowed")
+        .groupBy(group)
+        .agg(
+            F.count("*").alias("n_tracks"),
+            F.min("year").alias("first_year"),
+            F.max("year").alias("last_year"),
+            F.avg("distance").alias("mean_distance"),
+            F.median("narrowed").alias("median_distance"),
+            F.max("distance").alias("max_distance"),
+            F.avg("popularity").alias("mean_popularity"),
+        )
     )
 
 

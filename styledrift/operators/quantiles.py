@@ -3,35 +3,36 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from styledrift.operators.joins import lookup_join
+from styledrift.sources.workspace import materialize
 
 # Spark's exact median holds each different value of a group in memory, which is fine up to this many.
 MAX_VALUES_IN_MEMORY = 20_000
 
 
-def aggregate_with_median(df: DataFrame, key: str, column: str, output: str, *aggregates: Column) -> DataFrame:
-    """Group by a non-null ``key`` and give the exact median of ``column`` beside other aggregates.
+def narrow_for_median(df: DataFrame, key: str, column: str, output: str) -> DataFrame:
+    """Add a stand-in for ``column`` that has exactly the same median per non-null ``key``, but fits in memory.
 
-    For a large group, a quantile sketch first finds two values that are sure to enclose the middle. Moving
-    all others onto those bounds keeps the median, and leaves about ``sqrt(n)`` different values to hold.
-    ``df`` is read up to three times, so it should be stored or materialized.
+    For a large group, a quantile sketch finds two values that are sure to enclose the middle. Moving all
+    others onto those bounds keeps the median, and leaves about ``sqrt(n)`` different values to hold.
+    ``df`` is read several times, so it should be stored or materialized.
     """
-    sizes = df.groupBy(key).count().where(F.col("count") > MAX_VALUES_IN_MEMORY)
-    largest = sizes.agg(F.max("count")).first()[0]
+    large = materialize(df.groupBy(key).count().where(F.col("count") > MAX_VALUES_IN_MEMORY))
+    largest = large.agg(F.max("count")).first()[0]
     value = F.col(column)
-    if largest:
-        accuracy = max(math.isqrt(largest), 100)
-        # The sketch's rank error, plus two places for the middle pair of the smallest such group.
-        margin = min(2 / accuracy + 2 / MAX_VALUES_IN_MEMORY, 0.5)
-        bounds = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds")
-        brackets = lookup_join(df, sizes.select(key), [key], "semi").groupBy(key).agg(bounds)
-        df = lookup_join(df, brackets, [key], "left")
-        lower, upper = F.get("_bounds", 0), F.get("_bounds", 1)
-        value = F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
-    return df.groupBy(key).agg(*aggregates, F.median(value).alias(output))
+    if largest is None:
+        return df.withColumn(output, value)
+    accuracy = max(math.isqrt(largest), 100)
+    # Twice the sketch's rank error, plus two places for the middle pair of the smallest such group.
+    margin = min(2 / accuracy + 2 / MAX_VALUES_IN_MEMORY, 0.5)
+    bounds = F.percentile_approx(column, [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds")
+    brackets = lookup_join(df, large.select(key), [key], "semi").groupBy(key).agg(bounds)
+    lower, upper = F.get("_bounds", 0), F.get("_bounds", 1)
+    clamped = F.when(value < lower, lower).when(value > upper, upper).otherwise(value)
+    return lookup_join(df, brackets, [key], "left").withColumn(output, clamped).drop("_bounds")
 
 
 def approximate_quantiles(

@@ -104,7 +104,9 @@ def fit_effects(
     return _estimates(points, keys, design).select(*keys, "status", "n_years", *columns)
 
 
-def fit_values(points: DataFrame, keys: Sequence[str], design: Design = Design(), interval: float = INTERVAL) -> DataFrame:
+def fit_values(
+    points: DataFrame, keys: Sequence[str], design: Design = Design(), interval: float = INTERVAL
+) -> DataFrame:
     """Every point with its ``fitted`` value, prediction band and additive parts; all null in an unfit series.
 
     ``counterfactual`` is the fitted value without the intervention.
@@ -115,7 +117,8 @@ def fit_values(points: DataFrame, keys: Sequence[str], design: Design = Design()
         fit = _solve(panel, design)
         leverage = np.square(fit.terms @ fit.r_inverse).sum(axis=2)
         parts = {name: fit.part(terms) for name, terms in design.parts.items()}
-        return to_records({"reach": half_width * np.sqrt(fit.variance[:, None] * (1 + leverage)), **parts}, panel.present)
+        reach = half_width * np.sqrt(fit.variance[:, None] * (1 + leverage))
+        return to_records({"reach": reach, **parts}, panel.present)
 
     rows = beside_points(gather_series(points, keys), per_series(predict, ["reach", *design.parts]))
     counterfactual = F.col("trend_part") + F.col("cycle_part") + F.col("event_part")

@@ -28,7 +28,8 @@ def join_tags(
     if with_totals:
         tags = F.array_append(F.nullif(tags, F.array()), F.lit(None).cast("string"))
     parts = skew_join_parts(genres.select(key, column), tracks, [key])
-    return reduce(DataFrame.union, (part.select(*tracks.columns, F.explode(tags).alias("tag")).distinct() for part in parts))
+    unfolded = (part.select(*tracks.columns, F.explode(tags).alias("tag")).distinct() for part in parts)
+    return reduce(DataFrame.union, unfolded)
 
 
 def distinctive_tags(labelled: DataFrame, genres: DataFrame, label: str = "cluster", n: int = 10) -> DataFrame:

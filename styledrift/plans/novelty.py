@@ -60,7 +60,9 @@ def _run(vectors: DataFrame, vector: str, width: int, output: str, study: Study,
     )
 
 
-def study_vectors(spark: SparkSession, source: str, output: str, study: Study = Study(), vector: str = "coords") -> Reports:
+def study_vectors(
+    spark: SparkSession, source: str, output: str, study: Study = Study(), vector: str = "coords"
+) -> Reports:
     """Run the study on a stored table with ``id``, ``year`` and a column of arrays or MLlib vectors.
 
     Stores the ``centroids`` with their ``trajectory`` and ``movement``, the 20 ``most_typical`` tracks, the

@@ -17,7 +17,7 @@ def _date(text: str) -> str:
     return f"try(make_date(nullif({year}, 0), coalesce({month}, 1), coalesce({day}, 1)))"
 
 
-def judged_rows(table: str) -> str:
+def rows_with_outcome(table: str) -> str:
     """A subquery of an all-text table's typed rows, each with its cleaning ``outcome``."""
     numbers = ", ".join(f"{_number(name)} AS {name}" for name in NUMERIC_COLUMNS)
     filled = [f"NOT isnan({name})" for name in NUMERIC_COLUMNS]
@@ -36,13 +36,14 @@ def feature_cells(table: str) -> str:
     """A subquery with one row per row of ``table`` and feature: its ``feature``, ``position`` and ``value``."""
     values = ", ".join(f"{name}::DOUBLE" for name in FEATURES)
     return f"""(
-        SELECT *, unnest({list(FEATURES)}) AS feature, unnest(range(1, 13))::INT AS position, unnest([{values}]) AS value
+        SELECT *, unnest({list(FEATURES)}) AS feature, unnest(range(1, 13))::INT AS position,
+               unnest([{values}]) AS value
         FROM {table}
     )"""
 
 
 LATEST_CLEAN_FETCHES = f"""(
-    SELECT * FROM {judged_rows("track_feed")} WHERE outcome = 'kept'
+    SELECT * FROM {rows_with_outcome("track_feed")} WHERE outcome = 'kept'
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, fetch_id DESC) = 1
 )"""
 
@@ -58,15 +59,15 @@ WITH split AS (
 SELECT {", ".join(f"fields[{position}] AS {name}" for position, name in enumerate(RAW_COLUMNS, 1))} FROM split
 """
 
-CLEAN_TRACK_CATALOGUE = f"SELECT {_TRACK} FROM {judged_rows('raw_tracks')} WHERE outcome = 'kept'"
+CLEAN_TRACK_CATALOGUE = f"SELECT {_TRACK} FROM {rows_with_outcome('raw_tracks')} WHERE outcome = 'kept'"
 
-TYPED_RAW_TRACKS = f"SELECT {_TRACK} FROM {judged_rows('raw_tracks')}"
+TYPED_RAW_TRACKS = f"SELECT {_TRACK} FROM {rows_with_outcome('raw_tracks')}"
 
 CLEANING_OUTCOME_COUNTS = f"""
 SELECT o.outcome, count(r.outcome) AS row_count,
        count(r.outcome) / nullif((SELECT count(*) FROM raw_tracks), 0) AS share
 FROM (VALUES ('bad_date'), ('incomplete'), ('spoken_word'), ('kept')) o(outcome)
-LEFT JOIN {judged_rows("raw_tracks")} r ON r.outcome = o.outcome
+LEFT JOIN {rows_with_outcome("raw_tracks")} r ON r.outcome = o.outcome
 GROUP BY o.outcome
 """
 
@@ -104,7 +105,7 @@ CATALOGUE_YEARS = "SELECT DISTINCT year FROM tracks ORDER BY year"
 
 ASSEMBLE_FEATURE_VECTORS = f"""
 SELECT id, [{", ".join(f"{name}::DOUBLE" for name in FEATURES)}] AS features
-FROM {judged_rows("raw_tracks")}
+FROM {rows_with_outcome("raw_tracks")}
 WHERE id IS NOT NULL AND {" AND ".join(f"NOT isnan({name})" for name in FEATURES)}
 """
 

@@ -38,7 +38,9 @@ COHORT_CENTROIDS = coordinates(0)
 
 HISTORY_CENTROIDS = coordinates(None)
 
-RECENT_CENTROIDS = " UNION ALL ".join(f"SELECT {years} AS window_years, * FROM ({coordinates(years)})" for years in (2, 5))
+RECENT_CENTROIDS = " UNION ALL ".join(
+    f"SELECT {years} AS window_years, * FROM ({coordinates(years)})" for years in (2, 5)
+)
 
 CENTROID_TRAJECTORY = f"""
 SELECT year, centroid[1] AS x, centroid[2] AS y,
@@ -90,7 +92,9 @@ GROUP BY artists
 
 GENRE_CENTROID_DRIFT = f"""
 WITH tagged AS (SELECT * FROM (SELECT DISTINCT id, year, coords FROM track_vectors) JOIN {TRACK_TAGS} USING (id)),
-years AS (SELECT tag, year FROM tagged GROUP BY tag, year QUALIFY row_number() OVER (PARTITION BY tag ORDER BY year) > 2),
+years AS (
+    SELECT tag, year FROM tagged GROUP BY tag, year QUALIFY row_number() OVER (PARTITION BY tag ORDER BY year) > 2
+),
 centroids AS (
     SELECT y.tag, y.year, count(*) AS n_tracks, {_MEAN} AS centroid
     FROM years y JOIN tagged t ON t.tag = y.tag AND t.year BETWEEN y.year - 2 AND y.year

@@ -1,11 +1,11 @@
 """DuckDB formulations of what the streaming queries hold once all rows have arrived."""
 
-from styledrift.queries.catalogue_sql import LATEST_CLEAN_FETCHES, judged_rows
+from styledrift.queries.catalogue_sql import LATEST_CLEAN_FETCHES, rows_with_outcome
 from styledrift.queries.drift_sql import coordinates
 from styledrift.queries.genres_sql import ONE_TO_ONE_RULES
 from styledrift.schemas import TRACK_COLUMNS
 
-_FETCHES = judged_rows("(SELECT DISTINCT * FROM track_feed)")
+_FETCHES = rows_with_outcome("(SELECT DISTINCT * FROM track_feed)")
 
 STREAM_CLEAN_FEED = f"SELECT fetch_id, {', '.join(TRACK_COLUMNS)} FROM {_FETCHES} WHERE outcome = 'kept'"
 

@@ -28,14 +28,13 @@ class CheckedCsv(NamedTuple):
     damaged: DataFrame
 
 
-def scan_csv(spark: SparkSession, path: str, schema: str | None = None, **options: str) -> DataFrame:
-    """Read header CSV files with every column as text.
+def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """Read header CSV files with an all-text schema, whose names come from the header.
 
-    Without a schema the names come from the header. With one, each file's header is checked against it, so
-    that an export with reordered columns fails instead of being misread.
+    Every file's header is checked, so a file that orders its columns differently fails instead of being misread.
     """
-    reader = spark.read.options(**{"header": "true", "enforceSchema": "false", **_DIALECT, **options})
-    return (reader if schema is None else reader.schema(schema)).csv(path)
+    defaults = {"header": "true", "inferSchema": "false", "enforceSchema": "false", **_DIALECT}
+    return spark.read.options(**(defaults | options)).csv(path)
 
 
 def sink_csv(df: DataFrame, path: str) -> None:

@@ -27,7 +27,8 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a table and return it as read back, so that later steps don't recompute it."""
-    df.write.mode(mode).parquet(path)
+    # Spark would deal the few rows of a local frame into one file per core.
+    (df.coalesce(1) if df.isLocal() else df).write.mode(mode).parquet(path)
     return scan_parquet(df.sparkSession, path, df.schema)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from styledrift.sources.filesystem import finished_children, is_finished
+from styledrift.sources.tables import sink_parquet
 
 _VERSION_FOLDER = re.compile(r"version-(\d+)")
 
@@ -44,7 +45,7 @@ class VersionedTable:
             # A stateful stream saves its state only when the batch is evaluated.
             df.write.format("noop").mode("append").save()
         else:
-            df.write.mode("overwrite").parquet(self.folder(version))
+            sink_parquet(df, self.folder(version))
         return self.read_versions([version])
 
     def read(self, before: float = float("inf")) -> DataFrame:

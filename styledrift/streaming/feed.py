@@ -4,6 +4,10 @@ A fetch may be redelivered weeks later and no row may be dropped for being late,
 watermark. Those that count fetches keep one ``fetch_id`` of state for each.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +26,24 @@ from styledrift.sources.versioned import IncrementalTable
 from styledrift.streaming.runner import StreamRun
 
 
+def _drop_redeliveries(fetches: DataFrame) -> DataFrame:
+    """Pass on each ``fetch_id`` once.
+
+    Streaming deduplication has no step before its shuffle, so every copy of a fetch that is redelivered in a
+    loop would reach one task. Each Arrow batch therefore drops its own repeats first.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["fetch_id"].to_numpy(), return_index=True)[1])
+
+    return fetches.mapInArrow(first_copies, fetches.schema).dropDuplicates(["fetch_id"])
+
+
 def append_clean_fetches(stream: StreamRun) -> DataFrame:
     """Clean fetches as they arrive and append each once to the table ``fetches``, which is returned."""
-    fetches = stream.read("track_feed").drop("fetched_at", "loaded_at").dropDuplicates(["fetch_id"])
-    clean, table = clean_tracks(fetches), stream.path("fetches")
+    clean = _drop_redeliveries(clean_tracks(stream.read("track_feed").drop("fetched_at", "loaded_at")))
+    table = stream.path("fetches")
     stream.run(clean.writeStream.format("parquet").option("path", table))
     return scan_parquet(stream.spark, table, clean.schema)
 
@@ -51,7 +69,7 @@ def count_daily_fetches(stream: StreamRun, late_after: str = "1 hour") -> DataFr
         is_late.alias("late"),
     )
     counts = (
-        flags.dropDuplicates(["fetch_id"])
+        _drop_redeliveries(flags)
         .groupBy("fetch_date")
         .agg(
             F.count("*").alias("n_fetches"),
@@ -79,6 +97,6 @@ def count_novelty_bands(stream: StreamRun, catalogue: str) -> DataFrame:
     """Keep ``band_counts``: clean fetches per release year and distance from the catalogue's music of that era."""
     model, centroids = _frozen_model(stream, catalogue)
     fetches = project(keep_finite(clean_tracks(stream.read("track_feed")), FEATURES), model)
-    once = fetches.select("fetch_id", "year", "coords").dropDuplicates(["fetch_id"])
-    counts = count_bands(with_distance(once, centroids, "coords", model.kept))
+    scored = with_distance(fetches, centroids, "coords", model.kept)
+    counts = count_bands(_drop_redeliveries(scored.select("fetch_id", "year", "distance")))
     return stream.publish(counts.withColumnRenamed("track_count", "n_fetches"), "band_counts")

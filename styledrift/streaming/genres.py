@@ -57,7 +57,8 @@ def track_pair_rules(
             counts = count_pairs(baskets, tags.where("tracked")).union(pair_counts.read(before=batch_id))
             counts = counts.groupBy("items").agg(F.sum("freq").alias("freq"))
         itemsets = pair_counts.write(counts, batch_id).withColumn("support", F.col("freq") / F.lit(n_baskets))
-        rules.write(one_to_one(association_rules(itemsets.where(F.col("support") >= min_support), min_confidence)), batch_id)
+        frequent = itemsets.where(F.col("support") >= min_support)
+        rules.write(one_to_one(association_rules(frequent, min_confidence)), batch_id)
 
     stream.run(stream.read("genre_tracks").select("genres").writeStream.foreachBatch(update))
     return rules.read()

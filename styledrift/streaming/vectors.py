@@ -15,9 +15,12 @@ _CENTRES_SCHEMA = "cluster int, centroid array<double>, n_rows bigint"
 
 
 def track_centroids(stream: StreamRun, era: Era = RECENT, width: int = COORDS_WIDTH) -> DataFrame:
-    """Keep the table ``centroids`` current. The state is one sum per year, so rows of any year may arrive at any time."""
-    sums = period_sums(stream.read("track_vectors"), "coords", width)
-    return stream.publish(sums, "centroids", lambda totals: centroid_coordinates(centroids_from_sums(totals, width, era)))
+    """Keep the table ``centroids`` current. The state is one sum per year, so years may arrive in any order."""
+
+    def centroids(sums: DataFrame) -> DataFrame:
+        return centroid_coordinates(centroids_from_sums(sums, width, era))
+
+    return stream.publish(period_sums(stream.read("track_vectors"), "coords", width), "centroids", centroids)
 
 
 def _place_unused(batch: DataFrame, centres: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:

@@ -83,13 +83,15 @@ def singular(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def centroids(years: np.ndarray, coords: np.ndarray) -> dict[int, np.ndarray]:
-    return {year: coords[(year - 2 <= years) & (years <= year)].mean(axis=0) for year in sorted(set(years.tolist()))[2:]}
+    present = sorted(set(years.tolist()))
+    return {year: coords[(year - 2 <= years) & (years <= year)].mean(axis=0) for year in present[2:]}
 
 
 def band_counts(years: np.ndarray, coords: np.ndarray, centres: dict | None = None) -> Counter:
     """Rows per ``(year, band)`` for all bands from 1 on."""
     centres = centroids(years, coords) if centres is None else centres
-    cells = ((year, int(np.linalg.norm(x - centres[year]))) for year, x in zip(years.tolist(), coords) if year in centres)
+    rows = zip(years.tolist(), coords)
+    cells = ((year, int(np.linalg.norm(x - centres[year]))) for year, x in rows if year in centres)
     return Counter(cell for cell in cells if cell[1] >= 1)
 
 
@@ -138,7 +140,8 @@ def effects(points: Iterable[tuple]) -> list[tuple]:
     for key, series in by_series(points).items():
         fit = regress(series)
         sides = [(term, side) for term in ("level", "slope") for side in (0, -1, 1)]
-        rows.append((*key, len(series), *(fit and fit.coef[term] + side * Z_80 * fit.std_err[term] for term, side in sides)))
+        estimates = (fit and fit.coef[term] + side * Z_80 * fit.std_err[term] for term, side in sides)
+        rows.append((*key, len(series), *estimates))
     return rows
 
 

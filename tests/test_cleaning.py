@@ -24,7 +24,8 @@ def assert_parses(frame, parse, expected):
 
 
 def test_parse_number(frame):
-    readable = {"7": 7.0, " -1.5 ": -1.5, "+.5": 0.5, "25E-2": 0.25, "NaN": math.nan, "-Infinity": -math.inf, "1e50": math.inf}
+    readable = {"7": 7.0, " -1.5 ": -1.5, "+.5": 0.5, "25E-2": 0.25}
+    readable |= {"NaN": math.nan, "-Infinity": -math.inf, "1e50": math.inf}
     unreadable = [None, "", " ", "1,5", "1 5", "2f", "3D", "0x1p3", "-", "e5", "infant"]
     assert_parses(frame, parse_number, readable | dict.fromkeys(unreadable))
 
@@ -48,7 +49,8 @@ def test_parse_list(frame):
         r"""["café", 'it\'s', "a, b]", '"']""": ["café", "it's", "a, b]", '"'],
         str(["x" * 50_000, *map(str, range(20_000))]): ["x" * 50_000, *map(str, range(20_000))],
     }
-    unreadable = [None, "", "a;b", "['a', 'b", "['a', None]", "[null]", "[1]", "[['a']]", "['a'] b", "['a',]", r"['\q']"]
+    unreadable = [None, "", "a;b", "['a', 'b", "['a', None]", "[null]", "[1]", "[['a']]"]
+    unreadable += ["['a'] b", "['a',]", r"['\q']"]
     assert_parses(frame, parse_list, readable | dict.fromkeys(unreadable))
 
 

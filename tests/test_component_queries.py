@@ -61,7 +61,8 @@ def test_pca_without_outliers(spark, full_dir):
 
 
 def test_pca_without_outliers_when_no_row_remains(spark, single_row_dir):
-    assert_rows(components.pca_without_outliers(spark, single_row_dir), [(n, None, None, None, 1) for n in range(1, 13)])
+    expected = [(n, None, None, None, 1) for n in range(1, 13)]
+    assert_rows(components.pca_without_outliers(spark, single_row_dir), expected)
 
 
 def test_pca_variance_by_decade(spark, data_dir):

@@ -34,8 +34,8 @@ def test_vectors_convert_both_ways_without_loss(frame):
 
 
 def test_moments_stay_accurate_far_from_the_origin(matrix, correlated):
-    df = matrix(correlated + 1e8)
-    for found in (moments.column_moments(df, NAMES), moments.vector_moments(features.with_vector(df, NAMES), "features", 3)):
+    df = features.with_vector(matrix(correlated + 1e8), NAMES)
+    for found in (moments.column_moments(df, NAMES), moments.vector_moments(df, "features", 3)):
         assert found.n == 300
         assert found.mean == pytest.approx(correlated.mean(axis=0) + 1e8, abs=1e-6)
         assert found.covariance == pytest.approx(np.cov(correlated.T), rel=1e-6)
@@ -70,7 +70,8 @@ def test_projection_equals_that_of_mllib_up_to_signs(matrix, correlated):
 
 def test_a_model_depends_on_neither_units_nor_partitioning(matrix, correlated):
     model = decomposition.fit_pca(matrix(correlated), NAMES)
-    assert decomposition.fit_pca(matrix(correlated[::-1] * [1, 1000, 0.01]).repartition(5), NAMES).axes == pytest.approx(model.axes)
+    rearranged = matrix(correlated[::-1] * [1, 1000, 0.01]).repartition(5)
+    assert decomposition.fit_pca(rearranged, NAMES).axes == pytest.approx(model.axes)
     assert (model.axes.max(axis=1) == np.abs(model.axes).max(axis=1)).all()
 
 

@@ -29,7 +29,11 @@ def test_empty_baskets_count_but_nulls_and_repeated_items_do_not(baskets):
     assert mined.count() == 9
     assert_rows(
         rules.list_rules(mined, 3),
-        [(1, ["a"], "b", 3, 0.5, 0.75, 1.125), (2, ["a"], "c", 2, 1 / 3, 0.5, 1.5), (3, ["a", "b"], "c", 2, 1 / 3, 2 / 3, 2.0)],
+        [
+            (1, ["a"], "b", 3, 0.5, 0.75, 1.125),
+            (2, ["a"], "c", 2, 1 / 3, 0.5, 1.5),
+            (3, ["a", "b"], "c", 2, 1 / 3, 2 / 3, 2.0),
+        ],
     )
     edges = rules.strongest_edges(rules.one_to_one(mined), 0.5)
     assert_rows(graph.node_degrees(edges), [(node, 2, 2, 4) for node in "abc"])
@@ -46,7 +50,9 @@ def test_sets_and_rules_equal_those_of_fp_growth(frame):
     model = FPGrowth(minSupport=0.031, minConfidence=0.6).fit(df)
     found = itemsets.frequent_itemsets(itemsets.to_baskets(df, "items"), 0.031)
     assert_rows(found.select("items", "freq"), model.freqItemsets.select(F.sort_array("items"), "freq").collect())
-    expected = model.associationRules.selectExpr("sort_array(antecedent)", "consequent[0]", "support", "confidence", "lift")
+    expected = model.associationRules.selectExpr(
+        "sort_array(antecedent)", "consequent[0]", "support", "confidence", "lift"
+    )
     assert_rows(rules.association_rules(found, 0.6).drop("freq"), expected.collect())
 
 
@@ -77,8 +83,9 @@ def test_a_basket_of_many_frequent_items_is_not_enumerated(baskets):
 
 
 def test_approximate_itemsets_keep_their_error_bound_despite_unreadable_rows(spark):
-    lists = "CASE WHEN id % 10 > 0 THEN 'junk' WHEN id % 10000 < 600 THEN '[\"a\", \"b\"]' WHEN id % 10000 < 1000 THEN '[\"c\"]' ELSE '[]' END"
-    df = spark.range(12_000_000).selectExpr("id", f"{lists} AS tags")
+    number = F.col("id") % 10_000
+    lists = F.when(number % 10 > 0, "junk").when(number < 600, "['a', 'b']").when(number < 1000, "['c']")
+    df = spark.range(12_000_000).withColumn("tags", lists.otherwise("[]"))
     found = itemsets.approximate_itemsets(df, "tags", min_support=0.05, key=["id"]).collect()
     assert sorted(row["items"] for row in found) == [["a"], ["a", "b"], ["b"]]
     assert all(row.support == pytest.approx(0.06, rel=0.16) and 34_000 < row.n_baskets < 600_000 for row in found)

@@ -9,7 +9,7 @@ import pytest
 from styledrift import cli
 from styledrift.operators.features import convert_vector
 from styledrift.plans.staged import Stage, run_stages
-from styledrift.queries import catalogue_sql, drift_sql, genres_sql
+from styledrift.queries import drift_sql, genres_sql
 from styledrift.schemas import FEATURES, RAW_COLUMNS, TRACK_COLUMNS
 from styledrift.sources.tables import read_table, table_path
 from tests import datasets

@@ -12,7 +12,8 @@ from tests.helpers import assert_rows, assert_sample_of, physical_plan
 @pytest.fixture
 def large_tables(with_settings, monkeypatch):
     """Make small tables take the paths of large ones."""
-    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
 
 
@@ -41,7 +42,8 @@ def test_lookup_join_broadcasts_only_what_is_small(spark, large_tables, monkeypa
 
 def test_metadata_is_matched_by_exact_key_and_never_multiplies_rows(frame):
     outputs = frame([("a", 1), ("a", 1), ("A", 2), ("b", 3)], "id string, year int")
-    metadata = frame([("c", 0, "C"), ("A", 0, "upper"), ("a", 0, "lower"), ("a", 0, "lower")], "id string, year int, name string")
+    rows = [("c", 0, "C"), ("A", 0, "upper"), ("a", 0, "lower"), ("a", 0, "lower")]
+    metadata = frame(rows, "id string, year int, name string")
     assert_rows(joins.join_metadata(outputs, metadata), [("a", 1, "lower"), ("a", 1, "lower"), ("A", 2, "upper")])
 
 
@@ -67,12 +69,12 @@ def test_groups_are_cut_down_before_the_first_shuffle(skewed, rank):
 
 
 def test_a_keyed_sample_is_the_same_under_any_partitioning(spark):
-    first, second, reseeded = (
-        sorted(row.id for row in sampling.sample_fraction(spark.range(5000, numPartitions=n), 0.1, seed, ["id"]).collect())
-        for n, seed in ((1, 42), (7, 42), (7, 43))
-    )
-    assert first == second != reseeded
-    assert_sample_of(first, range(5000), 0.1)
+    def draw(n_partitions, seed):
+        drawn = sampling.sample_fraction(spark.range(5000, numPartitions=n_partitions), 0.1, seed, ["id"])
+        return sorted(row.id for row in drawn.collect())
+
+    assert draw(1, seed=42) == draw(7, seed=42) != draw(7, seed=43)
+    assert_sample_of(draw(1, seed=42), range(5000), 0.1)
 
 
 def test_sample_about_n(spark):
@@ -92,6 +94,8 @@ def test_medians_of_large_groups_are_exact(frame, monkeypatch):
         "ties in the middle": [5.0] * 400 + rng.uniform(0, 10, 500).tolist(),
         "small": [3.0, 1.0],
     }
-    df = frame([(key, value) for key, values in groups.items() for value in values], "key string, x double").repartition(7)
-    medians = quantiles.aggregate_with_median(df, "key", "x", "median", F.max("x"))
+    rows = [(key, value) for key, values in groups.items() for value in values]
+    narrowed = quantiles.narrow_for_median(frame(rows, "key string, x double").repartition(7), "key", "x", "narrow")
+    assert narrowed.select("narrow").distinct().count() < 2500
+    medians = narrowed.groupBy("key").agg(F.max("x"), F.median("narrow"))
     assert_rows(medians, [(key, max(values), statistics.median(values)) for key, values in groups.items()], 1e-15)

@@ -86,7 +86,8 @@ def test_fitted_parts_add_up_and_bands_cover_unseen_values(points, fit):
 def test_a_posterior_depends_only_on_its_own_series(points):
     short = points(noisy(1)[0, -40:], years=YEARS[-40:]).selectExpr("-1 AS series", "year", "y")
     alone = bayesian.posterior_effects(short, ["series"]).collect()
-    assert_rows(bayesian.posterior_effects(short.union(points(*noisy(80))), ["series"]).where("series = -1"), alone, 1e-5)
+    together = bayesian.posterior_effects(short.union(points(*noisy(80))), ["series"])
+    assert_rows(together.where("series = -1"), alone, 1e-5)
 
 
 def test_a_looser_changepoint_prior_lets_the_trend_bend(points):
