@@ -74,8 +74,3 @@ def squared_distance_to(vector: str, point: Sequence[float]) -> Column:
 def unpack(vector: str, names: Iterable[str]) -> list[Column]:
     """The leading elements of an array as named columns; null where the array is too short."""
     return [F.get(vector, position).alias(name) for position, name in enumerate(names)]
-
-
-def is_finite(value: Column) -> Column:
-    """Whether a number is neither infinite nor NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")

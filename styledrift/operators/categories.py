@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType
 
-from styledrift.functions.vectors import is_finite, unpack
+from styledrift.functions.numbers import is_finite
+from styledrift.functions.vectors import unpack
 from styledrift.operators.cleaning import filter_not_null
 from styledrift.operators.ranking import top_categories
 from styledrift.operators.sampling import sample_fraction

@@ -64,7 +64,8 @@ def standardize(df: DataFrame, columns: Sequence[str], center: bool = False) ->
     """
     values = [f"double({quoted(name)})" for name in columns]
     deviations, offsets = df.selectExpr(
-        array_sql(f"stddev_samp({value})" for value in values),
+        # Merging partial results can leave a constant column a deviation of 1e-17, so its range decides.
+        array_sql(f"if(min({value}) < max({value}), stddev_samp({value}), 0D)" for value in values),
         array_sql(f"avg({value})" if center else "0D" for value in values),
     ).first()
     scaled = (

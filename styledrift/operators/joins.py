@@ -87,5 +87,6 @@ def describe_report(report: DataFrame, metadata: DataFrame, key: str = "id") ->
     short = broadcast_if_small(report)
     if short is None:
         return skew_join(report, metadata, [key], "left")
+    # At most one row for each row of the report, so this is short too.
     wanted = metadata.join(short, key, "semi").dropDuplicates([key])
     return short.join(F.broadcast(wanted), key, "left")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from styledrift.functions.numbers import is_finite
 from styledrift.functions.vectors import array_sql, double_sql, quoted
 from styledrift.sources.tables import local_frame
 
@@ -111,7 +112,7 @@ def vector_moments(df: DataFrame, vector: str, width: int) -> Moments:
     matrices and Spark adds up the tasks' results cell by cell.
     """
     vectors = df.select(vector).where(F.size(vector) == width)
-    finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
+    finite = F.forall(vector, lambda value: value.isNotNull() & is_finite(value))
     first = vectors.where(finite).first()
     if first is None:
         return Moments.empty(width)

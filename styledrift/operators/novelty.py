@@ -1,8 +1,9 @@
 """A track's novelty: its distance from the centre of its era."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from styledrift.functions.numbers import nine_decimals
 from styledrift.functions.vectors import euclidean_distance
 from styledrift.operators.centroids import RECENT, Era, era_centroids
 from styledrift.operators.evaluation import evaluate_once
@@ -24,20 +25,15 @@ def score_novelty(df: DataFrame, vector: str, width: int, era: Era = RECENT, per
     return with_distance(df, era_centroids(df, vector, width, era, period), vector, width, period)
 
 
-def _comparable_distance() -> Column:
-    """The distance in billionths. Later digits depend on the order of summation and must not break ties."""
-    return F.rint(F.col("distance") * 1e9)
-
-
 def most_typical(scored: DataFrame, n: int = 20, key: str = "id") -> DataFrame:
     """The ``n`` rows nearest to the centre of their era; each copy takes a place."""
-    ranked = top_n(scored.withColumn("_order", _comparable_distance()), ["_order", key], n)
+    ranked = top_n(scored.withColumn("_order", nine_decimals("distance")), ["_order", key], n)
     return ranked.drop("_order")
 
 
 def most_novel(scored: DataFrame, n: int = 10, period: str = "year", key: str = "id") -> DataFrame:
     """The ``n`` tracks of each period that lie farthest from their era; copies take one place."""
-    tracks = scored.select(period, key, "distance", _comparable_distance().alias("_order"))
+    tracks = scored.select(period, key, "distance", nine_decimals("distance").alias("_order"))
     return top_distinct_per_group(tracks, [period], [F.desc("_order"), key], n).drop("_order")
 
 

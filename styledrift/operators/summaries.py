@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from styledrift.functions.numbers import is_finite
 from styledrift.functions.parsing import is_year_only, parse_date
-from styledrift.functions.vectors import array_sql, is_finite, quoted
+from styledrift.functions.vectors import array_sql, quoted
 from styledrift.operators.cleaning import cast_numeric
 from styledrift.operators.evaluation import evaluate_once
 from styledrift.sources.tables import local_frame

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from styledrift.functions.dates import year_start_date
+from styledrift.functions.numbers import nine_decimals
 from styledrift.operators import bands, regression
 from styledrift.operators.bayesian import SHORT_SERIES_TOO, posterior_effects, posterior_values
 from styledrift.operators.intervention import Design, with_design_terms
@@ -68,7 +69,7 @@ def its_design_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intervention, event and cycle terms of every point of every market's series."""
     design = Design()
     terms = with_design_terms(_market_series(spark, data_dir), design)
-    waves = (F.round(name, 9).alias(name) for name in design.terms[design.parts["cycle_part"]])
+    waves = (nine_decimals(name).alias(name) for name in design.terms[design.parts["cycle_part"]])
     return terms.select(*_SERIES, "year", "ds", "y", "step", "ramp", "event", *waves)
 
 

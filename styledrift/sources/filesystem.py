@@ -19,6 +19,18 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(marker)
 
 
+def is_replaceable(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent, an empty folder, or a table that Spark wrote or began to write."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.exists(location):
+        return True
+
+    def holds(pattern: str) -> bool:
+        return len(filesystem.globStatus(location.suffix(f"/{pattern}")) or ()) > 0
+
+    return filesystem.isDirectory(location) and (holds(f"{{{_MARKER},_temporary,part-*}}") or not holds("*"))
+
+
 def finished_children(spark: SparkSession, path: str) -> list[str]:
     """The names of the completely written tables directly under ``path``."""
     filesystem, pattern = _resolve(spark, f"{path}/*/{_MARKER}")

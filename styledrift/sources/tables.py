@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from styledrift.schemas import SCHEMAS
+from styledrift.sources.filesystem import is_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -26,7 +27,12 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None
 
 
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write a table and return it as read back, so that later steps don't recompute it."""
+    """Write a table and return it as read back, so that later steps don't recompute it.
+
+    Only an earlier table is overwritten, so that a mistyped location can't wipe a folder of other things.
+    """
+    if mode == "overwrite" and not is_replaceable(df.sparkSession, path):
+        raise FileExistsError(f"{path} holds something other than a table written by Spark")
     # Spark would deal the few rows of a local frame into one file per core.
     (df.coalesce(1) if df.isLocal() else df).write.mode(mode).parquet(path)
     return scan_parquet(df.sparkSession, path, df.schema)

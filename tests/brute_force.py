@@ -104,15 +104,23 @@ class Regression(NamedTuple):
     variance: float
 
 
+def _days(years: np.ndarray) -> np.ndarray:
+    return np.array([(date(year, 1, 1) - date(1970, 1, 1)).days for year in years])
+
+
+def model_terms(years: np.ndarray, break_year: int = 2000) -> dict[str, np.ndarray]:
+    t = years - break_year
+    waves = [wave(2 * np.pi * j * _days(years) / 14610) for j in (1, 2, 3) for wave in (np.sin, np.cos)]
+    return dict(zip(TERMS, [t * 0 + 1, t, t >= 0, np.maximum(t, 0), np.isin(years, [1966, 1993]), *waves]))
+
+
 def regress(series: dict[int, float], break_year: int = 2000) -> Regression | None:
     """Least squares through the pseudo-inverse, on the series' years in ascending order; None if unfit."""
     years = np.array(sorted(series))
     t = years - break_year
     if len(years) < 20 or (t < 0).sum() < 2 or (t >= 0).sum() < 2:
         return None
-    days = np.array([(date(year, 1, 1) - date(1970, 1, 1)).days for year in years])
-    waves = [wave(2 * np.pi * j * days / 14610) for j in (1, 2, 3) for wave in (np.sin, np.cos)]
-    terms = dict(zip(TERMS, [t * 0 + 1, t, t >= 0, np.maximum(t, 0), np.isin(years, [1966, 1993]), *waves]))
+    terms = model_terms(years, break_year)
     if not terms["event"].any():
         del terms["event"]
     design, y = np.array(list(terms.values()), dtype=float).T, np.array([series[year] for year in years], dtype=float)
@@ -126,6 +134,34 @@ def regress(series: dict[int, float], break_year: int = 2000) -> Regression | No
     return Regression(terms, coef, std_err, residuals, np.diag(design @ inverse), variance)
 
 
+def posterior_draws(years: np.ndarray, y: np.ndarray, changepoint_scale: float) -> dict[str, np.ndarray]:
+    """Draws of the Bayesian level and slope without a Markov chain.
+
+    Bends and noise are drawn blindly and resampled by their posterior weight; all else is normal given those.
+    """
+    rng, n = np.random.default_rng(0), 400_000
+    terms, time = model_terms(years), (_days(years) - _days(years)[0]) / np.ptp(_days(years))
+    ramp_deviation = terms["slope"].std(ddof=1)
+    terms.update(trend=time, slope=(terms["slope"] - terms["slope"].mean()) / ramp_deviation)
+    prior = np.array([5, 5] + [10] * 9)
+    left, values, right = np.linalg.svd(np.array(list(terms.values()), dtype=float).T * prior)
+
+    last = int(0.8 * len(years)) - 1
+    changepoints = time[np.linspace(0, last, min(25, last) + 1).round().astype(int)[1:]]
+    bends = rng.laplace(scale=changepoint_scale, size=(n, len(changepoints)))
+    rest = (y / y.max() - bends @ np.maximum(time - changepoints[:, None], 0)) @ left
+    noise = rng.uniform(0.001, 0.08, size=(n, 1))
+    variances = noise**2 + np.pad(values, (0, len(years) - len(values))) ** 2
+    log_weights = -0.5 * (rest**2 / variances + np.log(variances)).sum(axis=1) - 2 * noise[:, 0] ** 2
+    weights = np.exp(log_weights - log_weights.max())
+    kept = rng.choice(n, 50_000, p=weights / weights.sum())
+
+    rest, noise, variances = rest[kept, :11], noise[kept], variances[kept, :11]
+    rotated = rng.normal(rest * values / variances, noise / np.sqrt(variances))
+    coef = dict(zip(TERMS, (rotated @ right * prior * y.max()).T))
+    return {"level": coef["level"], "slope": coef["slope"] / ramp_deviation}
+
+
 def by_series(points: Iterable[tuple]) -> dict[tuple, dict[int, float]]:
     """Group ``(*key, year, y)`` rows into series; a null ``y`` names a series but adds no point."""
     series = defaultdict(dict)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.sql import functions as F
 
 from styledrift.operators import decomposition, features, moments
 from tests.helpers import assert_rows
@@ -25,6 +26,12 @@ def test_standardize_does_not_centre_and_zeroes_constants(matrix):
     assert_rows(features.standardize(df, ["a"], center=True).select("a"), [(-1.0,), (0.0,), (1.0,)])
 
 
+def test_a_constant_is_recognised_when_merged_partial_sums_leave_a_trace_of_deviation(spark):
+    constants = {f"c{number}": F.lit(number / 10) for number in range(1, 10)}
+    df = spark.range(343, numPartitions=7).withColumns(constants).drop("id")
+    assert_rows(features.standardize(df, df.columns).distinct(), [[0.0] * 9])
+
+
 def test_vectors_convert_both_ways_without_loss(frame):
     rows = [([0.0, -1e-300, float("inf")],)]
     dense = features.convert_vector(frame(rows, "v array<double>"), "v", "vector")

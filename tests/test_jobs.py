@@ -9,7 +9,7 @@ import pytest
 from styledrift import cli
 from styledrift.operators.features import convert_vector
 from styledrift.plans.staged import Stage, run_stages
-from styledrift.queries import drift_sql, genres_sql
+from styledrift.queries import drift_sql, effects, genres_sql
 from styledrift.schemas import FEATURES, RAW_COLUMNS, TRACK_COLUMNS
 from styledrift.sources.tables import read_table, table_path
 from tests import datasets
@@ -117,10 +117,14 @@ def test_novelty_follows_its_options(run, awkward_dir):
     assert table("fitted").where("intervention_part != 0").selectExpr("min(year)").first()[0] in range(1990, 1994)
 
 
-def test_a_chain_resumes_without_its_raw_input(run, awkward_dir, tmp_path):
+def test_a_chain_resumes_without_its_raw_input(spark, run, awkward_dir, tmp_path):
     run("chain", "novelty", table_path(awkward_dir, "raw_tracks"), options="--format parquet --stage clean")
     resumed = run("chain", "novelty", tmp_path / "gone", options="--resume")("study/effects").collect()
-    assert_rows(run("query", "raw_to_novelty_effects", awkward_dir)(), resumed)
+    assert_rows(effects.raw_to_novelty_effects(spark, awkward_dir), resumed)
+
+
+def test_any_query_can_be_stored(run, awkward_dir):
+    assert_matches_sql(run("query", "cohort_centroids", awkward_dir)(), awkward_dir, drift_sql.COHORT_CENTROIDS)
 
 
 def test_streams_run_from_the_command_line(run, single_row_dir):

@@ -5,6 +5,7 @@ import pytest
 
 from styledrift.operators import bayesian, regression
 from styledrift.operators.intervention import Design, with_design_terms
+from tests import brute_force
 from tests.helpers import assert_rows, physical_plan
 
 YEARS = np.arange(1943, 2021)
@@ -83,6 +84,18 @@ def test_fitted_parts_add_up_and_bands_cover_unseen_values(points, fit):
     assert covered.mean() == pytest.approx(0.8, abs=0.03)
 
 
+@pytest.mark.parametrize(("n_years", "changepoint_scale"), [(78, 0.001), (78, 0.02), (24, 0.02)])
+def test_the_sampler_agrees_with_importance_sampling(points, n_years, changepoint_scale):
+    chosen = slice(None) if n_years == len(YEARS) else slice(-n_years - 10, -10)
+    years, y = YEARS[chosen], (noisy(1)[0] + 1.5 * (YEARS - 1970).clip(min=0))[chosen]
+    sampler = bayesian.Sampler(changepoint_scale=changepoint_scale, n_samples=20_000)
+    row = bayesian.posterior_effects(points(y, years=years), ["series"], sampler=sampler).first()
+    for term, draws in brute_force.posterior_draws(years, y, changepoint_scale).items():
+        expected = [draws.mean(), *np.quantile(draws, [0.1, 0.9])]
+        found = [row[term], row[f"{term}_lower"], row[f"{term}_upper"]]
+        assert found == pytest.approx(expected, abs=0.08 * draws.std())
+
+
 def test_a_posterior_depends_only_on_its_own_series(points):
     short = points(noisy(1)[0, -40:], years=YEARS[-40:]).selectExpr("-1 AS series", "year", "y")
     alone = bayesian.posterior_effects(short, ["series"]).collect()
