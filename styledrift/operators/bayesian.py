@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.operators.intervention import Design, days_since_1970
-from styledrift.operators.regression import INTERVAL
+from styledrift.operators.intervention import INTERVAL, Design, days_since_1970, tails
 from styledrift.operators.series import Panel, beside_points, gather_series, per_series, to_records
+from styledrift.session import task_count
 
 # The priors make a fit possible from few years; its intervals then show how little is known.
 SHORT_SERIES_TOO = Design(min_years=4)
@@ -162,15 +162,7 @@ def _summaries(
 
 def _spread_series(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``gather_series`` on every core. Spark would size the tasks by bytes, which understates this work."""
-    spark = points.sparkSession
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return gather_series(points.repartition(n_tasks, *keys), keys)
-
-
-def _tails(interval: float) -> list[float]:
-    if not 0 < interval < 1:
-        raise ValueError(f"interval must lie strictly between 0 and 1, not {interval}")
-    return [(1 - interval) / 2, (1 + interval) / 2]
+    return gather_series(points.repartition(task_count(points.sparkSession), *keys), keys)
 
 
 def posterior_effects(
@@ -181,12 +173,12 @@ def posterior_effects(
     sampler: Sampler = Sampler(),
 ) -> DataFrame:
     """Like ``regression.fit_effects``, with posterior means, credible intervals and the diagnostic ``r_hat``."""
-    tails = _tails(interval)
+    bounds = tails(interval)
 
     def summarize(_: Panel, posterior: _Posterior) -> list[np.ndarray]:
         positions = map(design.terms.index, ("level", "slope"))
         effects = [posterior.coef[:, term] * posterior.per_unit[:, term, None] for term in positions]
-        figures = [figure for draws in effects for figure in (draws.mean(axis=1), *np.quantile(draws, tails, axis=1))]
+        figures = [figure for draws in effects for figure in (draws.mean(axis=1), *np.quantile(draws, bounds, axis=1))]
         return [figure[:, None] for figure in (*figures, np.maximum(*map(_split_r_hat, effects)))]
 
     fields = ["level", "level_lower", "level_upper", "slope", "slope_lower", "slope_upper", "r_hat"]
@@ -203,11 +195,11 @@ def posterior_values(
     sampler: Sampler = Sampler(),
 ) -> DataFrame:
     """Like ``regression.fit_values``, with posterior means and the posterior predictive band."""
-    tails = _tails(interval)
+    bounds = tails(interval)
 
     def summarize(panel: Panel, posterior: _Posterior) -> list[np.ndarray]:
         shocks = np.random.default_rng(sampler.seed).standard_normal((panel.y.shape[1], sampler.n_samples))
-        band = np.quantile(posterior.columns @ posterior.coef + posterior.noise * shocks, tails, axis=2)
+        band = np.quantile(posterior.columns @ posterior.coef + posterior.noise * shocks, bounds, axis=2)
         contributions = posterior.columns * posterior.coef.mean(axis=2)[:, None, :]
         parts = {name: contributions[:, :, terms].sum(axis=2) for name, terms in design.parts.items()}
         # The ramp was centred for its prior. Its constant share belongs to the trend, as do the bends.

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from styledrift.functions.dates import year_start_date
 
+# The probability of the intervals around effects and fitted values.
+INTERVAL = 0.80
+
 
 @dataclass(frozen=True)
 class Design:
@@ -61,6 +64,13 @@ class Design:
         return np.column_stack([np.ones(len(t)), t, t >= 0, t.clip(min=0), event, *waves])[positions]
 
 
+def tails(interval: float) -> tuple[float, float]:
+    """The two quantiles that enclose a central interval of the given probability."""
+    if not 0 < interval < 1:
+        raise ValueError(f"interval must lie strictly between 0 and 1, not {interval}")
+    return (1 - interval) / 2, (1 + interval) / 2
+
+
 def days_since_1970(years: np.ndarray) -> np.ndarray:
     """The day number of each year's 1 January."""
     return (years - 1970).astype("datetime64[Y]").astype("datetime64[D]").astype(int)

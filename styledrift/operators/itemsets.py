@@ -59,6 +59,11 @@ def _with_support(counts: DataFrame) -> DataFrame:
     return counts.withColumn("support", F.try_divide("freq", "n_baskets"))
 
 
+def _keep_only(items: str, allowed: Column | str) -> Column:
+    """The allowed items, sorted. The short array goes second because that is the one Spark hashes for each row."""
+    return F.sort_array(F.array_intersect(allowed, items))
+
+
 def subsets(items: str, max_size: int | None = None) -> Column:
     """The non-empty subsets of an array, each in the array's order."""
 
@@ -107,10 +112,10 @@ def frequent_itemsets(
             found.append(level)
             break
 
-        allowed = extensions.groupBy(*by, "prefix").agg(F.collect_list("item").alias("allowed"))
+        allowed = extensions.groupBy(*by, "prefix").agg(F.collect_set("item").alias("allowed"))
         branches = materialize(
             lookup_join(branches, allowed, [*by, "prefix"])
-            .groupBy(*group, "prefix", F.array_intersect("rest", "allowed").alias("rest"))
+            .groupBy(*group, "prefix", _keep_only("rest", "allowed").alias("rest"))
             .agg(F.sum("weight").alias("weight"))
         )
         room = max_size and max_size - size + 1
@@ -160,7 +165,7 @@ def count_pairs(baskets: DataFrame, items: DataFrame, by: Sequence[str] = ()) ->
     Baskets are cut down to those and merged first.
     """
     chosen = items.agg(F.collect_set("item")).scalar()
-    kept = baskets.withColumn("kept", F.array_intersect("items", chosen))
+    kept = baskets.withColumn("kept", _keep_only("items", chosen))
     merged = kept.groupBy(*by, "kept").agg(F.sum("weight").alias("weight"))
     occurrences = merged.withColumn("items", F.explode(subsets("kept", 2)))
     return occurrences.groupBy(*by, "items").agg(F.sum("weight").alias("freq"))

@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.operators.intervention import Design
+from styledrift.operators.intervention import INTERVAL, Design, tails
 from styledrift.operators.series import Panel, beside_points, gather_series, per_series, to_records
 
-INTERVAL = 0.80
-
 # A term is dependent if less than this is left of it once the earlier terms are projected out.
 _DEPENDENT = 1e-9
 
@@ -60,9 +58,7 @@ def _solve(panel: Panel, design: Design) -> _Fit:
 
 def _half_width(interval: float) -> float:
     """How many standard errors a central interval of this probability reaches to either side."""
-    if not 0 < interval < 1:
-        raise ValueError(f"interval must lie strictly between 0 and 1, not {interval}")
-    return round(NormalDist().inv_cdf((1 + interval) / 2), 7)
+    return round(NormalDist().inv_cdf(tails(interval)[1]), 7)
 
 
 def _estimates(points: DataFrame, keys: Sequence[str], design: Design) -> DataFrame:

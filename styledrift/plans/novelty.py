@@ -10,9 +10,9 @@ from styledrift.operators.bayesian import posterior_effects, posterior_values
 from styledrift.operators.centroids import RECENT, Era, era_centroids, movement, trajectory
 from styledrift.operators.decomposition import VARIANCE_THRESHOLD, explained_variance, fit_pca, loadings, project
 from styledrift.operators.features import convert_vector, vector_width
-from styledrift.operators.intervention import Design
+from styledrift.operators.intervention import INTERVAL, Design, tails
 from styledrift.operators.novelty import most_typical, with_distance
-from styledrift.operators.regression import INTERVAL, fit_effects, fit_values
+from styledrift.operators.regression import fit_effects, fit_values
 from styledrift.plans.catalogue import load_catalogue
 from styledrift.plans.reports import Reports, log_input, write_reports
 from styledrift.schemas import FEATURES
@@ -29,6 +29,10 @@ class Study:
     interval: float = INTERVAL
     bayesian: bool = False
 
+    def __post_init__(self):
+        # Fail now rather than after the scans.
+        tails(self.interval)
+
 
 def _run(vectors: DataFrame, vector: str, width: int, output: str, study: Study, **more: DataFrame) -> Reports:
     """Centroids, then counts, then fits; each step reads the stored result of the one before."""

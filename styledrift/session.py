@@ -1,9 +1,11 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and what the library asks of any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -21,3 +23,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The width of a shuffle that adaptive execution won't resize: as configured, or else fitted to the cores."""
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be acquiring executors, so it gets at least Spark's own default.
+    return int(spark.conf.get(SHUFFLE_PARTITIONS, None) or (cores if is_local(spark) else max(cores, 200)))

@@ -66,7 +66,7 @@ def sink_lines(lines: DataFrame, path: str, lines_per_part: int = 500_000) -> No
 def scan_checked_csv(
     spark: SparkSession, path: str, columns: Sequence[str], line_separator: str | None = None
 ) -> CheckedCsv:
-    """Read header CSV files of one record per line, separating records from damaged lines.
+    """Read CSV files that are headed by ``columns`` and hold one record per line, setting damaged lines aside.
 
     A line is damaged if it has too many or too few fields or breaks the quoting rules. Spark's CSV source
     repairs unclosed quotes silently, so the lines are read as text and checked before they are parsed.

@@ -1,9 +1,10 @@
 """Parquet outputs that change over time without ever being seen half-written.
 
 Each write goes to a numbered folder of its own, and readers consider only folders that Spark finished.
-Superseded folders stay in place for readers that still use them; expire them by the storage's own rules.
+Superseded folders stay in place, since a reader may still be using them.
 """
 
+import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,27 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from styledrift.sources.filesystem import finished_children, is_finished
-from styledrift.sources.tables import sink_parquet
+from styledrift.sources.tables import local_frame, sink_parquet
 
 _VERSION_FOLDER = re.compile(r"version-(\d+)")
 
 
+def _read_folders(spark: SparkSession, folders: list[str], schema: StructType | str | None) -> DataFrame:
+    if schema is None:
+        if not folders:
+            raise FileNotFoundError("The table has no finished version yet")
+        return spark.read.parquet(*folders)
+    return spark.read.schema(schema).parquet(*folders) if folders else local_frame(spark, [], schema)
+
+
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table that is replaced as a whole: a stop leaves the earlier version or the new one."""
+    """A table that is replaced as a whole: a stop leaves the earlier version or the new one.
+
+    A ``schema`` is needed only to read the table, as empty, before its first version is finished.
+    """
 
     spark: SparkSession
     path: str
-    schema: StructType | str
+    schema: StructType | str | None = None
 
     def folder(self, version: int) -> str:
         """Where a version is stored."""
         return f"{self.path}/version-{version:09d}"
 
-    def versions(self) -> list[int]:
-        """The finished versions, oldest first."""
+    def versions(self, before: float = math.inf) -> list[int]:
+        """The finished versions, optionally only those below ``before``, oldest first."""
         matches = map(_VERSION_FOLDER.fullmatch, finished_children(self.spark, self.path))
-        return sorted(int(match[1]) for match in matches if match)
+        return sorted(int(match[1]) for match in matches if match and int(match[1]) < before)
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as the given or the next version and return it as read back.
@@ -46,17 +58,11 @@ class VersionedTable:
             df.write.format("noop").mode("append").save()
         else:
             sink_parquet(df, self.folder(version))
-        return self.read_versions([version])
-
-    def read(self, before: float = float("inf")) -> DataFrame:
-        """The latest finished version, optionally among those below ``before``; empty if there is none."""
-        return self.read_versions([version for version in self.versions() if version < before][-1:])
+        return _read_folders(self.spark, [self.folder(version)], self.schema)
 
-    def read_versions(self, versions: list[int]) -> DataFrame:
-        """The rows of all the given versions."""
-        if not versions:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, versions))
+    def read(self, before: float = math.inf) -> DataFrame:
+        """The latest finished version, optionally among those below ``before``."""
+        return _read_folders(self.spark, [self.folder(version) for version in self.versions(before)[-1:]], self.schema)
 
 
 class IncrementalTable:
@@ -71,8 +77,8 @@ class IncrementalTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
+        schema: StructType | str | None = None,
         compact_every: int = 20,
     ):
         self._copies = VersionedTable(spark, f"{path}/full", schema)
@@ -87,9 +93,10 @@ class IncrementalTable:
             self._copies.write(self.read(before=batch_id + 1), batch_id)
         return stored
 
-    def read(self, before: float = float("inf")) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table's present rows, or its rows as they were before the given batch."""
-        copy = [version for version in self._copies.versions() if version < before][-1:]
-        changes = [version for version in self._changes.versions() if max(copy, default=-1) < version < before]
-        rows = self._copies.read_versions(copy).unionByName(self._changes.read_versions(changes))
-        return self._combine(rows) if len(copy) + len(changes) > 1 else rows
+        copy = self._copies.versions(before)[-1:]
+        changes = [version for version in self._changes.versions(before) if version > max(copy, default=-1)]
+        folders = [*map(self._copies.folder, copy), *map(self._changes.folder, changes)]
+        rows = _read_folders(self._changes.spark, folders, self._changes.schema)
+        return self._combine(rows) if len(folders) > 1 else rows

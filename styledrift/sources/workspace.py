@@ -7,12 +7,14 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from styledrift.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def _private_folder(master: str) -> str:
+def _private_folder(spark: SparkSession) -> str:
     """A temporary folder for a single-machine session, removed when the process ends."""
-    if not master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="styledrift-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = configured or _private_folder(context.master)
+        folder = configured or _private_folder(spark)
         context.setCheckpointDir(folder)
     return configured or context.getCheckpointDir()
 

@@ -54,7 +54,7 @@ def upsert_latest_tracks(stream: StreamRun) -> DataFrame:
     The stored rows carry their fetch times, so the job needs no state and a late, older fetch never wins.
     """
     clean = clean_tracks(stream.read("track_feed"))
-    table = IncrementalTable(stream.spark, stream.path("tracks"), clean.schema, latest_fetches)
+    table = IncrementalTable(stream.spark, stream.path("tracks"), latest_fetches, clean.schema)
     stream.run(clean.writeStream.foreachBatch(table.upsert))
     return table.read()
 

@@ -37,7 +37,7 @@ def track_pair_rules(
 ) -> DataFrame:
     """Keep the table ``rules`` equal to the one-to-one rules of all baskets seen so far, and return it."""
     spark = stream.spark
-    archive = IncrementalTable(spark, stream.path("baskets"), "items array<string>, weight bigint", _add_weights)
+    archive = IncrementalTable(spark, stream.path("baskets"), _add_weights, "items array<string>, weight bigint")
     tag_counts, pair_counts, rules = (
         VersionedTable(spark, stream.path(name), schema)
         for name, schema in {

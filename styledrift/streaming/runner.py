@@ -1,17 +1,19 @@
 """What all streaming jobs share: how they read, how they are started, and where they keep their progress."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from styledrift.schemas import SCHEMAS
+from styledrift.session import SHUFFLE_PARTITIONS, task_count
 from styledrift.sources.tables import stream_parquet
 from styledrift.sources.versioned import VersionedTable
 
-# State that remembers every fetch belongs on disk. These apply unless the session has made its own choice.
+# State that remembers every fetch belongs on disk.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,19 @@ _STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session hasn't chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One streaming job's Parquet ``source`` and its ``output`` folder, which holds results and checkpoint.
@@ -45,16 +60,9 @@ class StreamRun:
     def run(self, writer: DataStreamWriter) -> None:
         """Start a query and wait for it to end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        conf = self.spark.conf
-        unset = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-        for key in unset:
-            conf.set(key, _STATE_SETTINGS[key])
-        try:
+        # The query takes its own copy of the settings when it starts.
+        with _defaults(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
             query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
-        finally:
-            # The query has taken its own copy of the settings.
-            for key in unset:
-                conf.unset(key)
         try:
             query.awaitTermination()
         finally:

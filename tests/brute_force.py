@@ -22,7 +22,7 @@ class Rows(NamedTuple):
 
 
 def _rows(data_dir: str, sql: str, width: int) -> Rows:
-    rows = run_sql(data_dir, sql).fetchall()
+    rows = run_sql(data_dir, sql).rows
     rows = [row for row in rows if np.isfinite(row[2]).all()]
     values = np.array([row[2] for row in rows]).reshape(-1, width)
     return Rows([row[0] for row in rows], np.array([row[1] for row in rows], dtype=int), values)

@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from itertools import compress
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -12,14 +13,20 @@ from pyspark.sql import DataFrame
 from styledrift.schemas import SCHEMAS
 
 
-def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
+class SqlResult(NamedTuple):
+    columns: list[str]
+    rows: list[tuple]
+
+
+def run_sql(data_dir: str | Path, sql: str) -> SqlResult:
     """Execute DuckDB SQL over the tables of a data folder."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = Path(data_dir) / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-    return connection.execute(sql)
+    with duckdb.connect() as connection:
+        for name in SCHEMAS:
+            path = Path(data_dir) / f"{name}.parquet"
+            if path.exists():
+                connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        connection.execute(sql)
+        return SqlResult([column[0] for column in connection.description], connection.fetchall())
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -55,8 +62,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def assert_matches_sql(df: DataFrame, data_dir: str, sql: str) -> None:
     """The DataFrame has the columns and the rows of the DuckDB query."""
     expected = run_sql(data_dir, sql)
-    assert df.columns == [column[0] for column in expected.description]
-    assert_rows(df, expected.fetchall())
+    assert df.columns == expected.columns
+    assert_rows(df, expected.rows)
 
 
 def assert_sample_of(drawn: Sequence, population: Sequence, fraction: float) -> None:

@@ -112,13 +112,13 @@ def test_find_svd_outliers(spark, data_dir):
     scores = (x * brute_force.unit_scale(x)) @ axes[0] if len(axes) else []
     lowest = sorted(pair for pair in zip(scores, ids) if pair[0] < 7.5)[:10]
     shown = run_sql(data_dir, "SELECT id, name, artists, loudness, time_signature, energy, danceability FROM tracks")
-    tracks = {row[0]: row for row in shown.fetchall()}
+    tracks = {row[0]: row for row in shown.rows}
     expected = [(n, *tracks[key][:3], score / values[0], *tracks[key][3:]) for n, (score, key) in enumerate(lowest, 1)]
     assert_rows(components.find_svd_outliers(spark, data_dir), expected)
 
 
 def test_wide_vector_spectrum(spark, data_dir):
-    stored = run_sql(data_dir, "SELECT embedding FROM embeddings WHERE len(embedding) = 64").fetchall()
+    stored = run_sql(data_dir, "SELECT embedding FROM embeddings WHERE len(embedding) = 64").rows
     x = np.array([row[0] for row in stored], dtype=float).reshape(-1, 64)
     x = x[np.isfinite(x).all(axis=1)]
     scaled = x * brute_force.unit_scale(x)

@@ -20,7 +20,7 @@ TOLERANCE = 1e-6
 
 @pytest.fixture
 def points(data_dir):
-    return run_sql(data_dir, f"SELECT market_id, bin_index, year, y FROM ({ITS_DESIGN_TERMS})").fetchall()
+    return run_sql(data_dir, f"SELECT market_id, bin_index, year, y FROM ({ITS_DESIGN_TERMS})").rows
 
 
 @pytest.fixture
@@ -103,7 +103,7 @@ def test_its_share_effects(spark, data_dir, points):
 
 def test_genre_release_effects(spark, data_dir):
     sql = f"SELECT tag, year, count(DISTINCT id) FROM tracks JOIN {TRACK_TAGS} USING (id) GROUP BY ALL"
-    expected = brute_force.effects(run_sql(data_dir, sql).fetchall())
+    expected = brute_force.effects(run_sql(data_dir, sql).rows)
     assert_rows(effects.genre_release_effects(spark, data_dir), expected, TOLERANCE)
 
 

@@ -3,7 +3,6 @@
 import math
 from collections import Counter
 
-import duckdb
 import pytest
 
 from styledrift.queries import charts, drift, genres
@@ -15,7 +14,7 @@ from tests.helpers import assert_matches_sql, assert_rows, assert_sample_of, run
 
 
 def test_track_sample(spark, data_dir):
-    tracks = run_sql(data_dir, "SELECT id, name, artists, year, popularity FROM tracks").fetchall()
+    tracks = run_sql(data_dir, "SELECT id, name, artists, year, popularity FROM tracks").rows
     drawn = charts.track_sample(spark, data_dir).collect()
     assert_sample_of(drawn, tracks, 0.1)
     for year in {track[3] for track in tracks}:
@@ -26,7 +25,7 @@ def test_track_sample(spark, data_dir):
 def test_projection_sample(spark, data_dir):
     sql = "SELECT id, cluster, coords[1], coords[2], coords[3] FROM track_vectors WHERE cluster IS NOT NULL"
     drawn = charts.projection_sample(spark, data_dir).collect()
-    assert_sample_of([row[:5] for row in drawn], run_sql(data_dir, sql).fetchall(), 0.1)
+    assert_sample_of([row[:5] for row in drawn], run_sql(data_dir, sql).rows, 0.1)
     sizes = Counter(row.cluster for row in drawn)
     largest = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))[:4]
     assert all(row.category == (row.cluster if row.cluster in largest else "Others") for row in drawn)
@@ -39,20 +38,21 @@ def test_projection_sample(spark, data_dir):
         pytest.param(charts.projection_sample_by_popularity, POPULARITY_BINS, "bin_label", id="popularity"),
     ],
 )
-def test_component_samples_take_their_categories_from_the_drawn_rows(spark, full_dir, query, sql, label):
+def test_component_samples_take_their_categories_from_the_drawn_rows(spark, full_dir, tmp_path, query, sql, label):
     ids, _, x = brute_force.features(full_dir)
     coords = dict(zip(ids, brute_force.project(x, x)))
     drawn = query(spark, full_dir)
     drawn_ids = [row.id for row in drawn.collect()]
     assert_sample_of(drawn_ids, ids, 0.1)
     assert_rows(drawn.select("id", "x", "y", "z"), [(key, *coords[key][:3]) for key in drawn_ids])
-    categories = duckdb.connect().register("tracks", drawn.toArrow()).execute(f"SELECT id, {label} FROM ({sql})")
-    assert_rows(drawn.select("id", "category"), categories.fetchall())
+    drawn.write.parquet(f"{tmp_path}/tracks.parquet")
+    categories = run_sql(tmp_path, f"SELECT id, {label} FROM ({sql})")
+    assert_rows(drawn.select("id", "category"), categories.rows)
 
 
 def test_approx_distance_quantiles(spark, data_dir):
     sql = f"SELECT year, list(distance ORDER BY distance) FROM ({CENTROID_DISTANCES}) GROUP BY year"
-    exact = dict(run_sql(data_dir, sql).fetchall())
+    exact = dict(run_sql(data_dir, sql).rows)
     rows = drift.approx_distance_quantiles(spark, data_dir).collect()
     assert {row.year: row.n_rows for row in rows} == {year: len(distances) for year, distances in exact.items()}
     for row in rows:
@@ -63,7 +63,7 @@ def test_approx_distance_quantiles(spark, data_dir):
 
 
 def test_approx_artists_per_year(spark, data_dir):
-    tracks = run_sql(data_dir, "SELECT year, artists FROM tracks").fetchall()
+    tracks = run_sql(data_dir, "SELECT year, artists FROM tracks").rows
     rows = drift.approx_artists_per_year(spark, data_dir).collect()
     assert {row.year: row.n_rows for row in rows} == Counter(year for year, _ in tracks)
     for row in rows:

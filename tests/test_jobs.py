@@ -123,6 +123,13 @@ def test_a_chain_resumes_without_its_raw_input(spark, run, awkward_dir, tmp_path
     assert_rows(effects.raw_to_novelty_effects(spark, awkward_dir), resumed)
 
 
+def test_bad_arguments_are_refused_before_any_work(run, tmp_path):
+    with pytest.raises(SystemExit):
+        run("clean", f"{tmp_path}/out/")
+    with pytest.raises(ValueError, match="interval"):
+        run("novelty", "anywhere", options="--interval 95")
+
+
 def test_any_query_can_be_stored(run, awkward_dir):
     assert_matches_sql(run("query", "cohort_centroids", awkward_dir)(), awkward_dir, drift_sql.COHORT_CENTROIDS)
 
