@@ -62,7 +62,10 @@ def filter_bands(counts: DataFrame, max_bin: int = Banding.max_bin) -> DataFrame
 def pivot_bands(
     counts: DataFrame, keys: Sequence[str] = ("year",), max_bin: int = Banding.max_bin, fill: int | None = None
 ) -> DataFrame:
-    """One row per key and one column ``band_0``, ``band_1``, ... per band; empty cells hold ``fill``."""
+    """One row per key and one column ``band_0``, ``band_1``, ... per band; empty cells hold ``fill``.
+
+    Conditional sums take one shuffle, where ``pivot`` would take two.
+    """
     sums = (F.expr(f"sum(if(bin_index = {band}, track_count, NULL))") for band in range(max_bin + 1))
     cells = (F.coalesce(total, F.lit(fill)).alias(f"{_WIDE_PREFIX}{band}") for band, total in enumerate(sums))
     return filter_bands(counts, max_bin).groupBy(*keys).agg(*cells)

@@ -1,8 +1,9 @@
-"""Keep costly expressions from being repeated, or fused into code that the JVM won't compile."""
+"""Make costly per-row work run once, as compiled code, and on every core."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from styledrift.functions.vectors import quoted
 
@@ -19,3 +20,15 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     others = (quoted(name) for name in names if name not in columns)
     passed = computed.selectExpr(*others, f"inline(array(struct({', '.join(map(quoted, columns))})))")
     return passed.selectExpr(*map(quoted, names))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a mid-sized scan that would leave most cores idle. Tiny and large scans stay as they are.
+
+    Common Parquet writers put up to a million rows in one row group, which only a single task can read.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if not 1 < scan.rdd.getNumPartitions() <= cores:
+        return scan
+    busy_cores = len(scan.select(F.spark_partition_id()).distinct().collect())
+    return scan.repartition(cores) if 3 * busy_cores <= cores else scan

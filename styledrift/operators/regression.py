@@ -20,6 +20,10 @@ from styledrift.operators.series import Panel, beside_points, gather_series, per
 
 # A term is dependent if less than this is left of it once the earlier terms are projected out.
 _DEPENDENT = 1e-9
+# Residuals smaller than this on average are arithmetic noise.
+_LEAST_RMSE = 0.001
+# Residual sums of squares tie if they differ by no more than this share of the smallest, plus this amount.
+_RSS_RELATIVE_TIE, _RSS_ABSOLUTE_TIE = 1e-4, 1e-6
 
 
 class _Fit(NamedTuple):
@@ -33,6 +37,7 @@ class _Fit(NamedTuple):
     variance: np.ndarray
 
     def part(self, terms: slice = slice(None)) -> np.ndarray:
+        """Per series and year, what the given terms contribute to the fitted value."""
         return np.einsum("syt,st->sy", self.terms[:, :, terms], self.coef[:, terms])
 
 
@@ -43,7 +48,11 @@ def _solve(panel: Panel, design: Design) -> _Fit:
 
     # An extra observation pins an omitted term to 0 and leaves the rest of the fit as it would be without it.
     system = np.zeros((n_series, max(n_years, n_terms) + 1, n_terms + 1))
-    system[:, :n_years, :-1], system[:, :n_years, -1], system[:, -1, :-1] = terms, panel.y, omitted
+    system[:, :n_years, :-1] = terms
+    system[:, :n_years, -1] = panel.y
+    system[:, -1, :-1] = omitted
+
+    # With y as the last column, one factorisation gives R, the rotated y and the length of the residual.
     triangle = np.linalg.qr(system, mode="r")
     r, rotated_y, rss = triangle[:, :-1, :-1], triangle[:, :-1, -1], triangle[:, -1, -1] ** 2
 
@@ -148,7 +157,7 @@ def residual_checks(points: DataFrame, keys: Sequence[str], design: Design = Des
         figures = {
             "rmse": rmse,
             "r_squared": 1 - fit.rss / np.where(varies, variation, np.nan),
-            "durbin_watson": jumps / np.where(rmse >= 0.001, fit.rss, np.nan),
+            "durbin_watson": jumps / np.where(rmse >= _LEAST_RMSE, fit.rss, np.nan),
         }
         return to_records({name: values[:, None] for name, values in figures.items()})
 
@@ -166,13 +175,14 @@ def scan_break_years(
     break_years = sorted(break_years)
 
     def scan(panel: Panel) -> pa.ListArray:
-        fits = (_solve(panel, replace(design, break_year=year)) for year in break_years)
-        coef, rss = (np.stack(values, axis=1) for values in zip(*((fit.coef, fit.rss) for fit in fits)))
+        fits = [_solve(panel, replace(design, break_year=year)) for year in break_years]
+        coef, rss = np.stack([fit.coef for fit in fits], axis=1), np.stack([fit.rss for fit in fits], axis=1)
         effects = {term: coef[:, :, design.terms.index(term)] for term in ("level", "slope")}
         return to_records({**effects, "rss": rss})
 
     series = gather_series(points, keys).select(*keys, per_series(scan, ["level", "slope", "rss"]).alias("fits"))
-    best = F.expr("array_position(transform(fits.rss, rss -> rss <= 1.0001 * array_min(fits.rss) + 1e-6), true) - 1")
+    ceiling = F.array_min("fits.rss") * (1 + _RSS_RELATIVE_TIE) + _RSS_ABSOLUTE_TIE
+    best = F.array_position(F.transform("fits.rss", lambda rss: rss <= ceiling), True) - 1
     exploded = series.withColumn("best", best).select("*", F.posexplode("fits").alias("position", "fit"))
     return exploded.select(
         *keys,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from styledrift.operators.itemsets import MIN_SUPPORT, count_pairs, frequent_itemsets
-from styledrift.operators.joins import lookup_join
+from styledrift.operators.joins import broadcast_if_small, lookup_join
 from styledrift.operators.ranking import top_n
 from styledrift.sources.workspace import materialize
 
@@ -96,12 +96,11 @@ def suggest_items(tagged: DataFrame, rules: DataFrame, key: str = "id", item: st
     rules = materialize(rules)
     relevant = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias(item)).distinct()
     pooled = lookup_join(tagged, relevant, [item], "semi").groupBy(key).agg(F.collect_set(item).alias("held"))
-    by_first_item = rules.groupBy(F.get("antecedent", 0).alias("first_item")).agg(
-        F.collect_list(F.struct("antecedent", "consequent", "confidence")).alias("rules")
-    )
-    candidates = lookup_join(pooled.withColumn("first_item", F.explode("held")), by_first_item, ["first_item"])
+    keyed = rules.selectExpr("antecedent[0] AS first_item", "antecedent", "consequent", "confidence")
+    # If the rules are too many to broadcast, both sides are plain shuffles, whose skew Spark splits by itself.
     return (
-        candidates.select(key, "held", F.inline("rules"))
+        pooled.withColumn("first_item", F.explode("held"))
+        .join(broadcast_if_small(keyed) or keyed, "first_item")
         .where(~F.array_contains("held", F.col("consequent")))
         .where((F.size("antecedent") == 1) | (F.size(F.array_except("antecedent", "held")) == 0))
         .groupBy(key, F.col("consequent").alias(item))

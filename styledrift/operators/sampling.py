@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from styledrift.functions.hashing import uniform_hash
 
 # Identifies a row of a Parquet table however the scan is split, so that even exact copies are drawn singly.
-STORED_ROW = ("id", "_metadata.file_name", "_metadata.row_index")
+STORED_ROW = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
 
 
 def sample_fraction(

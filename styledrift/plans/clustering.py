@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from styledrift.operators.categories import scatter_sample
 from styledrift.operators.clusters import assign_nearest, most_popular
 from styledrift.operators.decomposition import VARIANCE_THRESHOLD, explained_variance, fit_pca, loadings, project
+from styledrift.operators.evaluation import on_all_cores
 from styledrift.operators.features import with_vector
 from styledrift.operators.kmeans import K_VALUES, best_clustering, sweep_kmeans, sweep_report, with_choice
 from styledrift.operators.summaries import group_sizes
@@ -36,9 +37,9 @@ def cluster_catalogue(
     """
     tracks = load_catalogue(spark, source)
     model = fit_pca(tracks, FEATURES, threshold)
-    projected = project(with_vector(tracks, FEATURES), model)
-    fits = sweep_kmeans(projected, "coords", model.kept, k_values, seed)
+    fits = sweep_kmeans(project(tracks, model), "coords", model.kept, k_values, seed)
     best = best_clustering(fits)
+    projected = project(with_vector(on_all_cores(tracks), FEATURES), model)
     assigned = assign_nearest(projected, "coords", best.centres)
     clustered = with_choice(assigned.withColumn("cluster", F.col("cluster").cast("string")), best)
     reports = write_reports(

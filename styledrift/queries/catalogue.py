@@ -17,6 +17,10 @@ from styledrift.sources.tables import read_table, sink_parquet, table_path
 from styledrift.sources.workspace import scratch_path
 
 
+def _raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_tracks")
+
+
 def read_track_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the archived CSV exports and read their intact lines as all-text rows, quarantining the others."""
     folder = scratch_path(spark, "export")
@@ -27,13 +31,13 @@ def read_track_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_track_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the raw export through CSV files and the cleaning job, and return the stored, typed catalogue."""
     folder = scratch_path(spark, "clean")
-    sink_csv(read_table(spark, data_dir, "raw_tracks"), f"{folder}/csv")
+    sink_csv(_raw_tracks(spark, data_dir), f"{folder}/csv")
     return clean_catalogue(spark, f"{folder}/csv", f"{folder}/tracks", "multiline-csv")
 
 
 def typed_raw_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row as cleaning reads it, before any is dropped; unreadable values show as nulls."""
-    return type_tracks(read_table(spark, data_dir, "raw_tracks"))
+    return type_tracks(_raw_tracks(spark, data_dir))
 
 
 def cleaning_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +47,7 @@ def cleaning_outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_number_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unreadable and non-finite values, and the range, of each numeric column of the raw export."""
-    return profile_numbers(read_table(spark, data_dir, "raw_tracks"), NUMERIC_COLUMNS)
+    return profile_numbers(_raw_tracks(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def release_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +74,7 @@ def catalogue_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each usable raw track's features as a dense MLlib vector, and return them read back as arrays."""
     sources = [name for name in NUMERIC_COLUMNS if name in (*FEATURES, "duration_ms")]
-    typed = convert_unit(cast_numeric(read_table(spark, data_dir, "raw_tracks"), sources), "duration_ms", "duration")
+    typed = convert_unit(cast_numeric(_raw_tracks(spark, data_dir), sources), "duration_ms", "duration")
     vectors = convert_vector(assemble_features(typed, FEATURES), "features", "vector")
     return convert_vector(sink_parquet(vectors, scratch_path(spark, "vectors")), "features", "array")
 

@@ -7,6 +7,7 @@ from styledrift.functions.dates import decade_of
 from styledrift.functions.labels import itemset_label
 from styledrift.functions.parsing import parse_list
 from styledrift.operators import itemsets, rules
+from styledrift.operators.evaluation import on_all_cores
 from styledrift.operators.graph import connected_components, node_degrees
 from styledrift.operators.intervention import Design
 from styledrift.operators.joins import join_metadata
@@ -18,8 +19,12 @@ from styledrift.sources.tables import read_table
 from styledrift.sources.workspace import materialize, scratch_path
 
 
+def _genres(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "genre_tracks")
+
+
 def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return itemsets.to_baskets(read_table(spark, data_dir, "genre_tracks"), "genres")
+    return itemsets.to_baskets(_genres(spark, data_dir), "genres")
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,20 +32,20 @@ def _rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dated_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    genres = read_table(spark, data_dir, "genre_tracks").select("id", "genres")
+    genres = _genres(spark, data_dir).select("id", "genres")
     return join_metadata(genres, read_table(spark, data_dir, "tracks").select("id", "year"))
 
 
 def mine_genre_associations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the genre export through CSV files and the mining job, and return the 50 strongest one-to-one rules."""
     folder = scratch_path(spark, "associations")
-    sink_csv(read_table(spark, data_dir, "genre_tracks"), f"{folder}/csv")
+    sink_csv(_genres(spark, data_dir), f"{folder}/csv")
     return mine_associations(spark, f"{folder}/csv", f"{folder}/reports", "multiline-csv")["edges"]
 
 
 def parse_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's genre text as a list of tags, with its length and its different tags; nulls if unreadable."""
-    lists = read_table(spark, data_dir, "genre_tracks").select("id", parse_list("genres").alias("tags"))
+    lists = on_all_cores(_genres(spark, data_dir)).select("id", parse_list("genres").alias("tags"))
     return lists.withColumns({"n_tags": F.array_size("tags"), "n_distinct": F.array_size(F.array_distinct("tags"))})
 
 
@@ -51,7 +56,7 @@ def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent combinations with estimated support, from a sample sized for a bounded error."""
-    found = itemsets.approximate_itemsets(read_table(spark, data_dir, "genre_tracks"), "genres", key=STORED_ROW)
+    found = itemsets.approximate_itemsets(_genres(spark, data_dir), "genres", key=STORED_ROW)
     return itemsets.label_itemsets(found).drop("freq")
 
 
@@ -102,4 +107,4 @@ def genre_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The genres that the rules expect of each track but that it lacks."""
-    return rules.suggest_items(explode_tags(read_table(spark, data_dir, "genre_tracks")), _rules(spark, data_dir))
+    return rules.suggest_items(explode_tags(on_all_cores(_genres(spark, data_dir))), _rules(spark, data_dir))

@@ -41,7 +41,7 @@ def stream_recent_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four style clusters, learned online from the stored vectors replayed in several batches."""
     stored = read_table(spark, data_dir, "track_vectors").select("coords")
-    return vectors.learn_clusters(replay(stored, scratch_path(spark, "stream")))
+    return replay(stored, scratch_path(spark, "stream"), vectors.learn_clusters)
 
 
 def stream_genre_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a single file."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.isFile(location)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
     filesystem, marker = _resolve(spark, f"{path}/{_MARKER}")

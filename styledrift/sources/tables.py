@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from styledrift.schemas import SCHEMAS
-from styledrift.sources.filesystem import is_replaceable
+from styledrift.sources.filesystem import is_file, is_replaceable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,10 +42,11 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a Parquet file or folder as a stream, working off a backlog in batches of bounded size."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # The file source takes a plain path for a folder, whereas a pattern may also match a single file.
-    pattern = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    if is_file(spark, path):
+        # The file source takes a plain path for a folder, whereas a pattern like {name} may match a file.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

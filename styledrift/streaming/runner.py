@@ -1,13 +1,16 @@
 """What all streaming jobs share: how they read, how they are started, and where they keep their progress."""
 
-import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from styledrift.functions.hashing import uniform_hash
+from styledrift.operators.sampling import STORED_ROW
 from styledrift.schemas import SCHEMAS
 from styledrift.session import SHUFFLE_PARTITIONS, task_count
 from styledrift.sources.tables import stream_parquet
@@ -20,6 +23,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @contextmanager
@@ -61,7 +65,7 @@ class StreamRun:
         """Start a query and wait for it to end."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # The query takes its own copy of the settings when it starts.
-        with _defaults(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+        with _STARTING, _defaults(self.spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
             query = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -81,12 +85,14 @@ class StreamRun:
         return table.read()
 
 
-def replay(table: DataFrame, output: str, n_batches: int = 3) -> StreamRun:
-    """Deal a stored table's rows evenly into files, to be streamed in ``n_batches`` well-mixed batches.
+def replay(table: DataFrame, output: str, job: Callable[[StreamRun], DataFrame], n_deliveries: int = 3) -> DataFrame:
+    """Feed a Parquet table to a streaming job in well-mixed deliveries, resuming the job for each.
 
     An online learner that met the rows in stored order, say by year, would settle on the earliest ones.
     """
-    spark, source = table.sparkSession, f"{output}/replay"
-    files_per_batch = math.ceil(max(table.rdd.getNumPartitions(), 1) / n_batches)
-    table.repartition(files_per_batch * n_batches).write.parquet(source)
-    return StreamRun(spark, source, output, files_per_batch)
+    stream = StreamRun(table.sparkSession, f"{output}/replay", output)
+    delivery = F.floor(uniform_hash(*STORED_ROW, seed=0) * n_deliveries)
+    for number in range(n_deliveries):
+        table.where(delivery == number).write.mode("append").parquet(stream.source)
+        result = job(stream)
+    return result

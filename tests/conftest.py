@@ -1,5 +1,6 @@
 import os
-from functools import partial
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,29 @@ def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")
 
 
+@pytest.fixture(scope="session")
+def results_everywhere(spark, sample_dir, awkward_dir, single_row_dir, empty_dir):
+    """Run a query on all folders at once, since on tables this small most of its time goes into planning."""
+
+    def evaluate(query, folder):
+        df = query(spark, folder)
+        return spark.createDataFrame(df.toArrow(), df.schema)
+
+    @cache
+    def run(query):
+        with ThreadPoolExecutor() as pool:
+            folders = (sample_dir, awkward_dir, single_row_dir, empty_dir)
+            return {folder: pool.submit(evaluate, query, folder) for folder in folders}
+
+    return run
+
+
+@pytest.fixture
+def result_of(results_everywhere, data_dir):
+    """A query's result on ``data_dir``."""
+    return lambda query: results_everywhere(query)[data_dir].result()
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def full_dir(request) -> str:
     """Each folder whose tables are large enough to fit models to."""

@@ -22,30 +22,30 @@ def weights(axes):
     return [(number, *cell) for number, axis in enumerate(axes, 1) for cell in zip(FEATURES, axis)]
 
 
-def test_pca_explained_variance(spark, data_dir):
+def test_pca_explained_variance(result_of, data_dir):
     x = brute_force.features(data_dir).values
     variances, _ = brute_force.eigen(x * brute_force.unit_scale(x))
     needed = brute_force.n_reaching(variances)
     expected = [(n, variances[n - 1], *shares, n < needed or n == 1, n <= needed) for n, *shares in spectrum(variances)]
-    assert_rows(components.pca_explained_variance(spark, data_dir), expected)
+    assert_rows(result_of(components.pca_explained_variance), expected)
 
 
-def test_pca_loadings(spark, data_dir):
+def test_pca_loadings(result_of, data_dir):
     axes = brute_force.kept_axes(brute_force.features(data_dir).values)
-    assert_rows(components.pca_loadings(spark, data_dir), weights(axes))
+    assert_rows(result_of(components.pca_loadings), weights(axes))
 
 
-def test_pca_projection(spark, data_dir):
+def test_pca_projection(result_of, data_dir):
     ids, years, x = brute_force.features(data_dir)
     expected = [(*key, *padded(coords, 11)) for *key, coords in zip(ids, years, brute_force.project(x, x))]
-    assert_rows(components.pca_projection(spark, data_dir), expected)
+    assert_rows(result_of(components.pca_projection), expected)
 
 
-def test_project_new_tracks(spark, data_dir):
+def test_project_new_tracks(result_of, data_dir):
     ids, years, x = brute_force.cleaned_features(data_dir)
     projected = brute_force.project(x, fitted_to=brute_force.features(data_dir).values)
     expected = [(*key, *padded(coords, 11)) for *key, coords in zip(ids, years, projected)]
-    assert_rows(components.project_new_tracks(spark, data_dir), expected)
+    assert_rows(result_of(components.project_new_tracks), expected)
 
 
 def test_pca_without_outliers(spark, full_dir):
@@ -65,7 +65,7 @@ def test_pca_without_outliers_when_no_row_remains(spark, single_row_dir):
     assert_rows(components.pca_without_outliers(spark, single_row_dir), expected)
 
 
-def test_pca_variance_by_decade(spark, data_dir):
+def test_pca_variance_by_decade(result_of, data_dir):
     _, years, x = brute_force.features(data_dir)
     expected = []
     for decade in set(years // 10 * 10):
@@ -75,38 +75,38 @@ def test_pca_variance_by_decade(spark, data_dir):
             v, _ = brute_force.eigen(rows)
             figures = [v.sum(), v[0] / v.sum(), brute_force.n_reaching(v), v.sum() ** 2 / (v @ v)]
         expected.append((decade, len(rows), *figures))
-    assert_rows(components.pca_variance_by_decade(spark, data_dir), expected)
+    assert_rows(result_of(components.pca_variance_by_decade), expected)
 
 
-def test_svd_spectrum(spark, data_dir):
+def test_svd_spectrum(result_of, data_dir):
     values, _ = brute_force.singular(brute_force.features(data_dir).values)
     kept = brute_force.n_reaching(values**2)
     expected = [(n, values[n - 1], *shares, n <= kept) for n, *shares in spectrum(values**2)]
-    assert_rows(components.svd_spectrum(spark, data_dir), expected)
+    assert_rows(result_of(components.svd_spectrum), expected)
 
 
-def test_svd_loadings(spark, data_dir):
+def test_svd_loadings(result_of, data_dir):
     values, axes = brute_force.singular(brute_force.features(data_dir).values)
-    assert_rows(components.svd_loadings(spark, data_dir), weights(axes[: brute_force.n_reaching(values**2)]))
+    assert_rows(result_of(components.svd_loadings), weights(axes[: brute_force.n_reaching(values**2)]))
 
 
-def test_svd_left_vectors(spark, data_dir):
+def test_svd_left_vectors(result_of, data_dir):
     ids, _, x = brute_force.features(data_dir)
     values, axes = brute_force.singular(x)
     left = ((x * brute_force.unit_scale(x)) @ axes.T / values)[:, : brute_force.n_reaching(values**2)]
     expected = [(key, *padded(row, 10)) for key, row in zip(ids, left)]
-    assert_rows(components.svd_left_vectors(spark, data_dir), expected, tolerance=1e-11)
+    assert_rows(result_of(components.svd_left_vectors), expected, tolerance=1e-11)
 
 
-def test_svd_scatter_sample(spark, data_dir):
+def test_svd_scatter_sample(result_of, data_dir):
     ids, _, x = brute_force.features(data_dir)
     scores = dict(zip(ids, (x * brute_force.unit_scale(x)) @ brute_force.singular(x)[1].T))
-    drawn = components.svd_scatter_sample(spark, data_dir).collect()
+    drawn = result_of(components.svd_scatter_sample).collect()
     assert_rows(drawn, [(row.id, *padded(scores[row.id], 2)) for row in drawn])
     assert_sample_of([row.id for row in drawn], ids, fraction=1000 / max(len(ids), 1000))
 
 
-def test_find_svd_outliers(spark, data_dir):
+def test_find_svd_outliers(result_of, data_dir):
     ids, _, x = brute_force.features(data_dir)
     values, axes = brute_force.singular(x)
     scores = (x * brute_force.unit_scale(x)) @ axes[0] if len(axes) else []
@@ -114,10 +114,10 @@ def test_find_svd_outliers(spark, data_dir):
     shown = run_sql(data_dir, "SELECT id, name, artists, loudness, time_signature, energy, danceability FROM tracks")
     tracks = {row[0]: row for row in shown.rows}
     expected = [(n, *tracks[key][:3], score / values[0], *tracks[key][3:]) for n, (score, key) in enumerate(lowest, 1)]
-    assert_rows(components.find_svd_outliers(spark, data_dir), expected)
+    assert_rows(result_of(components.find_svd_outliers), expected)
 
 
-def test_wide_vector_spectrum(spark, data_dir):
+def test_wide_vector_spectrum(result_of, data_dir):
     stored = run_sql(data_dir, "SELECT embedding FROM embeddings WHERE len(embedding) = 64").rows
     x = np.array([row[0] for row in stored], dtype=float).reshape(-1, 64)
     x = x[np.isfinite(x).all(axis=1)]
@@ -125,4 +125,4 @@ def test_wide_vector_spectrum(spark, data_dir):
     variances, _ = brute_force.eigen(scaled)
     values = [*np.linalg.svd(scaled, compute_uv=False), *[0.0] * 64]
     expected = [(n, variances[n - 1], *shares, values[n - 1]) for n, *shares in spectrum(variances)]
-    assert_rows(components.wide_vector_spectrum(spark, data_dir), expected)
+    assert_rows(result_of(components.wide_vector_spectrum), expected)

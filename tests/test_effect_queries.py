@@ -28,21 +28,21 @@ def fits(points):
     return [(key, series, brute_force.regress(series)) for key, series in brute_force.by_series(points).items()]
 
 
-def test_its_coefficients(spark, data_dir, fits):
+def test_its_coefficients(result_of, fits):
     expected = [
         (*key, term, fit and fit.coef.get(term), fit and fit.std_err.get(term), len(series), "ok" if fit else "unfit")
         for key, series, fit in fits
         for term in TERMS
     ]
-    assert_rows(effects.its_coefficients(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.its_coefficients), expected, TOLERANCE)
 
 
-def test_its_effects(spark, data_dir, points):
+def test_its_effects(result_of, points):
     expected = [(*row[:2], "unfit" if row[3] is None else "ok", *row[2:]) for row in brute_force.effects(points)]
-    assert_rows(effects.its_effects(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.its_effects), expected, TOLERANCE)
 
 
-def test_its_fitted_values(spark, data_dir, fits):
+def test_its_fitted_values(result_of, fits):
     def band(fit, i, y):
         reach = Z_80 * np.sqrt(fit.variance * (1 + fit.leverage[i]))
         return [y - fit.residuals[i] + side * reach for side in (0, -1, 1)]
@@ -52,20 +52,20 @@ def test_its_fitted_values(spark, data_dir, fits):
         for key, series, fit in fits
         for i, (year, y) in enumerate(series.items())
     ]
-    assert_rows(effects.its_fitted_values(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.its_fitted_values), expected, TOLERANCE)
 
 
-def test_its_components(spark, data_dir, fits):
+def test_its_components(result_of, fits):
     expected = []
     for key, series, fit in fits:
         for i, year in enumerate(series if fit else ()):
             groups = (TERMS[:2], TERMS[5:], ["event"], ["level", "slope"])
             parts = [sum((fit.coef[t] * fit.terms[t][i] for t in group if t in fit.coef), 0.0) for group in groups]
             expected.append((*key, year, *parts, sum(parts[:3])))
-    assert_rows(effects.its_components(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.its_components), expected, TOLERANCE)
 
 
-def test_its_residual_checks(spark, data_dir, fits):
+def test_its_residual_checks(result_of, fits):
     expected = []
     for key, series, fit in fits:
         if fit:
@@ -73,10 +73,10 @@ def test_its_residual_checks(spark, data_dir, fits):
             rmse = np.sqrt(rss / len(series))
             durbin_watson = np.square(np.diff(fit.residuals)).sum() / rss if rmse >= 0.001 else None
             expected.append((*key, len(series), rmse, 1 - rss / variation if variation else None, durbin_watson))
-    assert_rows(effects.its_residual_checks(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.its_residual_checks), expected, TOLERANCE)
 
 
-def test_its_break_year_scan(spark, data_dir, points):
+def test_its_break_year_scan(result_of, points):
     expected = []
     for key, series in brute_force.by_series(points).items():
         fits = {year: fit for year in range(1995, 2006) if (fit := brute_force.regress(series, year))}
@@ -84,10 +84,10 @@ def test_its_break_year_scan(spark, data_dir, points):
         best = min((year for year in rss if rss[year] <= 1.0001 * min(rss.values()) + 1e-6), default=None)
         for year, fit in fits.items():
             expected.append((*key, year, fit.coef["level"], fit.coef["slope"], rss[year], year == best))
-    assert_rows(effects.its_break_year_scan(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.its_break_year_scan), expected, TOLERANCE)
 
 
-def test_its_share_effects(spark, data_dir, points):
+def test_its_share_effects(result_of, points):
     cells, totals = Counter(), Counter()
     for market, band, year, y in points:
         cells[market, band, year] += y
@@ -98,16 +98,16 @@ def test_its_share_effects(spark, data_dir, points):
         for (owner, year), total in totals.items()
         if owner == market
     ]
-    assert_rows(effects.its_share_effects(spark, data_dir), brute_force.effects(shares), TOLERANCE)
+    assert_rows(result_of(effects.its_share_effects), brute_force.effects(shares), TOLERANCE)
 
 
-def test_genre_release_effects(spark, data_dir):
+def test_genre_release_effects(result_of, data_dir):
     sql = f"SELECT tag, year, count(DISTINCT id) FROM tracks JOIN {TRACK_TAGS} USING (id) GROUP BY ALL"
     expected = brute_force.effects(run_sql(data_dir, sql).rows)
-    assert_rows(effects.genre_release_effects(spark, data_dir), expected, TOLERANCE)
+    assert_rows(result_of(effects.genre_release_effects), expected, TOLERANCE)
 
 
-def test_feature_trend_effects(spark, data_dir):
+def test_feature_trend_effects(result_of, data_dir):
     _, years, x = brute_force.features(data_dir)
     points = [
         (feature, measure, year, y)
@@ -115,11 +115,11 @@ def test_feature_trend_effects(spark, data_dir):
         for feature, values in zip(FEATURES, x[years == year].T)
         for measure, y in (("mean", values.mean()), ("spread", values.std(ddof=1) if len(values) > 1 else None))
     ]
-    assert_rows(effects.feature_trend_effects(spark, data_dir), brute_force.effects(points))
+    assert_rows(result_of(effects.feature_trend_effects), brute_force.effects(points))
 
 
-def test_bayesian_band_effects_agree_with_least_squares_on_long_series(spark, data_dir, fits):
-    rows = {row[:2]: row for row in effects.bayesian_band_effects(spark, data_dir).collect()}
+def test_bayesian_band_effects_agree_with_least_squares_on_long_series(result_of, fits):
+    rows = {row[:2]: row for row in result_of(effects.bayesian_band_effects).collect()}
     assert rows.keys() == {key for key, _, _ in fits}
     for key, series, fit in fits:
         row, n_before = rows[key], sum(year < 2000 for year in series)
@@ -133,8 +133,8 @@ def test_bayesian_band_effects_agree_with_least_squares_on_long_series(spark, da
                 assert width == pytest.approx(2 * Z_80 * fit.std_err[term], rel=0.25)
 
 
-def test_bayesian_fitted_values_agree_with_least_squares_on_long_series(spark, data_dir, points, fits):
-    rows = effects.bayesian_fitted_values(spark, data_dir).collect()
+def test_bayesian_fitted_values_agree_with_least_squares_on_long_series(result_of, points, fits):
+    rows = result_of(effects.bayesian_fitted_values).collect()
     assert_rows([row[:4] for row in rows], points)
     residuals = brute_force.by_series((*row[:3], row.y - row.fitted) for row in rows if row.fitted is not None)
     for key, series, fit in fits:
@@ -154,9 +154,9 @@ def test_bayesian_novelty_effects_agree_with_least_squares_on_long_series(spark,
         assert row[5:8] == pytest.approx(band[5:8], abs=0.15 * (band[7] - band[6]))
 
 
-def test_stored_vector_effects(spark, data_dir):
+def test_stored_vector_effects(result_of, data_dir):
     _, years, coords = brute_force.vectors(data_dir)
-    assert_rows(effects.stored_vector_effects(spark, data_dir), brute_force.band_effects(years, coords), TOLERANCE)
+    assert_rows(result_of(effects.stored_vector_effects), brute_force.band_effects(years, coords), TOLERANCE)
 
 
 @pytest.mark.parametrize(
@@ -166,22 +166,22 @@ def test_stored_vector_effects(spark, data_dir):
         (effects.raw_to_novelty_effects, brute_force.cleaned_features),
     ],
 )
-def test_novelty_effects(spark, data_dir, query, read):
+def test_novelty_effects(result_of, data_dir, query, read):
     _, years, x = read(data_dir)
-    assert_rows(query(spark, data_dir), brute_force.band_effects(years, brute_force.project(x, x)), TOLERANCE)
+    assert_rows(result_of(query), brute_force.band_effects(years, brute_force.project(x, x)), TOLERANCE)
 
 
-def test_raw_to_clustered_band_counts(spark, data_dir):
+def test_raw_to_clustered_band_counts(result_of, data_dir):
     _, years, x = brute_force.cleaned_features(data_dir)
     counts = brute_force.band_counts(years, brute_force.project(x, x))
     expected = [(year, band, f"{band} - {band + 1}", n) for (year, band), n in counts.items() if band <= 8]
-    assert_rows(effects.raw_to_clustered_band_counts(spark, data_dir), expected)
+    assert_rows(result_of(effects.raw_to_clustered_band_counts), expected)
 
 
-def test_stream_novelty_bands(spark, data_dir):
+def test_stream_novelty_bands(result_of, data_dir):
     _, years, x = brute_force.features(data_dir)
     fetches = brute_force.features(data_dir, f"({STREAM_CLEAN_FEED})")
     centres = brute_force.centroids(years, brute_force.project(x, x))
     counts = brute_force.band_counts(fetches.years, brute_force.project(fetches.values, fitted_to=x), centres)
     expected = [(year, band, f"{band} - {band + 1}", n) for (year, band), n in counts.items()]
-    assert_rows(streams.stream_novelty_bands(spark, data_dir), expected)
+    assert_rows(result_of(streams.stream_novelty_bands), expected)

@@ -13,18 +13,18 @@ from tests import brute_force
 from tests.helpers import assert_matches_sql, assert_rows, assert_sample_of, run_sql
 
 
-def test_track_sample(spark, data_dir):
+def test_track_sample(spark, result_of, data_dir):
     tracks = run_sql(data_dir, "SELECT id, name, artists, year, popularity FROM tracks").rows
-    drawn = charts.track_sample(spark, data_dir).collect()
+    drawn = result_of(charts.track_sample).collect()
     assert_sample_of(drawn, tracks, 0.1)
     for year in {track[3] for track in tracks}:
         assert_sample_of(*([row for row in rows if row[3] == year] for rows in (drawn, tracks)), 0.1)
     assert Counter(charts.track_sample(spark, data_dir).collect()) == Counter(drawn)
 
 
-def test_projection_sample(spark, data_dir):
+def test_projection_sample(result_of, data_dir):
     sql = "SELECT id, cluster, coords[1], coords[2], coords[3] FROM track_vectors WHERE cluster IS NOT NULL"
-    drawn = charts.projection_sample(spark, data_dir).collect()
+    drawn = result_of(charts.projection_sample).collect()
     assert_sample_of([row[:5] for row in drawn], run_sql(data_dir, sql).rows, 0.1)
     sizes = Counter(row.cluster for row in drawn)
     largest = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))[:4]
@@ -50,10 +50,10 @@ def test_component_samples_take_their_categories_from_the_drawn_rows(spark, full
     assert_rows(drawn.select("id", "category"), categories.rows)
 
 
-def test_approx_distance_quantiles(spark, data_dir):
+def test_approx_distance_quantiles(result_of, data_dir):
     sql = f"SELECT year, list(distance ORDER BY distance) FROM ({CENTROID_DISTANCES}) GROUP BY year"
     exact = dict(run_sql(data_dir, sql).rows)
-    rows = drift.approx_distance_quantiles(spark, data_dir).collect()
+    rows = result_of(drift.approx_distance_quantiles).collect()
     assert {row.year: row.n_rows for row in rows} == {year: len(distances) for year, distances in exact.items()}
     for row in rows:
         for percent in (10, 50, 90, 99):
@@ -62,9 +62,9 @@ def test_approx_distance_quantiles(spark, data_dir):
             assert exact[row.year][first - 1] - 1e-9 <= row[f"p{percent}"] <= exact[row.year][last - 1] + 1e-9
 
 
-def test_approx_artists_per_year(spark, data_dir):
+def test_approx_artists_per_year(result_of, data_dir):
     tracks = run_sql(data_dir, "SELECT year, artists FROM tracks").rows
-    rows = drift.approx_artists_per_year(spark, data_dir).collect()
+    rows = result_of(drift.approx_artists_per_year).collect()
     assert {row.year: row.n_rows for row in rows} == Counter(year for year, _ in tracks)
     for row in rows:
         for column, lookback in (("artists_cohort", 0), ("artists_recent", 2), ("artists_history", math.inf)):
@@ -72,6 +72,6 @@ def test_approx_artists_per_year(spark, data_dir):
             assert row[column] == pytest.approx(exact, rel=0.03, abs=1)
 
 
-def test_approx_frequent_genre_sets_is_exact_on_a_table_smaller_than_its_sample(spark, data_dir):
+def test_approx_frequent_genre_sets_is_exact_on_a_table_smaller_than_its_sample(result_of, data_dir):
     sql = f"SELECT tags, n_tags, support FROM ({FREQUENT_GENRE_SETS})"
-    assert_matches_sql(genres.approx_frequent_genre_sets(spark, data_dir), data_dir, sql)
+    assert_matches_sql(result_of(genres.approx_frequent_genre_sets), data_dir, sql)

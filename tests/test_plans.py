@@ -10,6 +10,7 @@ from styledrift.operators.centroids import period_sums
 from styledrift.operators.cleaning import clean_tracks, with_outcome
 from styledrift.operators.clusters import assign_nearest
 from styledrift.operators.decomposition import fit_pca, project
+from styledrift.operators.evaluation import on_all_cores
 from styledrift.operators.novelty import score_novelty
 from styledrift.schemas import FEATURES
 from styledrift.sources.tables import read_table
@@ -53,6 +54,14 @@ def test_scans_read_only_what_they_need(plan_of):
     assert "PushedFilters: [IsNull(cluster)]" in plan_of("label_unclustered_vectors")
 
 
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, sample_dir):
+    cores = spark.sparkContext.defaultParallelism
+    tiny, balanced = read_table(spark, sample_dir, "tracks"), spark.range(1000, numPartitions=cores)
+    assert on_all_cores(tiny) is tiny and on_all_cores(balanced) is balanced
+    lopsided = spark.range(1000, numPartitions=2).where("id < 500")
+    assert on_all_cores(lopsided).rdd.getNumPartitions() == max(cores, 2)
+
+
 def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, with_settings, capsys):
     with_settings({"spark.sql.adaptive.enabled": "false"})
     tracks, raw = (read_table(spark, sample_dir, name) for name in ("tracks", "raw_tracks"))
