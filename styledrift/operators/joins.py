@@ -27,15 +27,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame | None:
     return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the up to 1,000 heaviest keys of ``rows``, or None if no key is hot.
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: float) -> Column | None:
+    """A condition that holds for the up to 1,000 heaviest keys with about ``min_rows`` or more; None if there is none.
 
-    The keys are estimated from a small probe, which can affect the balance of a job but not its result.
+    The keys are estimated from a small probe, which can affect the balance of a join but not its result.
     """
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
     probed = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
-    heaviest = probed.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"), "hash")
+    heaviest = probed.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"), "hash")
     hashes = [row.hash for row in heaviest.take(_MAX_HOT_KEYS)]
     return key_hash.isin(hashes) if hashes else None
 
@@ -43,7 +43,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def skew_join_parts(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> list[DataFrame]:
     """The result of ``skew_join`` in parts that share no key, so that the shuffled part keeps its partitioning."""
     keys = list(keys)
-    is_hot = _hot_keys(rows, keys)
+    is_hot = hot_keys(rows, keys, HOT_KEY_ROWS)
     if is_hot is None:
         return [rows.join(table.dropDuplicates(keys), keys, how)]
     return [

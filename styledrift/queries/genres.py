@@ -45,7 +45,7 @@ def mine_genre_associations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_genre_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's genre text as a list of tags, with its length and its different tags; nulls if unreadable."""
-    lists = on_all_cores(_genres(spark, data_dir)).select("id", parse_list("genres").alias("tags"))
+    lists = _genres(spark, data_dir).select("id", parse_list("genres").alias("tags"))
     return lists.withColumns({"n_tags": F.array_size("tags"), "n_distinct": F.array_size(F.array_distinct("tags"))})
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from styledrift.functions.vectors import quoted
+from styledrift.sources.workspace import materialize
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
 _DIALECT = {
@@ -83,10 +84,13 @@ def scan_checked_csv(
     well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
     names_columns = line.rlike("^" + ",".join(rf'"?\Q{name}\E"?' for name in columns) + r"\z")
 
+    is_plain_record = well_formed & ~names_columns
+    set_aside = materialize(lines.where(~is_plain_record))
+
     # Split files don't number their lines, so one line that names the columns is taken out of each file.
-    headings = lines.where(names_columns)
-    body = lines.where(~names_columns).unionByName(headings.exceptAll(headings.distinct()))
+    headings = set_aside.where(well_formed)
+    body = lines.where(is_plain_record).union(headings.exceptAll(headings.distinct()))
 
     schema = ", ".join(f"{quoted(name)} string" for name in columns)
-    records = body.where(well_formed).select(F.from_csv(line, schema, _DIALECT).alias("record"))
-    return CheckedCsv(records.select("record.*"), lines.where(~well_formed).select("file_name", "line_text"))
+    records = body.select(F.from_csv(line, schema, _DIALECT).alias("record")).select("record.*")
+    return CheckedCsv(records, set_aside.where(~well_formed).select("file_name", "line_text"))
