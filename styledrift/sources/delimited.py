@@ -18,9 +18,6 @@ _DIALECT = {
 }
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
 
-# Options for reading back the output of ``sink_csv`` exactly, even where values hold line breaks.
-MULTILINE = {"multiLine": "true", "lineSep": "\n"}
-
 
 class CheckedCsv(NamedTuple):
     """The readable records of an export, and its damaged lines as ``(file_name, line_text)``."""
@@ -29,7 +26,7 @@ class CheckedCsv(NamedTuple):
     damaged: DataFrame
 
 
-def scan_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
     """Read header CSV files with an all-text schema, whose names come from the header.
 
     Every file's header is checked, so a file that orders its columns differently fails instead of being misread.

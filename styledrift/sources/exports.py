@@ -4,7 +4,7 @@ from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from styledrift.sources.delimited import MULTILINE, scan_csv
+from styledrift.sources.delimited import scan_csv
 from styledrift.sources.tables import scan_parquet
 
 # Values of ``multiline-csv`` may hold line breaks, at the price that a file can't be split among tasks.
@@ -18,4 +18,4 @@ def read_export(spark: SparkSession, path: str, export_format: ExportFormat) ->
         raise ValueError(f"export_format must be one of {EXPORT_FORMATS}, not {export_format!r}")
     if export_format == "parquet":
         return scan_parquet(spark, path)
-    return scan_csv(spark, path, **(MULTILINE if export_format == "multiline-csv" else {}))
+    return scan_csv(spark, path, multiLine=export_format == "multiline-csv")

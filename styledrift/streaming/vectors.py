@@ -1,5 +1,7 @@
 """Streaming jobs over arriving track vectors."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 
@@ -26,14 +28,16 @@ def track_centroids(stream: StreamRun, era: Era = RECENT, width: int = COORDS_WI
 def _place_unused(batch: DataFrame, centres: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
     """Move the centres that have no rows yet onto clusters of this batch, those farthest from the others first.
 
-    Used centres always come first. Any left over repeat the first one, and so lose every tie.
+    If there are too few of those, the remaining centres repeat earlier ones and so lose every tie.
     """
     used = centres[sizes > 0]
     found = fit_kmeans(batch, "coords", centres.shape[1], len(centres), seed).centres
     gaps = [np.square(used - centre).sum(axis=1).min(initial=np.inf) for centre in found]
     fresh = [found[i] for i in np.argsort(np.negative(gaps), kind="stable") if gaps[i] > 0]
-    placed = [*used, *fresh]
-    return np.array((placed + placed[:1] * len(centres))[: len(centres)]) if placed else centres
+    placed = centres.copy()
+    for cluster, centre in zip(np.flatnonzero(sizes == 0), cycle(fresh)):
+        placed[cluster] = centre
+    return placed
 
 
 def learn_clusters(stream: StreamRun, k: int = 4, seed: int = 1, width: int = COORDS_WIDTH) -> DataFrame:
