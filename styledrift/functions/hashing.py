@@ -1,5 +1,6 @@
 """Repeatable stand-ins for random numbers."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +10,18 @@ _MANTISSA_BITS = 53
 def uniform_hash(*columns: str | Column, seed: int) -> Column:
     """A number in [0, 1) that depends only on the values and the seed, so a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _MANTISSA_BITS) / 2.0**_MANTISSA_BITS
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one, with the finaliser of SplitMix64."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def uniform_row_hash(rows: np.ndarray, seed: int) -> np.ndarray:
+    """Like ``uniform_hash`` for each row of a matrix. Differences beyond single precision are ignored."""
+    hashes = np.full(len(rows), seed % 2**64, np.uint64)
+    for column in (rows.astype(np.float32) + 0).view(np.uint32).T:
+        hashes = mix(mix(hashes) ^ column)
+    return (hashes >> (64 - _MANTISSA_BITS)) / 2.0**_MANTISSA_BITS
