@@ -23,12 +23,11 @@ def evaluate_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a mid-sized scan that would leave most cores idle. Tiny and large scans stay as they are.
+    """Spread a mid-sized scan of so few files that it may leave most cores idle. Other scans stay as they are.
 
-    Common Parquet writers put up to a million rows in one row group, which only a single task can read.
+    Common Parquet writers put up to a million rows in one row group, which only a single task can read. The
+    choice needs the list of files, but none of their rows.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not 1 < scan.rdd.getNumPartitions() <= cores:
-        return scan
-    busy_cores = len(scan.select(F.spark_partition_id()).distinct().collect())
-    return scan.repartition(cores) if 3 * busy_cores <= cores else scan
+    few_files = 0 < 3 * len(scan.inputFiles()) <= cores
+    return scan.repartition(cores) if few_files and 1 < scan.rdd.getNumPartitions() <= cores else scan

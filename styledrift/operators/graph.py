@@ -24,18 +24,15 @@ def node_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, component_size, n_neighbours)``, ignoring direction; a component is named by its first node.
+def _settled_labels(links: DataFrame) -> DataFrame:
+    """``(node, component)`` from ``(node, neighbour)`` rows that list each edge from both ends.
 
     Every node repeatedly takes the smallest label among its neighbours and the node that its label names,
     and hands an improvement to the node that its former label named. These shortcuts cross a long chain in
     far fewer steps than it has links.
     """
-    links = materialize(_both_ends(edges).select("node", "neighbour").distinct())
-    nodes = links.groupBy("node").agg(
-        F.least("node", F.min("neighbour")).alias("label"), F.count("*").alias("n_neighbours")
-    )
-    labels = nodes.select("node", "label", F.col("node").alias("former"))
+    nearest = links.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("label"))
+    labels = nearest.withColumn("former", F.col("node"))
     while True:
         listening = links.union(labels.select("node", "label"))
         heard = listening.join(labels.selectExpr("node AS neighbour", "label"), "neighbour")
@@ -44,7 +41,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         labels = materialize(offers.groupBy("node").agg(F.min("label").alias("label"), F.max("former").alias("former")))
         if labels.where(F.col("label") != F.col("former")).isEmpty():
-            break
-    size = F.count("*").over(Window.partitionBy("label"))
-    components = labels.select("node", F.col("label").alias("component"), size.alias("component_size"))
-    return components.join(nodes.drop("label"), "node")
+            return labels.select("node", F.col("label").alias("component"))
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    return materialize(_both_ends(edges).select("node", "neighbour").distinct())
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node on an edge, ignoring direction; a component is named by its first node."""
+    return _settled_labels(_links(edges))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``component_labels`` with each node's ``component_size`` and ``n_neighbours``."""
+    links = _links(edges)
+    size = F.count("*").over(Window.partitionBy("component"))
+    neighbours = links.groupBy("node").agg(F.count("*").alias("n_neighbours"))
+    return _settled_labels(links).withColumn("component_size", size).join(neighbours, "node")

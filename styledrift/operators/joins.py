@@ -1,71 +1,132 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType, UserDefinedType
+
+from styledrift.functions.vectors import quoted
+from styledrift.sources.tables import local_frame
+from styledrift.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
-# A key with more rows than this is kept out of the shuffle.
+# A key with more rows than this is kept out of the shuffle, or spread over several tasks.
 HOT_KEY_ROWS = 20_000
-_MAX_HOT_KEYS = 1_000
+# Up to this many hot keys are listed in a filter; more are salted.
+MAX_LISTED_KEYS = 1_000
 _PROBES_PER_HOT_KEY = 20
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame | None:
-    """Evaluate ``table`` into a broadcast copy, or return None if it proves too large for that.
+def _bytes_sql(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in a row: a slot of eight, plus any content of variable size."""
+    if isinstance(kind, StringType | BinaryType):
+        content = f"octet_length({value})"
+    elif isinstance(kind, ArrayType):
+        content = f"aggregate({value}, 0L, (total, item) -> total + {_bytes_sql('item', kind.elementType)})"
+    elif isinstance(kind, StructType):
+        content = " + ".join(["0", *(_bytes_sql(f"{value}.{quoted(part.name)}", part.dataType) for part in kind)])
+    elif isinstance(kind, MapType | UserDefinedType):
+        content = f"octet_length(string({value}))"
+    else:
+        return "8L"
+    return f"8L + coalesce({content}, 0)"
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether ``table`` is within the limits on rows and bytes. Executors measure it; no row is collected."""
+    row_bytes = " + ".join(_bytes_sql(quoted(field.name), field.dataType) for field in table.schema)
+    ((n_rows, n_bytes),) = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").collect()
+    return n_rows <= MAX_BROADCAST_ROWS and n_bytes <= MAX_BROADCAST_BYTES
+
+
+class Sized(NamedTuple):
+    """An evaluated table, which is marked for broadcast if it is small."""
+
+    table: DataFrame
+    is_small: bool
+
+
+def sized(table: DataFrame) -> Sized:
+    """Evaluate ``table`` once and measure it.
 
     Spark can't estimate the size of an aggregate, and finds out that it is small only after it has shuffled
     the other side of the join. Measuring first avoids that shuffle.
     """
-    rows = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-    if rows.num_rows > MAX_BROADCAST_ROWS or rows.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema))
+    evaluated = materialize(table)
+    is_small = fits_broadcast(evaluated)
+    return Sized(F.broadcast(evaluated) if is_small else evaluated, is_small)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: float) -> Column | None:
-    """A condition that holds for the up to 1,000 heaviest keys with about ``min_rows`` or more; None if there is none.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """``table`` as one side of a join: broadcast if it is measured to be small, and otherwise shuffled."""
+    return sized(table).table
 
-    The keys are estimated from a small probe, which can affect the balance of a join but not its result.
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The hash of each hot key, with the number of tasks that its rows would fill.
+
+    The keys are estimated from a small probe, which can affect the balance of a join but not its result. A key
+    that is not among the ``MAX_BROADCAST_ROWS`` heaviest holds too small a share to unbalance a shuffle.
     """
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys))
-    fraction = min(1.0, _PROBES_PER_HOT_KEY / min_rows)
-    probed = rows.select(*keys).sample(fraction, seed=0).groupBy(key_hash.alias("hash")).count()
-    heaviest = probed.where(F.col("count") >= fraction * min_rows).orderBy(F.desc("count"), "hash")
-    hashes = [row.hash for row in heaviest.take(_MAX_HOT_KEYS)]
-    return key_hash.isin(hashes) if hashes else None
+    fraction = min(1.0, _PROBES_PER_HOT_KEY / HOT_KEY_ROWS)
+    probed = rows.select(*keys).sample(fraction, seed=0).groupBy(_key_hash(rows, keys).alias("hash")).count()
+    heaviest = probed.where(F.col("count") >= fraction * HOT_KEY_ROWS).orderBy(F.desc("count"), "hash")
+    return {key: math.ceil(count / fraction / HOT_KEY_ROWS) for key, count in heaviest.take(MAX_BROADCAST_ROWS)}
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot: Mapping[int, int]) -> DataFrame:
+    """Deal the rows of each hot key over several tasks, and send each of these a copy of the key's match."""
+    widths = F.broadcast(local_frame(rows.sparkSession, hot.items(), "_hash bigint, _width int"))
+    is_listed, width = _key_hash(rows, keys) == F.col("_hash"), F.coalesce("_width", F.lit(1))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(widths, is_listed, "left").withColumn("_salt", salt).drop("_hash", "_width")
+
+    copies = salted(table.dropDuplicates(keys), F.explode(F.sequence(F.lit(0), width - 1)))
+    return salted(rows, F.spark_partition_id() % width).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def skew_join_parts(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> list[DataFrame]:
     """The result of ``skew_join`` in parts that share no key, so that the shuffled part keeps its partitioning."""
     keys = list(keys)
-    is_hot = hot_keys(rows, keys, HOT_KEY_ROWS)
-    if is_hot is None:
+    hot = _hot_keys(rows, keys)
+    if not hot:
         return [rows.join(table.dropDuplicates(keys), keys, how)]
-    return [
-        rows.where(~is_hot).join(table.where(~is_hot).dropDuplicates(keys), keys, how),
-        rows.where(is_hot).join(F.broadcast(table.where(is_hot).dropDuplicates(keys)), keys, how),
-    ]
+    if len(hot) <= MAX_LISTED_KEYS:
+        is_hot = _key_hash(rows, keys).isin(list(hot))
+        matches, is_small = sized(table.where(is_hot).dropDuplicates(keys))
+        if is_small:
+            return [
+                rows.where(~is_hot).join(table.where(~is_hot).dropDuplicates(keys), keys, how),
+                rows.where(is_hot).join(matches, keys, how),
+            ]
+    return [_salted_join(rows, table, keys, how, hot)]
 
 
 def skew_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each of ``rows`` its match in a large ``table``, whose rows with one key are copies.
 
-    Copies in ``table`` never multiply rows. The rows of hot keys stay where they are and get their at most
-    1,000 matches by broadcast; the others are shuffled. Spark's own skew handling doesn't apply here,
-    because one side is an aggregate. ``how`` is ``inner``, ``left`` or ``semi``.
+    Copies in ``table`` never multiply rows. The rows of hot keys stay where they are if their matches are few and
+    small enough to broadcast, and are salted otherwise. Spark's own skew handling doesn't apply here, because one
+    side is an aggregate. ``how`` is ``inner``, ``left`` or ``semi``.
     """
     return reduce(DataFrame.union, skew_join_parts(rows, table, keys, how))
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a table of one row per key: by broadcast if it is measured to be small, else by ``skew_join``."""
-    small = broadcast_if_small(table)
-    return skew_join(rows, table, keys, how) if small is None else rows.join(small, list(keys), how)
+    evaluated, is_small = sized(table)
+    return rows.join(evaluated, list(keys), how) if is_small else skew_join(rows, evaluated, keys, how)
 
 
 def join_metadata(df: DataFrame, metadata: DataFrame, key: str = "id", how: str = "inner") -> DataFrame:
@@ -84,9 +145,8 @@ def join_distinct(left: DataFrame, right: DataFrame, key: str = "id") -> DataFra
 
 def describe_report(report: DataFrame, metadata: DataFrame, key: str = "id") -> DataFrame:
     """Add descriptive columns to a short report without shuffling the catalogue; unknown keys get nulls."""
-    short = broadcast_if_small(report)
-    if short is None:
-        return skew_join(report, metadata, [key], "left")
-    # At most one row for each row of the report, so this is short too.
-    wanted = metadata.join(short, key, "semi").dropDuplicates([key])
-    return short.join(F.broadcast(wanted), key, "left")
+    evaluated = materialize(report)
+    if not fits_broadcast(evaluated.select(key)):
+        return skew_join(evaluated, metadata, [key], "left")
+    wanted = metadata.join(F.broadcast(evaluated.select(key)), key, "semi").dropDuplicates([key])
+    return evaluated.join(wanted, key, "left")

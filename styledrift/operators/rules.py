@@ -100,7 +100,7 @@ def suggest_items(tagged: DataFrame, rules: DataFrame, key: str = "id", item: st
     # If the rules are too many to broadcast, both sides are plain shuffles, whose skew Spark splits by itself.
     return (
         pooled.withColumn("first_item", F.explode("held"))
-        .join(broadcast_if_small(keyed) or keyed, "first_item")
+        .join(broadcast_if_small(keyed), "first_item")
         .where(~F.array_contains("held", F.col("consequent")))
         .where((F.size("antecedent") == 1) | (F.size(F.array_except("antecedent", "held")) == 0))
         .groupBy(key, F.col("consequent").alias(item))

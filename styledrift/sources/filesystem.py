@@ -1,6 +1,8 @@
 """Markers and notes beside output tables, on whichever file system Spark is configured for."""
 
-from contextlib import closing
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +59,26 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.create(location)) as stream:
         stream.write(text.encode())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, name: str) -> Iterator[str]:
+    """Create a new folder under ``parent``, and remove that folder when the context ends."""
+    path = f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    filesystem, location = _resolve(spark, path)
+    filesystem.mkdirs(location)
+    try:
+        yield path
+    finally:
+        filesystem.delete(location, True)
+
+
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that holds ``path``, such as ``file`` or ``hdfs``."""
+    return _resolve(spark, path)[0].getUri().getScheme()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from the root, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString()

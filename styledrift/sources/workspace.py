@@ -4,10 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
 from styledrift.session import is_local
+from styledrift.sources.filesystem import scheme_of
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -26,9 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if context.getCheckpointDir() is None:
-        folder = configured or _private_folder(spark)
-        context.setCheckpointDir(folder)
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(configured or _private_folder(spark))
+    folder = configured or context.getCheckpointDir()
+    if not is_local(spark) and scheme_of(spark, folder) == "file":
+        warnings.warn(f"{CHECKPOINT_SETTING} is the local path {folder}, so every machine must mount it.", stacklevel=2)
+    return folder
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
