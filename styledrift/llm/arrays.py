@@ -13,6 +13,7 @@ from styledrift.functions.hashing import mix
 BATCH_BYTES = 2 * 2**20
 
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_NOT_SPACE_OR_PUNCTUATION = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
@@ -128,6 +129,11 @@ class Words(NamedTuple):
         starts = np.flatnonzero(border & after)
         return cls(data, starts, np.flatnonzero(border & before), np.searchsorted(starts, text_offsets))
 
+    @classmethod
+    def normalised(cls, texts: pa.Array) -> "Words":
+        """The words in lower case, split at every ASCII character that is neither a letter nor a digit."""
+        return cls.split(pc.utf8_lower(texts), _NOT_SPACE_OR_PUNCTUATION)
+
     def symbols(self) -> np.ndarray:
         """A small number for each word, equal exactly for equal words of these texts."""
         with_gaps = byte_strings(self.data, np.append(0, np.column_stack([self.starts, self.ends])))

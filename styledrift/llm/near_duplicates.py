@@ -19,16 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.llm.arrays import bounded_batches, lists
+from styledrift.llm.arrays import Words, bounded_batches, lists
 from styledrift.llm.documents import KEY, KEY_SCHEMA, keyed, wrapped
-from styledrift.llm.order_minhash import (
-    N_SKETCHES,
-    Similarity,
-    labelled_shingles,
-    normalised_words,
-    sketches,
-    spanning_links,
-)
+from styledrift.llm.order_minhash import N_SKETCHES, Similarity, labelled_shingles, sketches, spanning_links
 from styledrift.llm.scratch import Store, keep, scratch_tables
 from styledrift.operators.graph import component_labels
 
@@ -43,7 +36,7 @@ def _sketched(documents: DataFrame, width: int) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            words = normalised_words(batch["text"])
+            words = Words.normalised(batch["text"])
             values = sketches(labelled_shingles(words, width)).view(np.int64).ravel()
             counted = batch.drop_columns("text").append_column("n_words", pa.array(np.diff(words.offsets)))
             yield counted.append_column("sketch", lists(values, N_SKETCHES * np.arange(len(batch) + 1)))

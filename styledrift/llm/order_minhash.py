@@ -11,7 +11,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from styledrift.functions.hashing import mix
 from styledrift.llm.alignment import banded_edit_distance
@@ -22,7 +21,6 @@ MINIMA_PER_SKETCH = 3
 # The chance with which a pair exactly at the threshold may fail to become a candidate.
 MISS_RATE = 1e-6
 
-_WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _SEEDS = mix(np.arange(1, N_SKETCHES + 1, dtype=np.uint64))
 _MULTIPLIERS = (_SEEDS >> 32 | 1).astype(np.uint32)[:, None]
 _MATRIX_CELLS = 2**22
@@ -56,11 +54,6 @@ class Similarity:
         return N_SKETCHES
 
 
-def normalised_words(texts: pa.Array) -> Words:
-    """The lower-case words of non-null texts, split at ASCII white space and punctuation."""
-    return Words.split(pc.utf8_lower(texts), _WORD_BYTES)
-
-
 def _with_occurrences(shingles: np.ndarray) -> np.ndarray:
     if changes(np.sort(shingles)).all():
         return shingles
@@ -129,7 +122,7 @@ def spanning_links(texts: pa.Array, classes: np.ndarray, similarity: Similarity)
 
     Texts that are connected already are not aligned, so a group of n near copies takes about n alignments.
     """
-    words, classes, links = normalised_words(texts), classes.copy(), []
+    words, classes, links = Words.normalised(texts), classes.copy(), []
     overlapping = np.triu(_overlapping(labelled_shingles(words, similarity.width), similarity.threshold), 1)
     if not overlapping.any():
         return links

@@ -5,9 +5,11 @@ texts, the class prior, so the loss on clean texts can be estimated as the loss
 that on the toxic ones. A flexible model can drive this estimate below zero by memorising; the non-negative estimator
 of Kiryo and others (2017) stops it there.
 
-The model is linear in the presence of *terms*: lower-case words and their first few bytes, which stand for stems.
+The model is linear in features of *terms*: lower-case words, and their first few bytes, which stand for stems. Each
+term has one feature for being present and one for how densely it recurs.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -18,17 +20,19 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.llm.arrays import bounded_batches, changes, distinct_values, lists, offsets_of, owners
+from styledrift.llm.arrays import Words, bounded_batches, distinct_values, lists, offsets_of, owners
 from styledrift.llm.boosting import sigmoid
 from styledrift.llm.documents import id_and_text, whole_text
-from styledrift.llm.order_minhash import normalised_words
 from styledrift.llm.scratch import scratch_tables
 from styledrift.operators.joins import broadcast_if_small
 
-_STEM_BYTES = (4, 6)
-_MIN_TOXIC_TEXTS = 3
-# A term's share of the toxic texts must be this part of the way, in logarithms, to what only a toxic term can reach.
-_MIN_ENRICHMENT = 0.6
+_STEM_BYTES = range(4, 9)
+_FEATURES_PER_TERM = 2
+# A term's density is at its maximum when it recurs once in so many words.
+_DENSE_WORDS = 25
+
+# A term is used if so many toxic texts have it, and the log likelihood ratio of its excess there is at least this.
+_MIN_TOXIC_TEXTS, _MIN_EVIDENCE = 3, 4.0
 
 
 @dataclass(frozen=True)
@@ -38,48 +42,53 @@ class Training:
     max_toxic: int = 5_000
     max_unlabelled: int = 20_000
     max_terms: int = 2_000
-    steps: int = 400
-    rate: float = 0.1
-    # The price of a unit of weight, in wrongly judged toxic examples.
-    sparsity: float = 0.15
+    steps: int = 200
+    rate: float = 0.15
+    # The price of half a squared weight, in wrongly judged toxic examples.
+    weight_decay: float = 0.1
 
 
-class Presence(NamedTuple):
-    """A sparse matrix of texts by terms, as the coordinates of its ones."""
+class Features(NamedTuple):
+    """A sparse matrix with one row per text."""
 
-    texts: np.ndarray
-    terms: np.ndarray
-    n_texts: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    n_rows: int
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        """For each text, the sum of its terms' weights."""
-        return np.bincount(self.texts, weights[self.terms], self.n_texts)
+        """The weighted sum of each row."""
+        return np.bincount(self.rows, self.values * weights[self.columns], self.n_rows)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def _terms(words: Words) -> tuple[np.ndarray, pa.Array]:
     """Every occurrence of a term: its text, and its hash. A stem is its own hash."""
-    words = normalised_words(texts)
-    lengths, rows = words.ends - words.starts, owners(words.offsets)
+    lengths, texts = words.ends - words.starts, owners(words.offsets)
     stems = [words.packed(words.starts[lengths > n_bytes], n_bytes) for n_bytes in _STEM_BYTES]
-    stem_rows = [rows[lengths > n_bytes] for n_bytes in _STEM_BYTES]
-    return np.concatenate([rows, *stem_rows]), pa.array(np.concatenate([words.hashes(), *stems]).view(np.int64))
+    stem_texts = [texts[lengths > n_bytes] for n_bytes in _STEM_BYTES]
+    return np.concatenate([texts, *stem_texts]), pa.array(np.concatenate([words.hashes(), *stems]).view(np.int64))
 
 
-def _once_each(rows: np.ndarray, terms: np.ndarray, n_texts: int) -> Presence:
-    pairs = np.sort(rows << 32 | terms)
-    pairs = pairs[changes(pairs)]
-    return Presence(pairs >> 32, pairs & 0xFFFFFFFF, n_texts)
+def _tally(texts: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of text and term, in order, and how often each occurs."""
+    pairs, counts = np.unique(texts << 32 | terms, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _presence(texts: pa.Array, vocabulary: np.ndarray) -> Presence:
-    rows, hashes = _terms(texts)
+def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
+    words = Words.normalised(texts)
+    rows, hashes = _terms(words)
     terms = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    return _once_each(rows[terms >= 0], terms[terms >= 0], len(texts))
+    rows, terms, counts = _tally(rows[terms >= 0], terms[terms >= 0])
+    density = _DENSE_WORDS * (counts - 1) / np.maximum(np.diff(words.offsets)[rows], 4 * _DENSE_WORDS)
+    values = np.column_stack([np.ones(len(rows)), 4 * np.sqrt(density.clip(max=1))])
+    columns = _FEATURES_PER_TERM * terms[:, None] + np.arange(_FEATURES_PER_TERM)
+    return Features(rows.repeat(_FEATURES_PER_TERM), columns.ravel(), values.ravel(), len(texts))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the telling terms with their weights, and the log odds of a text that has none of them."""
+    """The hashes of the telling terms, the weights of their features, and the log odds of a text without any."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
@@ -87,31 +96,37 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """A number from 0 to 1 for each non-null text."""
-        return sigmoid(self.bias + _presence(texts, self.vocabulary).times(self.weights))
+        return sigmoid(self.bias + _features(texts, self.vocabulary).times(self.weights))
+
+
+def _log_odds(share: float) -> float:
+    return math.log((share + 1e-18) / (1 - share + 1e-18))
 
 
 def minimise_non_negative_risk(
-    examples: Presence, is_toxic: np.ndarray, n_terms: int, prior: float, training: Training
+    examples: Features, is_toxic: np.ndarray, n_features: int, prior: float, training: Training
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise ``prior * missed + max(0, flagged unlabelled - prior * flagged toxic)``.
 
     Each part is a mean sigmoid loss. While the estimate under ``max`` is negative, Adam's step raises it instead.
-    Weights cannot fall below 0, so no amount of harmless text hides an insult.
+    Weights cannot fall below 0, so harmless words never count against an insult.
     """
+    # Too low a prior makes the model give up on part of the toxic texts, whereas a slightly high one is harmless.
+    prior = min(prior * (1 + 1 / math.sqrt(is_toxic.sum())), (1 + prior) / 2)
     toxic_share, unlabelled_share = prior * is_toxic / is_toxic.sum(), ~is_toxic / (~is_toxic).sum()
-    clean_share = unlabelled_share - toxic_share
-    price = training.sparsity * prior / is_toxic.sum()
-    parameters = np.append(np.zeros(n_terms), np.log(prior / (1 - prior)))
-    momentum, scale = np.zeros_like(parameters), np.zeros_like(parameters)
+    clean_share, decay = unlabelled_share - toxic_share, training.weight_decay * toxic_share.max()
+    parameters = np.append(np.zeros(n_features), _log_odds(prior))
+    weights, momentum, scale = parameters[:-1], 0.0, 0.0
     for step in range(1, training.steps + 1):
-        scores = sigmoid(parameters[-1] + examples.times(parameters))
+        scores = sigmoid(parameters[-1] + examples.times(weights))
         shares = clean_share - toxic_share if clean_share @ scores >= 0 else -clean_share
         slopes = shares * scores * (1 - scores)
-        gradient = np.append(np.bincount(examples.terms, slopes[examples.texts], n_terms) + price, slopes.sum())
+        per_feature = np.bincount(examples.columns, examples.values * slopes[examples.rows], n_features)
+        gradient = np.append(per_feature + decay * weights, slopes.sum())
         momentum, scale = 0.9 * momentum + 0.1 * gradient, 0.999 * scale + 0.001 * gradient**2
         parameters -= training.rate * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.999**step)) + 1e-12)
-        parameters[:-1] = parameters[:-1].clip(min=0)
-    return parameters[:-1], float(parameters[-1])
+        weights.clip(min=0, out=weights)
+    return weights, float(parameters[-1])
 
 
 def _sample(docs: DataFrame, n_texts: int, is_toxic: bool) -> DataFrame:
@@ -125,22 +140,42 @@ def _telling_terms(sample: DataFrame, sizes: dict[bool, int], prior: float, max_
     """The hashes of the terms that are most clearly more common in toxic texts than in unlabelled ones."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches, max_size=4 * 2**20):
-            rows, hashes = _terms(batch["text"])
+        for batch in bounded_batches(batches):
+            texts, hashes = _terms(Words.normalised(batch["text"]))
             distinct, numbers = distinct_values(hashes)
-            present = _once_each(rows, numbers, len(batch))
-            is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[present.texts]
-            counts = (np.bincount(present.terms[kind], minlength=len(distinct)) for kind in (is_toxic, ~is_toxic))
+            texts, terms, _ = _tally(texts, numbers)
+            is_toxic = batch["is_toxic"].to_numpy(zero_copy_only=False)[texts]
+            counts = (np.bincount(terms[kind], minlength=len(distinct)) for kind in (is_toxic, ~is_toxic))
             yield pa.record_batch([distinct, *counts], ["term", "toxic", "unlabelled"])
 
     partial_counts = sample.mapInArrow(count, "term bigint, toxic bigint, unlabelled bigint")
     totals = partial_counts.groupBy("term").agg(*(F.sum(kind).alias(kind) for kind in ("toxic", "unlabelled")))
-    enrichment = F.ln(F.col("toxic") / sizes[True] / ((F.col("unlabelled") + 1) / sizes[False]))
-    telling = totals.where((F.col("toxic") >= _MIN_TOXIC_TEXTS) & (enrichment > -_MIN_ENRICHMENT * np.log(prior)))
-    best = telling.orderBy(F.desc(F.col("toxic") * enrichment), "term").take(max_terms)
+    found, expected = F.col("toxic"), (F.col("unlabelled") + 1) * sizes[True] / sizes[False]
+    evidence = found * F.ln(found / expected) - found + expected
+    # A term that only toxic texts have exceeds its expectation by 1 / prior.
+    is_telling = (found >= _MIN_TOXIC_TEXTS) & (found / expected > prior**-0.5) & (evidence >= _MIN_EVIDENCE)
+    best = totals.where(is_telling).orderBy(F.desc(evidence), "term").take(max_terms)
     return np.array([row.term for row in best], np.int64)
 
 
+def _examples(sample: DataFrame, vocabulary: np.ndarray) -> tuple[Features, np.ndarray]:
+    """The features of the sample, in an order that no partitioning affects, and which of its rows are toxic."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
+            found = _features(batch["text"], vocabulary)
+            cells = pa.StructArray.from_arrays([found.columns, found.values], ["column", "value"])
+            per_text = lists(cells, offsets_of(np.bincount(found.rows, minlength=len(batch))))
+            yield batch.drop_columns("text").append_column("cells", per_text)
+
+    schema = "is_toxic boolean, order bigint, cells array<struct<column: bigint, value: double>>"
+    described = sample.withColumn("order", F.xxhash64("text", "is_toxic")).mapInArrow(describe, schema)
+    table = described.toArrow().sort_by("order")
+    cells = table["cells"].combine_chunks()
+    coordinates = (array.to_numpy() for array in (cells.value_parent_indices(), *cells.flatten().flatten()))
+    return Features(*coordinates, len(table)), table["is_toxic"].to_numpy()
+
+
 def fit_toxicity(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
@@ -151,32 +186,23 @@ def fit_toxicity(
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must lie between 0 and 1, not {prior}")
+    sides = _sample(toxic, training.max_toxic, True), _sample(unlabelled, training.max_unlabelled, False)
     with scratch_tables(toxic.sparkSession, "toxicity") as store:
-        sample = store(_sample(toxic, training.max_toxic, True).union(_sample(unlabelled, training.max_unlabelled, False)))
+        sample = store(DataFrame.union(*sides))
         sizes = dict(sample.groupBy("is_toxic").count().collect())
         if len(sizes) < 2 or prior in (0, 1):
-            return ToxicityModel(np.empty(0, np.int64), np.empty(0), float(np.log((prior + 1e-18) / (1 - prior + 1e-18))))
+            return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
         vocabulary = _telling_terms(sample, sizes, prior, training.max_terms)
-
-        def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in bounded_batches(batches):
-                present = _presence(batch["text"], vocabulary)
-                terms = lists(present.terms.astype(np.int32), offsets_of(np.bincount(present.texts, None, len(batch))))
-                yield batch.drop_columns("text").append_column("terms", terms)
-
-        ordered = sample.withColumn("order", F.xxhash64("text", "is_toxic"))
-        rows = ordered.mapInArrow(describe, "is_toxic boolean, order bigint, terms array<int>").toArrow()
-    rows = rows.sort_by("order")
-    terms = rows["terms"].combine_chunks()
-    examples = Presence(terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy(), len(rows))
-    fitted = minimise_non_negative_risk(examples, rows["is_toxic"].to_numpy(), len(vocabulary), prior, training)
-    return ToxicityModel(vocabulary, *fitted)
+        examples, is_toxic = _examples(sample, vocabulary)
+    n_features = _FEATURES_PER_TERM * len(vocabulary)
+    return ToxicityModel(vocabulary, *minimise_non_negative_risk(examples, is_toxic, n_features, prior, training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``(doc_id, score)`` for every row, from its whole text alone; higher is more likely toxic.
 
-    Null and empty texts get the lowest score that the model gives, and equal texts get equal scores.
+    Null and empty texts get the lowest score that the model gives, and equal texts get equal scores. Null ids and
+    repeated rows stay, other columns are ignored, and no rows give none.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
