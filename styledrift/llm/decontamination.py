@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.llm.documents import KEY, keyed, whole_text, without
+from styledrift.llm.documents import KEY, keyed, whole_text, wrapped
 from styledrift.llm.scratch import keep
 from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import broadcast_if_small
@@ -123,4 +123,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment = Contai
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds no item."""
-    return without(docs, broadcast_if_small(_leaks(docs, benchmark, rule).select(*KEY).distinct()))
+    contaminated = broadcast_if_small(_leaks(docs, benchmark, rule).select(*KEY).distinct())
+    return wrapped(docs).join(contaminated, list(KEY), "anti").select("document.*")

@@ -42,6 +42,9 @@ def wrapped(docs: DataFrame, *columns: Column) -> DataFrame:
     return docs.select(*key_columns(), *columns, F.struct("*").alias("document"))
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``KEY`` is not in ``rejected``."""
-    return wrapped(docs).join(rejected, list(KEY), "anti").select("document.*")
+def shuffled(per_document: DataFrame) -> DataFrame:
+    """Mark a narrow table with a row per document for a join with the texts.
+
+    It grows with the corpus, so it is never broadcast. Hashing it spares the texts a sort.
+    """
+    return per_document.hint("shuffle_hash")

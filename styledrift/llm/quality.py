@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from styledrift.llm.covariance import Space, chi_squared_quantile, robust_estimates
-from styledrift.llm.documents import KEY, WORD, key_columns, whole_text, words, wrapped
+from styledrift.llm.documents import KEY, WORD, key_columns, shuffled, whole_text, words, wrapped
 from styledrift.llm.scratch import keep, scratch_tables
 from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import broadcast_if_small
@@ -134,4 +134,4 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     """The rows of ``docs``, with all their columns, that ``judge_quality`` keeps."""
     identity = [*KEY, "source_group"]
     rejected = _verdicts(docs, rules).where("NOT kept").select(*identity)
-    return wrapped(docs, _peer_groups()[0]).join(rejected, identity, "anti").select("document.*")
+    return wrapped(docs, _peer_groups()[0]).join(shuffled(rejected), identity, "anti").select("document.*")

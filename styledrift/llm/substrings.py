@@ -36,7 +36,7 @@ from styledrift.llm.arrays import (
     text_bytes,
     window_hashes,
 )
-from styledrift.llm.documents import KEY, KEY_SCHEMA, keyed, wrapped
+from styledrift.llm.documents import KEY, KEY_SCHEMA, keyed, shuffled, wrapped
 from styledrift.llm.scratch import Store, keep, scratch_tables
 from styledrift.llm.suffix_trees import PrefixGroups, later_leaves, partition_by_prefix
 
@@ -118,7 +118,7 @@ def _passages(documents: DataFrame, suspects: DataFrame, window: int) -> DataFra
             ends = ends + window - 1
             yield pa.record_batch(_spans(batch, words, starts, ends) | {"text": words.phrases(starts, ends)})
 
-    return documents.join(suspects, list(KEY)).mapInArrow(cut_out, f"{_SPAN_SCHEMA}, text string")
+    return documents.join(shuffled(suspects), list(KEY)).mapInArrow(cut_out, f"{_SPAN_SCHEMA}, text string")
 
 
 def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) -> DataFrame:
@@ -226,7 +226,7 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = SUFFIXE
             yield pa.record_batch({"document": batch["document"]} | _cut(batch["text"], batch["spans"]))
 
     emptied = F.col("document").withField("text", F.lit(None).cast("string")).alias("document")
-    marked = wrapped(docs).join(spans, list(KEY), "left").select(emptied, "document.text", "spans")
+    marked = wrapped(docs).join(shuffled(spans), list(KEY), "left").select(emptied, "document.text", "spans")
     schema = marked.drop("spans").selectExpr(
         "*", "0L AS n_words", "0L AS n_removed", "CAST(NULL AS array<struct<start: bigint, end: bigint>>) AS removed"
     ).schema
