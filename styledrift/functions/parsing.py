@@ -8,7 +8,8 @@ from styledrift.functions.vectors import quoted
 # Letters by which a cast would also accept Java literals such as 1.5f, 2d and 0x1p3.
 _JAVA_LITERAL_LETTERS = "dDfFxX"
 
-_DATE = r"^\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[ T].*)?)?)?\s*\z"
+_TIME = r"(?:[01]?\d|2[0-4]):[0-5]\d(?::[0-6]\d(?:[.,]\d+)?)?(?: ?(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?))?"
+_DATE = rf"^\s*(?!0000)\d{{4}}(?:-\d\d?(?:-\d\d?(?:(?: +|T){_TIME})?)?)?\s*\z"
 _YEAR_ONLY = r"^\s*\d{4}\s*\z"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a list is.

@@ -4,8 +4,11 @@ from styledrift.schemas import FEATURES, NUMERIC_COLUMNS, RAW_COLUMNS, TRACK_COL
 
 _TRACK = ", ".join(TRACK_COLUMNS)
 _NUMBER = r"(?i)[+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity|nan)"
-_DATE = r"^(\d{4})(?:-(\d\d?)(?:-(\d\d?)(?:[ T].*)?)?)?$"
-_CSV_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+_CLOCK = r"(?:[01]?\d|2[0-4]):[0-5]\d(?::[0-6]\d(?:[.,]\d+)?)?"
+_ZONE = r"(?: ?(?:Z|UTC|GMT|[+-]\d\d(?::?\d\d)?))?"
+_DATE = rf"^(\d{{4}})(?:-(\d\d?)(?:-(\d\d?)(?:(?: +|T){_CLOCK}{_ZONE})?)?)?$"
+_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+_CSV_FIELD = rf'((?:{_QUOTED_FIELD})?(?:[^,"][^,]*)?)'
 
 
 def _number(text: str) -> str:
@@ -51,7 +54,7 @@ READ_TRACK_CSV = f"""
 WITH split AS (
     SELECT list_transform(
         regexp_extract_all(line_text || ',', '{_CSV_FIELD},', 1),
-        lambda field: nullif(if(field[1] = '"', replace(field[2:-2], '""', '"'), field), '')
+        lambda field: nullif(if(field SIMILAR TO '{_QUOTED_FIELD}', replace(field[2:-2], '""', '"'), field), '')
     ) AS fields
     FROM export_lines
     WHERE line_no > 1 AND regexp_full_match(line_text || ',', '({_CSV_FIELD},){{19}}')

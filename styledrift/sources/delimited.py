@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from styledrift.functions.vectors import quoted
+from styledrift.functions.vectors import quoted, unpack
 from styledrift.sources.workspace import materialize
 
 # RFC 4180: a quote inside a quoted field is doubled, and a backslash is ordinary text.
@@ -16,7 +16,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*+)?+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_UNQUOTED = r'[^,"][^,]*+'
+_FIELD = f"(?:{_QUOTED}|{_UNQUOTED})?+"
+# Also allows text after a closed quote, as in "Heroes" live.
+_LENIENT_FIELD = f"(?:{_QUOTED})?+(?:{_UNQUOTED})?+"
 
 
 class CheckedCsv(NamedTuple):
@@ -61,14 +65,29 @@ def sink_lines(lines: DataFrame, path: str, lines_per_part: int = 500_000) -> No
     )
 
 
+def _has_fields(line: Column, field: str, n_fields: int) -> Column:
+    return line.rlike(rf"^{field}(?:,{field}){{{n_fields - 1}}}\z")
+
+
+def _split_leniently(line: Column) -> Column:
+    """The fields of a line. One that goes on after its closing quote is not a quoted field, and stays as it is."""
+
+    def value(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.nullif(F.when(field.rlike(rf"^{_QUOTED}\z"), inner).otherwise(field), F.lit(""))
+
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"), 1), value)
+
+
 def scan_checked_csv(
     spark: SparkSession, path: str, columns: Sequence[str], line_separator: str | None = None
 ) -> CheckedCsv:
     """Read CSV files that are headed by ``columns`` and hold one record per line, setting damaged lines aside.
 
-    A line is damaged if it has too many or too few fields or breaks the quoting rules. Spark's CSV source
-    repairs unclosed quotes silently, so the lines are read as text and checked before they are parsed.
-    Empty lines are skipped and empty fields become null.
+    A line is damaged if it has too many or too few fields or an unclosed quote, or if its file lacks the expected
+    header, without which its fields have no known meaning. Spark's CSV source repairs unclosed quotes silently,
+    so the lines are read as text and checked before they are parsed. Empty lines are skipped and empty fields
+    become null.
     """
     text = spark.read.text(path, lineSep=line_separator)
     file_name = F.col("file_name" if "file_name" in text.columns else "_metadata.file_name")
@@ -78,16 +97,20 @@ def scan_checked_csv(
         F.col("value").alias("line_text"),
     )
     line = F.col("line_text")
-    well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(columns) - 1}}}\z")
     names_columns = line.rlike("^" + ",".join(rf'"?\Q{name}\E"?' for name in columns) + r"\z")
-
-    is_plain_record = well_formed & ~names_columns
+    is_plain_record = _has_fields(line, _FIELD, len(columns)) & ~names_columns
     set_aside = materialize(lines.where(~is_plain_record))
 
     # Split files don't number their lines, so one line that names the columns is taken out of each file.
-    headings = set_aside.where(well_formed)
-    body = lines.where(is_plain_record).union(headings.exceptAll(headings.distinct()))
+    headers = materialize(set_aside.where(names_columns).groupBy("file_name", "file_path").agg(F.min(line)))
+    in_headed_file = F.lit(True)
+    if headers.count() < len(text.inputFiles()):
+        in_headed_file = F.col("file_path").isin(headers.select("file_path"))
+    is_readable = _has_fields(line, _LENIENT_FIELD, len(columns)) & in_headed_file
 
     schema = ", ".join(f"{quoted(name)} string" for name in columns)
-    records = body.select(F.from_csv(line, schema, _DIALECT).alias("record")).select("record.*")
-    return CheckedCsv(records, set_aside.where(~well_formed).select("file_name", "line_text"))
+    plain = lines.where(is_plain_record & in_headed_file).select(F.from_csv(line, schema, _DIALECT).alias("record"))
+    unusual = set_aside.where(is_readable).exceptAll(headers).select(_split_leniently(line).alias("fields"))
+    records = plain.select("record.*").union(unusual.select(*unpack("fields", columns)))
+    damaged = set_aside.where(~is_readable).union(lines.where(~in_headed_file & is_plain_record))
+    return CheckedCsv(records, damaged.select("file_name", "line_text"))

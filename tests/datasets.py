@@ -28,6 +28,7 @@ ODD_NUMBERS = [None, "", " ", " 7 ", "1e2", "+.5", "5.", "NaN", "Infinity", "-in
 ODD_DATES = [
     *("1922", "1922-06", " 1987-6-5 ", "1920-01-01", "2020-12-31T23:59:59", "2000-02-29 08:00:00"),
     *("1919-12-31", "2021", "2020-02-30", "1999-00-00", "0000", "19870", "87", "5/6/1987", "1987-06 x", "", None),
+    *("1987-06-05 junk", "1987-06-05Tuesday", "1987-06-05T10:00:00.5Z"),
 ]
 ODD_TEXTS = [None, "", " ", " padded ", 'a, "b"', '"', "back\\slash\\", "#tag", "NA", "null", "é", "é", "𝄞"]
 ODD_LISTS = [
@@ -93,6 +94,7 @@ def _export_lines() -> list[dict]:
         "b=2%.csv": [
             *(header, good, good, "", "   ", header, f"{good},extra", good.rpartition(",")[0], "," * 18),
             *(good.replace("Song", text) for text in ('5" disc', ' "spaced"', '"unclosed', '"a"b', '""', '""""')),
+            *(good.replace("Song", text) for text in ('"Heroes, ""live""" 1977', '"a" ')),
             good.rpartition(",")[0] + ',"4',
             _csv_line(raw_track(name="").values(), quoting=csv.QUOTE_ALL),
         ],

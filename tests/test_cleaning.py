@@ -37,8 +37,11 @@ def test_parse_date(frame):
         " 1987-6-5 ": date(1987, 6, 5),
         "2000-02-29T23:59:59": date(2000, 2, 29),
         "1500-03-01 12:00": date(1500, 3, 1),
+        "1987-06-05 7:05:01.250+02:00": date(1987, 6, 5),
+        "1987-06-05T23:00:00Z ": date(1987, 6, 5),
     }
     unreadable = [None, "", "bad", "2020-02-30", "1999-00-00", "0000", "87", "19870", "+1987", "5/6/1987", "1987-06 x"]
+    unreadable += ["1987-06-05 junk", "1987-06-05Tuesday", "1987-06-05 - 1988-01-01", "1987-06-05T", "1987-06-05 7:61"]
     assert_parses(frame, parse_date, readable | dict.fromkeys(unreadable))
 
 
