@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from itertools import pairwise
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from styledrift.functions.numbers import is_finite
 from styledrift.functions.vectors import unpack
 from styledrift.operators.cleaning import filter_not_null
 from styledrift.operators.ranking import top_categories
-from styledrift.operators.sampling import sample_fraction
+from styledrift.operators.sampling import TRACK, sample_fraction
 from styledrift.operators.summaries import value_range
+from styledrift.sources.workspace import materialize
 
 OTHERS = "Others"
 
+Kind = Literal["date", "number", "label"]
+
 
 def _between_edges(column: str, edges: Sequence, label_format: str) -> tuple[Column, Column]:
     """The index and label of a value's half-open interval; the last one takes everything above its start."""
@@ -70,14 +74,24 @@ def bucket_top_categories(df: DataFrame, column: str, n: int = 5, with_sizes: bo
     return bucketed.withColumn("category_rows", size_of[category].cast("bigint"))
 
 
-def categorize(df: DataFrame, column: str, n: int = 5) -> DataFrame:
-    """Add a ``category`` with at most ``n`` values, chosen by the column's type."""
-    kind = df.schema[column].dataType
-    if isinstance(kind, DateType):
-        return bin_date_segments(df, column, n).drop("segment").withColumnRenamed("segment_label", "category")
-    if isinstance(kind, NumericType):
-        return bin_equal_width(df, column, n).drop("bin_index").withColumnRenamed("bin_label", "category")
-    return bucket_top_categories(df, column, n)
+def _kind_of(df: DataFrame, column: str) -> Kind:
+    """What a column's type suggests. Cluster numbers are labels whatever their type."""
+    data_type = df.schema[column].dataType
+    if isinstance(data_type, DateType):
+        return "date"
+    return "number" if isinstance(data_type, NumericType) and column != "cluster" else "label"
+
+
+def categorize(df: DataFrame, column: str, n: int = 5, kind: Kind | None = None) -> DataFrame:
+    """Add a ``category`` with at most ``n`` values: periods of a date, ranges of a number, or frequent labels."""
+    match kind or _kind_of(df, column):
+        case "date":
+            return bin_date_segments(df, column, n).drop("segment").withColumnRenamed("segment_label", "category")
+        case "number":
+            return bin_equal_width(df, column, n).drop("bin_index").withColumnRenamed("bin_label", "category")
+        case "label":
+            return bucket_top_categories(df, column, n)
+    raise ValueError(f"kind must be one of {get_args(Kind)}, not {kind!r}")
 
 
 def scatter_sample(
@@ -87,11 +101,12 @@ def scatter_sample(
     fraction: float = 0.1,
     n: int = 5,
     seed: int = 42,
-    key: Sequence[str] = ("id",),
+    key: Sequence[str] = TRACK,
+    kind: Kind | None = None,
 ) -> DataFrame:
     """Sample rows for a scatter plot as ``(id, by, x, y, z, category)``.
 
     Rows without a ``by`` value are left out, and the categories describe the sample, not the table.
     """
     drawn = sample_fraction(filter_not_null(df, by), fraction, seed, key)
-    return categorize(drawn.select("id", by, *unpack(vector, "xyz")), by, n)
+    return categorize(materialize(drawn.select("id", by, *unpack(vector, "xyz"))), by, n, kind)

@@ -16,11 +16,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from styledrift.functions.hashing import uniform_hash
 from styledrift.functions.labels import itemset_label
 from styledrift.functions.parsing import parse_list
-from styledrift.operators.joins import lookup_join
+from styledrift.operators.joins import lookup_join, sized
 from styledrift.operators.ranking import top_n_per_group
-from styledrift.operators.sampling import sample_about_n
 from styledrift.sources.workspace import materialize
 
 MIN_SUPPORT = 0.005
@@ -135,39 +135,42 @@ def frequent_itemsets(
 
 
 def approximate_itemsets(
-    df: DataFrame,
-    column: str,
+    baskets: DataFrame,
     min_support: float = MIN_SUPPORT,
     relative_error: float = 0.16,
     risk: float = 1e-6,
     seed: int = 42,
-    key: Sequence[str] | None = None,
 ) -> DataFrame:
     """``frequent_itemsets`` of a random sample whose size follows from the wanted accuracy, not from the table.
 
-    By Chernoff's bound, a set near or above the threshold has its support missed by more than
-    ``relative_error`` with a probability below ``risk``. Tables no larger than the sample are mined exactly.
+    Every weight is scaled by the same fraction and rounded up or down at random, so rare baskets mostly vanish and
+    common ones keep their share. By Chernoff's bound, a set near or above the threshold has its support missed by
+    more than ``relative_error`` with a probability below ``risk``.
     """
-    needed = math.ceil(3 * math.log(2 / risk) / (relative_error**2 * min_support))
-    n_rows, wanted = df.count(), 2 * needed
-    while True:
-        baskets = to_baskets(sample_about_n(df, wanted, seed, key, n_rows), column)
-        if wanted >= n_rows or count_baskets(baskets) >= needed:
-            return frequent_itemsets(baskets, min_support)
-        # Most of the drawn rows were unreadable.
-        wanted *= 8
+    needed = 3 * math.log(2 / risk) / (relative_error**2 * min_support)
+    fraction = needed / max(count_baskets(baskets), needed)
+    thinned = F.floor(F.sum("weight") * fraction + uniform_hash("items", seed=seed)).alias("weight")
+    return frequent_itemsets(materialize(baskets.groupBy("items").agg(thinned).where("weight > 0")), min_support)
+
+
+def cut_down(baskets: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The baskets with only the given, distinct ``item`` values left in them, merged again."""
+    chosen, is_small = sized(items.select("item"))
+    if is_small:
+        kept = baskets.withColumn("kept", _keep_only("items", chosen.agg(F.collect_list("item")).scalar()))
+    else:
+        merged = baskets.groupBy(*by, "items").agg(F.sum("weight").alias("weight"))
+        held = merged.withColumn("item", F.explode("items")).join(chosen, "item")
+        kept = held.groupBy(*merged.columns).agg(F.sort_array(F.collect_list("item")).alias("kept"))
+    return kept.groupBy(*by, F.col("kept").alias("items")).agg(F.sum("weight").alias("weight"))
 
 
 def count_pairs(baskets: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``(items, freq)`` for the singles and pairs among the given ``item`` values, however rare.
 
     Meant for frequent items, of which there are at most the mean basket length over the minimum support.
-    Baskets are cut down to those and merged first.
     """
-    chosen = items.agg(F.collect_set("item")).scalar()
-    kept = baskets.withColumn("kept", _keep_only("items", chosen))
-    merged = kept.groupBy(*by, "kept").agg(F.sum("weight").alias("weight"))
-    occurrences = merged.withColumn("items", F.explode(subsets("kept", 2)))
+    occurrences = cut_down(baskets, items, by).withColumn("items", F.explode(subsets("items", 2)))
     return occurrences.groupBy(*by, "items").agg(F.sum("weight").alias("freq"))
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from styledrift.functions.hashing import uniform_hash
 
-# Identifies a row of a Parquet table however the scan is split, so that even exact copies are drawn singly.
-STORED_ROW = ("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+# Rows with one id are copies, so a draw by id depends on a row's content and survives any rewrite of its table.
+TRACK = ("id",)
 
 
 def sample_fraction(

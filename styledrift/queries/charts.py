@@ -5,26 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from styledrift.operators.categories import bin_date_segments, bin_equal_width, bucket_top_categories, scatter_sample
 from styledrift.operators.decomposition import fit_pca, project
 from styledrift.operators.ranking import top_categories
-from styledrift.operators.sampling import STORED_ROW, sample_fraction
+from styledrift.operators.sampling import TRACK, sample_fraction
 from styledrift.schemas import FEATURES
 from styledrift.sources.tables import read_table
 
 
 def _component_scatter(spark: SparkSession, data_dir: str, by: str) -> DataFrame:
     tracks = read_table(spark, data_dir, "tracks")
-    projected = project(tracks.select("*", "_metadata"), fit_pca(tracks, FEATURES, k=3))
-    return scatter_sample(projected, "coords", by, key=STORED_ROW)
+    return scatter_sample(project(tracks, fit_pca(tracks, FEATURES, k=3)), "coords", by)
 
 
 def track_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 10% sample of the catalogue, for inspection."""
-    drawn = sample_fraction(read_table(spark, data_dir, "tracks"), key=STORED_ROW)
+    drawn = sample_fraction(read_table(spark, data_dir, "tracks"), key=TRACK)
     return drawn.select("id", "name", "artists", "year", "popularity")
 
 
 def projection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 10% sample of the labelled vectors in three coordinates, with its four largest clusters as categories."""
-    return scatter_sample(read_table(spark, data_dir, "track_vectors"), "coords", key=STORED_ROW)
+    return scatter_sample(read_table(spark, data_dir, "track_vectors"), "coords")
 
 
 def projection_sample_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

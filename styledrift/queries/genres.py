@@ -11,7 +11,6 @@ from styledrift.operators.evaluation import on_all_cores
 from styledrift.operators.graph import connected_components, node_degrees
 from styledrift.operators.intervention import Design
 from styledrift.operators.joins import join_metadata
-from styledrift.operators.sampling import STORED_ROW
 from styledrift.operators.tags import explode_tags
 from styledrift.plans.associations import mine_associations
 from styledrift.sources.delimited import sink_csv
@@ -56,8 +55,7 @@ def frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent combinations with estimated support, from a sample sized for a bounded error."""
-    found = itemsets.approximate_itemsets(_genres(spark, data_dir), "genres", key=STORED_ROW)
-    return itemsets.label_itemsets(found).drop("freq")
+    return itemsets.label_itemsets(itemsets.approximate_itemsets(_baskets(spark, data_dir))).drop("freq")
 
 
 def top_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,12 @@ def assert_sample_of(drawn: Sequence, population: Sequence, fraction: float) ->
     assert abs(len(drawn) - fraction * len(population)) <= 5 * deviation
 
 
+def assert_copies_are_drawn_together(drawn: Sequence, population: Sequence, fraction: float) -> None:
+    """The different values are a fair sample, and each comes with all its copies."""
+    assert_sample_of(set(drawn), set(population), fraction)
+    assert Counter(drawn).items() <= Counter(population).items()
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text of the plan that Spark starts from."""
     return df._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ import numpy as np
 from styledrift.queries import components
 from styledrift.schemas import FEATURES
 from tests import brute_force
-from tests.helpers import assert_rows, assert_sample_of, run_sql
+from tests.helpers import assert_copies_are_drawn_together, assert_rows, run_sql
 
 
 def padded(values, width):
@@ -103,7 +103,7 @@ def test_svd_scatter_sample(result_of, data_dir):
     scores = dict(zip(ids, (x * brute_force.unit_scale(x)) @ brute_force.singular(x)[1].T))
     drawn = result_of(components.svd_scatter_sample).collect()
     assert_rows(drawn, [(row.id, *padded(scores[row.id], 2)) for row in drawn])
-    assert_sample_of([row.id for row in drawn], ids, fraction=1000 / max(len(ids), 1000))
+    assert_copies_are_drawn_together([row.id for row in drawn], ids, fraction=1000 / max(len(ids), 1000))
 
 
 def test_find_svd_outliers(result_of, data_dir):

@@ -4,28 +4,39 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from styledrift.functions.hashing import uniform_hash
+from styledrift.operators import itemsets
 from styledrift.queries import charts, drift, genres
 from styledrift.queries.charts_sql import POPULARITY_BINS, RELEASE_DATE_SEGMENTS
 from styledrift.queries.drift_sql import CENTROID_DISTANCES
 from styledrift.queries.genres_sql import FREQUENT_GENRE_SETS
 from tests import brute_force
-from tests.helpers import assert_matches_sql, assert_rows, assert_sample_of, run_sql
+from tests.helpers import assert_copies_are_drawn_together, assert_matches_sql, assert_rows, assert_sample_of, run_sql
 
 
 def test_track_sample(spark, result_of, data_dir):
     tracks = run_sql(data_dir, "SELECT id, name, artists, year, popularity FROM tracks").rows
     drawn = result_of(charts.track_sample).collect()
-    assert_sample_of(drawn, tracks, 0.1)
+    assert_copies_are_drawn_together(drawn, tracks, 0.1)
     for year in {track[3] for track in tracks}:
-        assert_sample_of(*([row for row in rows if row[3] == year] for rows in (drawn, tracks)), 0.1)
+        assert_copies_are_drawn_together(*([row for row in rows if row[3] == year] for rows in (drawn, tracks)), 0.1)
     assert Counter(charts.track_sample(spark, data_dir).collect()) == Counter(drawn)
 
 
+def test_a_rewritten_table_gives_the_same_sample(spark, sample_dir, tmp_path):
+    tracks = spark.read.parquet(f"{sample_dir}/tracks.parquet")
+    tracks.repartition(3).write.parquet(f"{tmp_path}/tracks.parquet")
+    drawn = charts.track_sample(spark, sample_dir).collect()
+    assert_rows(charts.track_sample(spark, str(tmp_path)), drawn)
+    assert_sample_of([row.id for row in drawn], [row.id for row in tracks.collect()], 0.1)
+
+
 def test_projection_sample(result_of, data_dir):
     sql = "SELECT id, cluster, coords[1], coords[2], coords[3] FROM track_vectors WHERE cluster IS NOT NULL"
     drawn = result_of(charts.projection_sample).collect()
-    assert_sample_of([row[:5] for row in drawn], run_sql(data_dir, sql).rows, 0.1)
+    assert_copies_are_drawn_together([row[:5] for row in drawn], run_sql(data_dir, sql).rows, 0.1)
     sizes = Counter(row.cluster for row in drawn)
     largest = sorted(sizes, key=lambda cluster: (-sizes[cluster], cluster))[:4]
     assert all(row.category == (row.cluster if row.cluster in largest else "Others") for row in drawn)
@@ -43,7 +54,7 @@ def test_component_samples_take_their_categories_from_the_drawn_rows(spark, full
     coords = dict(zip(ids, brute_force.project(x, x)))
     drawn = query(spark, full_dir)
     drawn_ids = [row.id for row in drawn.collect()]
-    assert_sample_of(drawn_ids, ids, 0.1)
+    assert_copies_are_drawn_together(drawn_ids, ids, 0.1)
     assert_rows(drawn.select("id", "x", "y", "z"), [(key, *coords[key][:3]) for key in drawn_ids])
     drawn.write.parquet(f"{tmp_path}/tracks.parquet")
     categories = run_sql(tmp_path, f"SELECT id, {label} FROM ({sql})")
@@ -75,3 +86,21 @@ def test_approx_artists_per_year(result_of, data_dir):
 def test_approx_frequent_genre_sets_is_exact_on_a_table_smaller_than_its_sample(result_of, data_dir):
     sql = f"SELECT tags, n_tags, support FROM ({FREQUENT_GENRE_SETS})"
     assert_matches_sql(result_of(genres.approx_frequent_genre_sets), data_dir, sql)
+
+
+def test_approx_frequent_genre_sets_keeps_its_bounds_on_a_table_that_it_samples(spark, tmp_path, monkeypatch):
+    # Every list also has a tag of its own, so that no two rows merge. The tags are made up for the test.
+    shares = {"rare": 0.0039, "near": 0.0061, "common": 0.08, "usual": 0.09}
+    tags = [F.when(uniform_hash("id", seed=seed) < shares[tag], tag) for seed, tag in enumerate(shares)]
+    lists = F.to_json(F.array_compact(F.array(F.col("id").cast("string"), *tags)))
+    spark.range(700_000).select(lists.alias("genres")).write.parquet(f"{tmp_path}/genre_tracks.parquet")
+    mine, sizes = itemsets.frequent_itemsets, []
+
+    def watched(baskets, min_support):
+        sizes.append(itemsets.count_baskets(baskets))
+        return mine(baskets, min_support)
+
+    monkeypatch.setattr(itemsets, "frequent_itemsets", watched)
+    found = {row.tags: row.support for row in genres.approx_frequent_genre_sets(spark, str(tmp_path)).collect()}
+    assert sizes == [pytest.approx(340_000, rel=0.01)]
+    assert found == pytest.approx({"near": 0.0061, "common": 0.08, "usual": 0.09, "common , usual": 0.0072}, rel=0.2)
