@@ -7,7 +7,6 @@ successive draws are nearly independent. Spark distributes the series, and each
 stacks. Every series uses the same random numbers, so its result depends on its own points alone.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -24,6 +23,9 @@ from styledrift.session import task_count
 # The priors make a fit possible from few years; its intervals then show how little is known.
 SHORT_SERIES_TOO = Design(min_years=4)
 
+# A chain whose halves differ by more than this has not converged.
+MAX_R_HAT = 1.05
+
 # Noise is kept above this, or the posterior of a series that the model fits exactly would be improper.
 _LEAST_NOISE = 1e-4
 
@@ -33,7 +35,7 @@ class Sampler:
     """Prior scales, for ``y`` over its largest value and time running from 0 to 1, and the chain's length.
 
     The small ``changepoint_scale`` keeps the trend stiff, so that it can't absorb the intervention. Each
-    step of the chain costs one factorisation, which yields ``samples_per_step`` draws of the coefficients.
+    sample is one full step of the chain, which draws the coefficients, the bends' variances and the noise.
     """
 
     trend_scale: float = 5.0
@@ -43,8 +45,7 @@ class Sampler:
     n_changepoints: int = 25
     changepoint_range: float = 0.8
     n_samples: int = 500
-    samples_per_step: int = 5
-    warmup_steps: int = 30
+    warmup_steps: int = 100
     seed: int = 0
 
 
@@ -102,24 +103,22 @@ def _sample(panel: Panel, design: Design, sampler: Sampler) -> _Posterior:
     gram_root = (vectors * np.sqrt(eigenvalues.clip(min=0))[:, None, :]) @ vectors.mT
 
     rng, noise_rng = np.random.default_rng(sampler.seed).spawn(2)
-    n_steps = sampler.warmup_steps + math.ceil(sampler.n_samples / sampler.samples_per_step)
+    n_steps = sampler.warmup_steps + sampler.n_samples
     freedom = panel.present.sum(axis=1) - 1
     chi_squares = np.square(noise_rng.standard_normal((n_padded, n_steps))).cumsum(axis=0)[freedom - 1]
 
     bends, diagonal = slice(len(design.terms), None), np.arange(n_columns)
     variances, noise = np.ones((n_series, n_columns)), np.full((n_series, 1), sampler.noise_scale)
-    coef_draws, noise_draws = [], []
+    ridge, coef_draws, noise_draws = gram.copy(), [], []
     for step in range(n_steps):
         # Solving the ridge equations with data and prior both perturbed is an exact draw of the coefficients.
-        ridge = gram.copy()
-        ridge[:, diagonal, diagonal] += noise**2 / variances
-        data_shocks, prior_shocks = rng.standard_normal((2, n_columns, sampler.samples_per_step))
-        shocks = gram_root @ data_shocks + (noise / np.sqrt(variances))[:, :, None] * prior_shocks
-        draws = np.linalg.solve(ridge, projected[:, :, None] + noise[:, :, None] * shocks)
-        coef_draws.append(draws)
-        noise_draws.append(noise[:, :, None].repeat(sampler.samples_per_step, axis=2))
-
-        coef = draws[:, :, -1]
+        ridge[:, diagonal, diagonal] = gram[:, diagonal, diagonal] + noise**2 / variances
+        data_shocks, prior_shocks = rng.standard_normal((2, n_columns))
+        shocks = gram_root @ data_shocks + noise / np.sqrt(variances) * prior_shocks
+        coef = np.linalg.solve(ridge, (projected + noise * shocks)[:, :, None])[:, :, 0]
+        coef_draws.append(coef)
+        noise_draws.append(noise)
+
         variances[:, bends] = _laplace_variances(coef[:, bends], rng)
 
         # The noise is proposed from its likelihood and accepted by its half-normal prior.
@@ -128,7 +127,7 @@ def _sample(panel: Panel, design: Design, sampler: Sampler) -> _Posterior:
         accepted = np.log(rng.random()) < (noise**2 - proposal**2) / (2 * sampler.noise_scale**2)
         noise = np.where(accepted & (proposal > _LEAST_NOISE), proposal, noise)
 
-    kept = (np.concatenate(steps, axis=2)[:, :, -sampler.n_samples :] for steps in (coef_draws, noise_draws))
+    kept = (np.stack(steps[-sampler.n_samples :], axis=2) for steps in (coef_draws, noise_draws))
     return _Posterior(columns, *(draws * y_scale[:, :, None] for draws in kept), per_unit)
 
 
@@ -172,7 +171,11 @@ def posterior_effects(
     interval: float = INTERVAL,
     sampler: Sampler = Sampler(),
 ) -> DataFrame:
-    """Like ``regression.fit_effects``, with posterior means, credible intervals and the diagnostic ``r_hat``."""
+    """Like ``regression.fit_effects``, with posterior means, credible intervals and the diagnostic ``r_hat``.
+
+    Besides ``ok`` and ``unfit``, the status may be ``unconverged``, or ``underdetermined`` for a series with no more
+    years than the model has terms, which mostly reflects the priors. Both keep their estimates.
+    """
     bounds = tails(interval)
 
     def summarize(_: Panel, posterior: _Posterior) -> list[np.ndarray]:
@@ -184,7 +187,13 @@ def posterior_effects(
     fields = ["level", "level_lower", "level_upper", "slope", "slope_lower", "slope_upper", "r_hat"]
     summaries = F.inline(_summaries(summarize, fields, design, sampler, per_point=False))
     effects = _spread_series(points, keys).select(*keys, F.size("points").alias("n_years"), summaries)
-    return effects.select(*keys, F.expr("if(level IS NULL, 'unfit', 'ok')").alias("status"), "n_years", *fields)
+    status = (
+        F.when(F.col("level").isNull(), "unfit")
+        .when(F.col("r_hat") > MAX_R_HAT, "unconverged")
+        .when(F.col("n_years") <= len(design.terms), "underdetermined")
+        .otherwise("ok")
+    )
+    return effects.select(*keys, status.alias("status"), "n_years", *fields)
 
 
 def posterior_values(

@@ -5,6 +5,7 @@ import pytest
 
 from styledrift.operators import bayesian, regression
 from styledrift.operators.intervention import Design, with_design_terms
+from styledrift.operators.series import Panel
 from tests import brute_force
 from tests.helpers import assert_rows, physical_plan
 
@@ -96,6 +97,20 @@ def test_the_sampler_agrees_with_importance_sampling(points, n_years, changepoin
         assert found == pytest.approx(expected, abs=0.08 * draws.std())
 
 
+def test_every_posterior_sample_has_a_step_of_its_own():
+    panel = Panel(YEARS[None], noisy(1), np.ones((1, len(YEARS)), dtype=bool))
+    noise = bayesian._sample(panel, Design(), bayesian.Sampler()).noise
+    assert noise.size == 500 and len(np.unique(noise)) > 490
+
+
+def test_the_status_shows_what_a_posterior_cannot_be_trusted_for(points):
+    short = bayesian.posterior_effects(points(noisy(1)[0], years=range(1995, 2005)), ["series"]).first()
+    assert short.status == "underdetermined" and short.level is not None
+    hasty = [bayesian.Sampler(n_samples=4, warmup_steps=0, seed=seed) for seed in range(8)]
+    rows = [bayesian.posterior_effects(points(*noisy(1)), ["series"], sampler=sampler).first() for sampler in hasty]
+    assert {(row.status, row.r_hat > bayesian.MAX_R_HAT) for row in rows} == {("ok", False), ("unconverged", True)}
+
+
 def test_a_posterior_depends_only_on_its_own_series(points):
     short = points(noisy(1)[0, -40:], years=YEARS[-40:]).selectExpr("-1 AS series", "year", "y")
     alone = bayesian.posterior_effects(short, ["series"]).collect()
