@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from styledrift.sources.tables import read_table, table_path
+from styledrift.sources.tables import table_path
 from styledrift.sources.workspace import scratch_path
 from styledrift.streaming import feed, genres, vectors
 from styledrift.streaming.runner import StreamRun, replay
@@ -40,8 +40,8 @@ def stream_recent_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cluster_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four style clusters, learned online from the stored vectors replayed in several batches."""
-    stored = read_table(spark, data_dir, "track_vectors").select("coords")
-    return replay(stored, scratch_path(spark, "stream"), vectors.learn_clusters)
+    source = table_path(data_dir, "track_vectors")
+    return vectors.learn_clusters(replay(spark, source, "track_vectors", scratch_path(spark, "stream")))
 
 
 def stream_genre_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ Superseded folders stay in place, since a reader may still be using them.
 
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from styledrift.sources.filesystem import finished_children, is_finished
-from styledrift.sources.tables import local_frame, sink_parquet
+from styledrift.sources.tables import local_frame, scan_parquet, sink_parquet
 
 _VERSION_FOLDER = re.compile(r"version-(\d+)")
 
@@ -46,6 +46,10 @@ class VersionedTable:
         matches = map(_VERSION_FOLDER.fullmatch, finished_children(self.spark, self.path))
         return sorted(int(match[1]) for match in matches if match and int(match[1]) < before)
 
+    def is_finished(self, version: float) -> bool:
+        """Whether this version is stored completely; unlike ``versions``, this lists no folder."""
+        return 0 <= version < math.inf and is_finished(self.spark, self.folder(int(version)))
+
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Store ``df`` as the given or the next version and return it as read back.
 
@@ -53,7 +57,7 @@ class VersionedTable:
         """
         if version is None:
             version = max(self.versions(), default=-1) + 1
-        if is_finished(self.spark, self.folder(version)):
+        if self.is_finished(version):
             # A stateful stream saves its state only when the batch is evaluated.
             df.write.format("noop").mode("append").save()
         else:
@@ -62,7 +66,22 @@ class VersionedTable:
 
     def read(self, before: float = math.inf) -> DataFrame:
         """The latest finished version, optionally among those below ``before``."""
-        return _read_folders(self.spark, [self.folder(version) for version in self.versions(before)[-1:]], self.schema)
+        latest = [before - 1] if self.is_finished(before - 1) else self.versions(before)[-1:]
+        return _read_folders(self.spark, list(map(self.folder, latest)), self.schema)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """A plain Parquet table, or the latest finished version of a versioned one.
+
+    A location without data files raises FileNotFoundError, where Spark would read it as an empty table.
+    """
+    versioned = VersionedTable(spark, path, schema)
+    if versioned.versions():
+        return versioned.read()
+    table = scan_parquet(spark, path, schema or "unread int")
+    if not table.inputFiles():
+        raise FileNotFoundError(f"{path} holds neither data files nor a finished version")
+    return table if schema else scan_parquet(spark, path)
 
 
 class IncrementalTable:
@@ -93,10 +112,20 @@ class IncrementalTable:
             self._copies.write(self.read(before=batch_id + 1), batch_id)
         return stored
 
+    def _versions_to_read(self, before: float) -> tuple[Sequence[int], Sequence[int]]:
+        """The last full copy, if any, and the changes since. Where batches have no gaps, nothing is listed."""
+        # The copy that is due last may be the one about to be written.
+        for batch_id in (before, before - 1) if before < math.inf else ():
+            first = batch_id - batch_id % self._compact_every
+            copy, changes = [first - 1] if first else [], range(first, before)
+            if all(map(self._copies.is_finished, copy)) and all(map(self._changes.is_finished, changes)):
+                return copy, changes
+        copy = self._copies.versions(before)[-1:]
+        return copy, [version for version in self._changes.versions(before) if version > max(copy, default=-1)]
+
     def read(self, before: float = math.inf) -> DataFrame:
         """The table's present rows, or its rows as they were before the given batch."""
-        copy = self._copies.versions(before)[-1:]
-        changes = [version for version in self._changes.versions(before) if version > max(copy, default=-1)]
+        copy, changes = self._versions_to_read(before)
         folders = [*map(self._copies.folder, copy), *map(self._changes.folder, changes)]
         rows = _read_folders(self._changes.spark, folders, self._changes.schema)
         return self._combine(rows) if len(folders) > 1 else rows

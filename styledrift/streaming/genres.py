@@ -1,35 +1,54 @@
 """One-to-one genre rules that stay exact as tagged tracks arrive.
 
-Counting every pair of tags would let long lists and rare tags flood the state. Pairs are therefore counted
-only among tracked tags, those that have been frequent at some time. When a tag first becomes frequent, its
-earlier pairs are recovered from an archive of the merged baskets; all other batches touch only their own rows.
+Counting every pair of tags would let long lists and rare tags flood the state. Pairs are therefore counted only
+among tracked tags: a tag is tracked from when it is frequent until it falls far below the threshold. When a tag
+starts being tracked, its own earlier pairs are recovered from an archive of the merged baskets. Apart from that, a
+batch reads and writes only its own rows and the counts of the tracked tags.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.operators.itemsets import MIN_SUPPORT, count_baskets, count_pairs, to_baskets
+from styledrift.operators.itemsets import MIN_SUPPORT, count_baskets, count_pairs, cut_down, to_baskets
+from styledrift.operators.joins import broadcast_if_small
 from styledrift.operators.rules import MIN_CONFIDENCE, association_rules, one_to_one
+from styledrift.sources.tables import local_frame
 from styledrift.sources.versioned import IncrementalTable, VersionedTable
+from styledrift.sources.workspace import materialize
 from styledrift.streaming.runner import StreamRun
 
+# A tag stays tracked down to this part of the minimum support, so that one near the threshold is recovered once.
+RETAINED_SUPPORT = 0.5
 
-def _add_weights(baskets: DataFrame) -> DataFrame:
-    return baskets.groupBy("items").agg(F.sum("weight").alias("weight"))
+# The counts of the tracked tags and of their pairs, and under the empty set that of all baskets.
+_COUNTS_SCHEMA = "items array<string>, freq bigint"
 
 
-def _updated_tags(earlier: DataFrame, baskets: DataFrame, min_support: float) -> DataFrame:
-    """Each tag's count so far, and whether it is or was ``tracked``. The null tag counts the baskets."""
-    before = earlier.where(F.col("item").isNull()).selectExpr("freq AS weight")
-    n_baskets = count_baskets(before.union(baskets.select("weight")))
-    arrived = baskets.selectExpr("explode(array_append(items, NULL)) AS item", "weight AS freq", "false AS tracked")
-    totals = (
-        arrived.union(earlier.select("item", "freq", "tracked"))
-        .groupBy("item")
-        .agg(F.sum("freq").alias("freq"), F.bool_or("tracked").alias("was_tracked"))
-    )
-    frequent = F.col("item").isNotNull() & (F.col("freq") / n_baskets >= min_support)
-    return totals.withColumn("tracked", F.col("was_tracked") | frequent)
+def _add_up(df: DataFrame) -> DataFrame:
+    """Sum the second of two columns per value of the first."""
+    key, count = df.columns
+    return df.groupBy(key).agg(F.sum(count).alias(count))
+
+
+def _tracked_tags(counts: DataFrame) -> DataFrame:
+    return counts.where(F.size("items") == 1).selectExpr("items[0] AS item", "freq")
+
+
+def _recover_pairs(baskets: DataFrame, new: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The counts of the ``new`` tags, and of their pairs with each other and with the ``tracked`` ones."""
+    known = cut_down(baskets, tracked.select("item").union(new.select("item")))
+    holders = known.withColumn("item", F.explode("items")).join(new, "item", "semi")
+    counts = holders.withColumn("partner", F.explode("items")).groupBy("item", "partner").sum("weight")
+    # A pair of two new tags has been counted from both.
+    return counts.select(F.sort_array(F.array_distinct(F.array("item", "partner"))), "sum(weight)").distinct()
+
+
+def _without_faded(counts: DataFrame, least_freq: float) -> DataFrame:
+    """The counts that involve no tag rarer than ``least_freq``."""
+    faded = broadcast_if_small(_tracked_tags(counts).where(F.col("freq") < least_freq).select("item"))
+    for position in (0, 1):
+        counts = counts.join(faded, F.get("items", position) == F.col("item"), "anti")
+    return counts
 
 
 def track_pair_rules(
@@ -37,28 +56,34 @@ def track_pair_rules(
 ) -> DataFrame:
     """Keep the table ``rules`` equal to the one-to-one rules of all baskets seen so far, and return it."""
     spark = stream.spark
-    archive = IncrementalTable(spark, stream.path("baskets"), _add_weights, "items array<string>, weight bigint")
-    tag_counts, pair_counts, rules = (
-        VersionedTable(spark, stream.path(name), schema)
-        for name, schema in {
-            "tag_counts": "item string, freq bigint, was_tracked boolean, tracked boolean",
-            "pair_counts": "items array<string>, freq bigint",
-            "rules": "source string, target string, freq bigint, confidence double, lift double",
-        }.items()
-    )
+    archive = IncrementalTable(spark, stream.path("baskets"), _add_up, "items array<string>, weight bigint")
+    tag_counts = IncrementalTable(spark, stream.path("tag_counts"), _add_up, "item string, freq bigint")
+    pair_counts = VersionedTable(spark, stream.path("pair_counts"), _COUNTS_SCHEMA)
+    rules_schema = "source string, target string, freq bigint, confidence double, lift double"
+    rules = VersionedTable(spark, stream.path("rules"), rules_schema)
+
+    def frequent(counts: DataFrame, n_baskets: int) -> DataFrame:
+        supported = counts.withColumn("support", F.try_divide("freq", F.lit(n_baskets)))
+        return supported.where(F.col("support") >= min_support)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         baskets = archive.upsert(to_baskets(batch, "genres"), batch_id)
-        tags = tag_counts.write(_updated_tags(tag_counts.read(before=batch_id), baskets, min_support), batch_id)
-        n_baskets, newly_tracked = tags.selectExpr("max(freq)", "any(tracked AND NOT was_tracked)").first()
-        if newly_tracked:
-            counts = count_pairs(archive.read(before=batch_id + 1), tags.where("tracked"))
-        else:
-            counts = count_pairs(baskets, tags.where("tracked")).union(pair_counts.read(before=batch_id))
-            counts = counts.groupBy("items").agg(F.sum("freq").alias("freq"))
-        itemsets = pair_counts.write(counts, batch_id).withColumn("support", F.col("freq") / F.lit(n_baskets))
-        frequent = itemsets.where(F.col("support") >= min_support)
-        rules.write(one_to_one(association_rules(frequent, min_confidence)), batch_id)
+        arrived = tag_counts.upsert(baskets.selectExpr("explode(items) AS item", "weight AS freq"), batch_id)
+        earlier, n_arrived = pair_counts.read(before=batch_id), count_baskets(baskets)
+        tracked, n_baskets = _tracked_tags(earlier), n_arrived + (earlier.agg(F.max("freq")).first()[0] or 0)
+        added = count_pairs(baskets, tracked).union(local_frame(spark, [([], n_arrived)], _COUNTS_SCHEMA))
+
+        # A tag that was not frequent before can be so now only if it is frequent in this batch.
+        rising = broadcast_if_small(frequent(arrived, n_arrived).join(tracked, "item", "anti"))
+        if not rising.isEmpty():
+            totals = tag_counts.read(before=batch_id + 1).join(rising, "item", "semi")
+            new = broadcast_if_small(frequent(totals, n_baskets))
+            if not new.isEmpty():
+                added = added.union(_recover_pairs(archive.read(before=batch_id + 1), new, tracked))
+
+        counts = _without_faded(materialize(_add_up(earlier.union(added))), RETAINED_SUPPORT * min_support * n_baskets)
+        itemsets = frequent(pair_counts.write(counts, batch_id), n_baskets)
+        rules.write(one_to_one(association_rules(itemsets, min_confidence)), batch_id)
 
     stream.run(stream.read("genre_tracks").select("genres").writeStream.foreachBatch(update))
     return rules.read()

@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they read, how they are started, and where they keep their progress."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from styledrift.functions.hashing import uniform_hash
-from styledrift.operators.sampling import STORED_ROW
 from styledrift.schemas import SCHEMAS
 from styledrift.session import SHUFFLE_PARTITIONS, task_count
-from styledrift.sources.tables import stream_parquet
+from styledrift.sources.filesystem import is_finished
+from styledrift.sources.tables import scan_parquet, stream_parquet
 from styledrift.sources.versioned import VersionedTable
 
 # State that remembers every fetch belongs on disk.
@@ -85,14 +86,16 @@ class StreamRun:
         return table.read()
 
 
-def replay(table: DataFrame, output: str, job: Callable[[StreamRun], DataFrame], n_deliveries: int = 3) -> DataFrame:
-    """Feed a Parquet table to a streaming job in well-mixed deliveries, resuming the job for each.
+def replay(spark: SparkSession, source: str, table: str, output: str, n_batches: int = 3) -> StreamRun:
+    """A stream that delivers a stored table in about ``n_batches``.
 
-    An online learner that met the rows in stored order, say by year, would settle on the earliest ones.
+    A table of several files is streamed as it lies. A single file is first dealt into parts by one write.
     """
-    stream = StreamRun(table.sparkSession, f"{output}/replay", output)
-    delivery = F.floor(uniform_hash(*STORED_ROW, seed=0) * n_deliveries)
-    for number in range(n_deliveries):
-        table.where(delivery == number).write.mode("append").parquet(stream.source)
-        result = job(stream)
-    return result
+    stored = scan_parquet(spark, source, SCHEMAS[table])
+    if len(stored.inputFiles()) == 1 and not stored.isEmpty():
+        part = F.floor(uniform_hash("_metadata.row_index", seed=0) * n_batches)
+        if not is_finished(spark, f"{output}/replay"):
+            stored.withColumn("part", part).write.partitionBy("part").parquet(f"{output}/replay")
+        source = f"{output}/replay/part=*"
+        stored = scan_parquet(spark, source, SCHEMAS[table])
+    return StreamRun(spark, source, output, files_per_batch=max(1, math.ceil(len(stored.inputFiles()) / n_batches)))

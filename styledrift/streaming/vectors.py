@@ -1,13 +1,11 @@
 """Streaming jobs over arriving track vectors."""
 
-from itertools import cycle
-
 import numpy as np
 from pyspark.sql import DataFrame
 
 from styledrift.operators.centroids import RECENT, Era, centroid_coordinates, centroids_from_sums, period_sums
 from styledrift.operators.clusters import assign_nearest, summarize_clusters
-from styledrift.operators.kmeans import fit_kmeans
+from styledrift.operators.kmeans import extend_kmeans
 from styledrift.schemas import COORDS_WIDTH
 from styledrift.sources.tables import local_frame
 from styledrift.sources.versioned import VersionedTable
@@ -25,37 +23,25 @@ def track_centroids(stream: StreamRun, era: Era = RECENT, width: int = COORDS_WI
     return stream.publish(period_sums(stream.read("track_vectors"), "coords", width), "centroids", centroids)
 
 
-def _place_unused(batch: DataFrame, centres: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
-    """Move the centres that have no rows yet onto clusters of this batch, those farthest from the others first.
-
-    If there are too few of those, the remaining centres repeat earlier ones and so lose every tie.
-    """
-    used = centres[sizes > 0]
-    found = fit_kmeans(batch, "coords", centres.shape[1], len(centres), seed).centres
-    gaps = [np.square(used - centre).sum(axis=1).min(initial=np.inf) for centre in found]
-    fresh = [found[i] for i in np.argsort(np.negative(gaps), kind="stable") if gaps[i] > 0]
-    placed = centres.copy()
-    for cluster, centre in zip(np.flatnonzero(sizes == 0), cycle(fresh)):
-        placed[cluster] = centre
-    return placed
-
-
 def learn_clusters(stream: StreamRun, k: int = 4, seed: int = 1, width: int = COORDS_WIDTH) -> DataFrame:
     """Online k-means: keep ``k`` centres in the table ``centres``, each the mean of all rows given to it so far.
 
-    The first batch places the centres by a full fit. Later batches are assigned once and never read again.
-    Each batch starts from the centres stored before it, so replaying it after a stop changes nothing.
+    Each batch is clustered together with the stored centres, weighted by their rows, and is never read again. So
+    the first files don't bind the result: early clusters merge if later rows need a centre more. Each batch
+    starts from the centres stored before it, so replaying it after a stop changes nothing.
     """
     table = VersionedTable(stream.spark, stream.path("centres"), _CENTRES_SCHEMA)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        centres, sizes = np.zeros((k, width)), np.zeros(k, dtype=int)
-        for row in table.read(before=batch_id).collect():
-            centres[row.cluster], sizes[row.cluster] = row.centroid, row.n_rows
-        if not sizes.all():
-            centres = _place_unused(batch, centres, sizes, seed)
-        arrived = summarize_clusters(assign_nearest(batch, "coords", centres), "coords", width)
-        for cluster, size, mean in zip(arrived.labels, arrived.sizes, arrived.means):
+        stored = sorted(table.read(before=batch_id).where("n_rows > 0").collect())
+        means = np.array([row.centroid for row in stored]).reshape(-1, width)
+        weights = np.array([row.n_rows for row in stored], dtype=int)
+        placed = extend_kmeans(batch, "coords", means, weights, k, seed)
+        arrived = summarize_clusters(assign_nearest(batch, "coords", placed), "coords", width)
+        heirs = [np.square(placed - mean).sum(axis=1).argmin() for mean in means]
+        # If there are fewer than k different vectors yet, the spare centres repeat others and have no rows.
+        centres, sizes = np.resize(placed, (k, width)), np.zeros(k, dtype=int)
+        for cluster, size, mean in [*zip(heirs, weights, means), *zip(arrived.labels, arrived.sizes, arrived.means)]:
             sizes[cluster] += size
             centres[cluster] += (mean - centres[cluster]) * (size / sizes[cluster])
         table.write(local_frame(stream.spark, zip(range(k), centres.tolist(), sizes), _CENTRES_SCHEMA), batch_id)

@@ -40,6 +40,24 @@ def test_lookup_join_broadcasts_only_what_is_small(spark, large_tables, monkeypa
     assert_rows(joined, [(key, 1) for key in range(11)])
 
 
+@pytest.mark.parametrize("limit", ["MAX_LISTED_KEYS", "MAX_BROADCAST_BYTES"])
+@pytest.mark.parametrize("how", ["inner", "left", "semi"])
+def test_hot_keys_that_cannot_be_broadcast_are_salted(spark, large_tables, skewed, monkeypatch, limit, how):
+    monkeypatch.setattr(joins, limit, 0)
+    table = spark.range(3000).selectExpr("id AS key", "-id AS value")
+    joined = joins.skew_join(skewed, table.union(table), ["key"], how)
+    assert_rows(joined, skewed.join(table, "key", how).collect())
+    hot_rows = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0).alias("n"))
+    assert hot_rows.agg(F.max("n")).first()[0] <= 1000
+
+
+@pytest.mark.parametrize("content", ["text", "struct(array(array(text)))", "map(1, text)", "binary(text)"])
+def test_wide_rows_are_measured_without_being_collected(spark, large_tables, monkeypatch, content):
+    monkeypatch.setattr(type(spark.range(0)), "toArrow", None)
+    wide = spark.range(5000).selectExpr("id", "repeat('x', 8000) AS text").selectExpr("id", f"{content} AS content")
+    assert joins.fits_broadcast(wide.limit(4000)) and not joins.fits_broadcast(wide)
+
+
 def test_metadata_is_matched_by_exact_key_and_never_multiplies_rows(frame):
     outputs = frame([("a", 1), ("a", 1), ("A", 2), ("b", 3)], "id string, year int")
     rows = [("c", 0, "C"), ("A", 0, "upper"), ("a", 0, "lower"), ("a", 0, "lower")]
