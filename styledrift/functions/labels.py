@@ -9,7 +9,11 @@ def itemset_label(items: str, separator: str = " , ") -> Column:
     return F.array_join(F.sort_array(items), separator)
 
 
-def band_label(index: str, width: float = 1) -> Column:
-    """The two edges of a fixed-width band, like ``3 - 4``; null for a null index."""
-    position = F.col(index).cast("bigint")
-    return F.concat((position * width).cast("string"), F.lit(" - "), ((position + 1) * width).cast("string"))
+def band_label(band: Column, width: float = 1) -> Column:
+    """The two edges of a fixed-width band, like ``3 - 4``; null for a null band."""
+
+    def edge(position: Column) -> Column:
+        exact = (position * float(width)).cast("string")
+        return F.coalesce((position * width).try_cast("bigint").cast("string"), exact) if width % 1 == 0 else exact
+
+    return F.concat(edge(band), F.lit(" - "), edge(band + 1))

@@ -2,19 +2,17 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from styledrift.functions.labels import band_label
+from styledrift.functions.numbers import is_finite
 from styledrift.functions.vectors import euclidean_distance
-from styledrift.operators.centroids import Era, centroids_from_sums, period_sums
+from styledrift.operators.centroids import Era, centroids_per_era, period_sums
 from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import lookup_join
-from styledrift.sources.workspace import materialize
 
-_LARGEST_INDEX = 2**31 - 1
 _WIDE_PREFIX = "band_"
 
 
@@ -30,28 +28,30 @@ class Banding:
         if self.width <= 0:
             raise ValueError(f"width must be positive, not {self.width}")
 
-    def index(self, column: str) -> Column:
-        """The band of a value, or null under the minimum."""
-        band = F.least(F.floor(F.col(column) / self.width), F.lit(_LARGEST_INDEX)).cast("int")
-        return F.when(F.col(column) >= self.min_value, band)
+    def band(self, column: str) -> Column:
+        """The band of a value, as a whole double so that it has no upper limit; null under the minimum."""
+        value = F.col(column)
+        widths = value / self.width
+        nearest = F.rint(widths)
+        return F.when((value >= self.min_value) & is_finite(value), nearest - (nearest > widths).cast("double"))
 
-    def label(self) -> Column:
-        """The label of the band in ``bin_index``."""
-        return band_label("bin_index", self.width)
+    def describe(self, band: Column) -> dict[str, Column]:
+        """A band's ``bin_index``, which is null if an int can't hold it, and its label ``distance_bin``."""
+        return {"bin_index": band.try_cast("int"), "distance_bin": band_label(band, self.width)}
 
 
 def with_band(df: DataFrame, column: str = "distance", banding: Banding = Banding()) -> DataFrame:
-    """Add ``bin_index`` and its label ``distance_bin``."""
-    return df.withColumn("bin_index", banding.index(column)).withColumn("distance_bin", banding.label())
+    """Add ``bin_index`` and its label ``distance_bin``. Values that are not finite have no band."""
+    return df.withColumns(banding.describe(banding.band(column)))
 
 
 def count_bands(
     df: DataFrame, column: str = "distance", by: Sequence[str] = ("year",), banding: Banding = Banding()
 ) -> DataFrame:
     """``(by, bin_index, distance_bin, track_count)``; empty cells are absent. Also works on a stream."""
-    banded = df.select(*by, banding.index(column).alias("bin_index")).where(F.col("bin_index").isNotNull())
-    counts = banded.groupBy(*by, "bin_index").agg(F.count("*").alias("track_count"))
-    return counts.select(*by, "bin_index", banding.label().alias("distance_bin"), "track_count")
+    banded = df.select(*by, banding.band(column).alias("band")).where(F.col("band").isNotNull())
+    counts = banded.groupBy(*by, "band").agg(F.count("*").alias("track_count"))
+    return counts.withColumns(banding.describe(F.col("band"))).select(*by, "bin_index", "distance_bin", "track_count")
 
 
 def filter_bands(counts: DataFrame, max_bin: int = Banding.max_bin) -> DataFrame:
@@ -106,13 +106,7 @@ def compare_eras(
 
     All kinds share the same two scans of the rows.
     """
-    sums = materialize(period_sums(df, vector, width))
-    centroids = (centroids_from_sums(sums, width, era).withColumn("baseline", F.lit(era.name)) for era in eras)
-    per_year = (
-        reduce(DataFrame.union, centroids)
-        .groupBy("year", "period_rows")
-        .agg(F.collect_list(F.struct("baseline", "centroid")).alias("eras"))
-    )
+    per_year = centroids_per_era(period_sums(df, vector, width), width, eras)
     joined = lookup_join(df, per_year, ["year"]).select("year", "period_rows", vector, F.inline("eras"))
     scored = evaluate_once(joined, {"distance": euclidean_distance(vector, "centroid", width)})
     counts = filter_bands(count_bands(scored, by=["baseline", "year", "period_rows"], banding=banding), banding.max_bin)

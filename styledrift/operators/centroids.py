@@ -4,13 +4,15 @@ Rows are reduced once to a sum and a count per period. Every kind of centroid is
 rows, so the table is scanned once however many periods there are, and each row weighs the same.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from styledrift.functions.vectors import array_sql, elements_sql, euclidean_distance, unpack, vector_sum
+from styledrift.sources.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,14 @@ def era_centroids(
     return centroids_from_sums(period_sums(df, vector, width, period, by), width, era, period, by)
 
 
+def centroids_per_era(sums: DataFrame, width: int, eras: Iterable[Era]) -> DataFrame:
+    """Per year of ``period_sums``: its ``period_rows``, and in ``eras`` each ``(baseline, centroid)`` that it has."""
+    sums = materialize(sums)
+    centroids = (centroids_from_sums(sums, width, era).withColumn("baseline", F.lit(era.name)) for era in eras)
+    per_year = reduce(DataFrame.union, centroids).groupBy("year", "period_rows")
+    return per_year.agg(F.collect_list(F.struct("baseline", "centroid")).alias("eras"))
+
+
 def centroid_coordinates(centroids: DataFrame, keys: Sequence[str] = ("year",)) -> DataFrame:
     """Centroids in long form: ``(keys, dim, value, n_rows)``, with ``dim`` from 1."""
     exploded = centroids.select(*keys, "n_rows", F.posexplode("centroid").alias("position", "value"))

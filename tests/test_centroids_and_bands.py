@@ -48,7 +48,8 @@ def test_distance_is_null_for_missing_or_unequal_vectors(frame, width):
 @pytest.mark.parametrize(
     ("banding", "expected"),
     [
-        (bands.Banding(), [(0.99, None, None), (1.0, 1, "1 - 2"), (1e30, 2**31 - 1, "2147483647 - 2147483648")]),
+        (bands.Banding(), [(0.99, None, None), (1.0, 1, "1 - 2"), (float("nan"), None, None)]),
+        (bands.Banding(), [(3e9, None, "3000000000 - 3000000001"), (9e12, None, "9000000000000 - 9000000000001")]),
         (bands.Banding(width=0.5), [(0.7, None, None), (1.7, 3, "1.5 - 2.0"), (None, None, None)]),
         (bands.Banding(width=2), [(1.0, 0, "0 - 2")]),
     ],
@@ -57,6 +58,12 @@ def test_band_edges(frame, banding, expected):
     assert_rows(bands.with_band(frame([row[:1] for row in expected], "distance double"), banding=banding), expected)
 
 
+def test_bands_beyond_an_int_are_counted_apart(frame):
+    df = frame([(2000, distance) for distance in (3e9, 3e9 + 0.5, 1e30, float("inf"))], "year int, distance double")
+    expected = [(2000, None, "3000000000 - 3000000001", 2), (2000, None, "1.0E30 - 1.0E30", 1)]
+    assert_rows(bands.count_bands(df), expected)
+
+
 def test_wide_counts_keep_gaps_unless_filled(frame):
     rows = [(2000, 1, 2), (2000, 1, 2), (2000, 3, 9), (2001, 2, 5), (2002, None, 1), (2003, 1, None)]
     counts = frame(rows, "year int, bin_index int, track_count bigint")
