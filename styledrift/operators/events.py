@@ -1,8 +1,14 @@
 """Releases that fall into the windows of a calendar of events."""
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from styledrift.functions.dates import year_start_date
+from styledrift.operators.intervention import Design
+
 _DAYS_PER_BUCKET = 128
 
 
@@ -20,6 +26,17 @@ def event_spans(events: DataFrame) -> DataFrame:
     return windows.withColumn("first_day", first_new_day).where(F.col("first_day") <= F.col("last_day"))
 
 
+def with_calendar(design: Design, events: DataFrame) -> Design:
+    """The design that marks, instead of its own events, the years whose 1 January lies in any event's window."""
+    earliest, latest = (F.lit((day - date(1970, 1, 1)).days) for day in (date.min, date.max))
+    spans = event_spans(events).where((F.col("first_day") <= latest) & (F.col("last_day") >= earliest))
+    ends = F.greatest("first_day", earliest), F.least("last_day", latest)
+    years = F.sequence(*(F.year(F.date_from_unix_date(day.cast("int"))) for day in ends))
+    starts = spans.withColumn("year", F.explode(years)).withColumn("start", year_start_date("year"))
+    marked = starts.where("unix_date(start) BETWEEN first_day AND last_day").select("start").distinct()
+    return replace(design, events=tuple(sorted(row.start for row in marked.collect())), event_window=(0, 0))
+
+
 def releases_near_events(tracks: DataFrame, events: DataFrame) -> DataFrame:
     """Per event name: its ``n_days``, and the number and mean popularity of the tracks released on them.
 

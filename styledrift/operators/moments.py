@@ -65,13 +65,17 @@ class Moments:
         return Moments(n, self.mean + gap * (other.n / n), self.scatter + other.scatter + between)
 
 
-def _product_sums(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[np.ndarray, DataFrame]:
-    """Sum the products of the columns per group, measured from the table's first row.
+def first_row(df: DataFrame, columns: Sequence[str]) -> np.ndarray:
+    """The values of any one row; zeros for an empty table."""
+    return np.array(df.select(*map(quoted, columns)).first() or np.zeros(len(columns)), dtype=float)
 
-    That origin keeps the sums free of cancellation and leaves exact zeros for a constant column. ``varies``
+
+def _product_sums(df: DataFrame, columns: Sequence[str], by: Sequence[str], origin: np.ndarray) -> DataFrame:
+    """Sum the products of the columns per group, measured from one of the table's rows.
+
+    Such an origin keeps the sums free of cancellation and leaves exact zeros for a constant column. ``varies``
     tells the same for a whole group: whether any two of its rows differ.
     """
-    origin = np.array(df.select(*map(quoted, columns)).first() or np.zeros(len(columns)), dtype=float)
     names = [f"x{position}" for position in range(len(columns))]
     shifted = (
         f"double({quoted(column)}) - {double_sql(start)} AS {name}"
@@ -82,20 +86,23 @@ def _product_sums(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> t
     if by:
         aggregates["varies"] = "min({0}) != max({0})".format(f"xxhash64({', '.join(names)})")
     grouped = df.selectExpr(*map(quoted, by), *shifted).groupBy(*by)
-    return origin, grouped.agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
+    return grouped.agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
 
 
-def column_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
-    """The moments of a dozen or so finite numeric columns, summed in compiled code."""
-    origin, totals = _product_sums(df, columns, by=())
-    sums = totals.first().sums
+def column_moments(df: DataFrame, columns: Sequence[str], origin: np.ndarray | None = None) -> Moments:
+    """The moments of a dozen or so finite numeric columns, summed in compiled code.
+
+    With the table's ``first_row`` given as ``origin``, ``df`` is evaluated exactly once.
+    """
+    origin = first_row(df, columns) if origin is None else origin
+    ((sums,),) = _product_sums(df, columns, (), origin).collect()
     return Moments.from_sums(origin, sums) if sums[0] else Moments.empty(len(columns))
 
 
 def grouped_moments(df: DataFrame, columns: Sequence[str], by: str) -> dict[object, Moments]:
     """``column_moments`` for each value of ``by``, which must have few values, such as decades."""
-    origin, totals = _product_sums(df, columns, by=[by])
-    rows = totals.take(MAX_GROUPS + 1)
+    origin = first_row(df, columns)
+    rows = _product_sums(df, columns, [by], origin).take(MAX_GROUPS + 1)
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"{by} has more than {MAX_GROUPS} values, too many to fit a model for each")
     groups = {}

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from styledrift.functions.vectors import quoted
 from styledrift.operators.intervention import INTERVAL, Design, tails
 from styledrift.operators.series import Panel, beside_points, gather_series, per_series, to_records
 
@@ -190,3 +191,51 @@ def scan_break_years(
         "fit.*",
         (F.col("position") == F.col("best")).alias("best"),
     ).dropna(subset="rss")
+
+
+def _predict(panel: Panel, design: Design, years: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' predictions for the years, and their standard errors; NaN if the series can't be fitted."""
+    fit = _solve(panel, design)
+    terms = design.matrix(years) * ~fit.omitted[:, None, :]
+    leverage = np.square(terms @ fit.r_inverse).sum(axis=2)
+    return np.matvec(terms, fit.coef), np.sqrt(fit.variance[:, None] * (1 + leverage))
+
+
+def forecast_series(
+    points: DataFrame, keys: Sequence[str], n_ahead: int = 5, design: Design = Design(), interval: float = INTERVAL
+) -> DataFrame:
+    """Per fitted series and ``horizon``: the ``forecast`` of a ``year`` with its bounds, and a rolling test of it.
+
+    The series is refitted at each of its earlier years, the origins, on the data up to there. ``n_tests`` counts the
+    origins whose predicted year is present, and ``n_covered`` those whose bounds held its value. ``mae`` is their mean
+    absolute error, and ``naive_mae`` that of simply repeating the origin's value; both are null without tests.
+    """
+    half_width, horizons = _half_width(interval), np.arange(1, n_ahead + 1)
+    fields = ["year", "forecast", "reach", "n_tests", "n_covered", "error", "naive_error"]
+
+    def roll(panel: Panel) -> pa.ListArray:
+        latest, totals = np.full((3, len(panel.y), n_ahead), np.nan), np.zeros((4, len(panel.y), n_ahead))
+        for origin in np.unique(panel.years[panel.present & (panel.years >= design.break_year)]):
+            predicted, std_err = _predict(panel.through(origin), design, origin + horizons)
+            reach, (current, *following) = half_width * std_err, map(panel.at, range(origin, origin + n_ahead + 1))
+            actual = np.column_stack(following)
+            is_origin = ~np.isnan(predicted + current[:, None])
+            latest = np.where(is_origin, np.broadcast_arrays(origin + horizons, predicted, reach), latest)
+            miss = np.abs(actual - predicted)
+            outcome = [np.ones_like(miss), miss <= reach + _LEAST_RMSE, miss, np.abs(actual - current[:, None])]
+            totals += np.where(is_origin & ~np.isnan(actual), outcome, 0)
+        return to_records(dict(zip(fields, [*latest, *totals])))
+
+    rolled = gather_series(points, keys).select(*keys, F.posexplode(per_series(roll, fields)).alias("position", "row"))
+    return rolled.select(*keys, "position", "row.*").dropna(subset="forecast").selectExpr(
+        *map(quoted, keys),
+        "position + 1 AS horizon",
+        "int(year) AS year",
+        "forecast",
+        "forecast - reach AS forecast_lower",
+        "forecast + reach AS forecast_upper",
+        "int(n_tests) AS n_tests",
+        "int(n_covered) AS n_covered",
+        "try_divide(error, n_tests) AS mae",
+        "try_divide(naive_error, n_tests) AS naive_mae",
+    )

@@ -29,6 +29,16 @@ class Panel(NamedTuple):
         years[present], y[present] = (column.to_numpy() for column in points.flatten().flatten())
         return cls(years, y, present)
 
+    def through(self, year: int) -> "Panel":
+        """The series as they were known in a year."""
+        known = self.present & (self.years <= year)
+        return Panel(self.years, self.y * known, known)
+
+    def at(self, year: int) -> np.ndarray:
+        """Each series' value in a year; NaN where it has none."""
+        found = self.present & (self.years == year)
+        return np.where(found.any(axis=1), self.y.sum(axis=1, where=found), np.nan)
+
     def covers(self, design: Design) -> np.ndarray:
         """Which series have enough years, in all and on each side of the break."""
         n_years = self.present.sum(axis=1)

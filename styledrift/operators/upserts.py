@@ -3,29 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Of two fetches of a track, the one that is greater in these columns is the newer.
+FETCH_ORDER = ("fetched_at", "fetch_id")
+
 
 def latest_fetches(fetches: DataFrame, key: str = "id") -> DataFrame:
     """Per key, the row with the latest ``fetched_at``, then the largest ``fetch_id``.
 
     As an aggregate, it lets each task pass on one row for a track however often that was fetched.
     """
-    newest = F.max_by(F.struct(*fetches.columns), F.struct("fetched_at", "fetch_id"))
+    newest = F.max_by(F.struct(*fetches.columns), F.struct(*FETCH_ORDER))
     return fetches.groupBy(key).agg(newest.alias("newest")).select("newest.*")
 
 
 def merge_fetches(catalogue: DataFrame, fetches: DataFrame, key: str = "id") -> DataFrame:
-    """One row per key: its latest fetch if it has one, or else its catalogue row.
+    """One row per key: the newest among its fetches and its catalogue row.
 
-    ``origin`` says whether the row was ``updated``, ``inserted`` or ``kept``. Both inputs go through one
-    aggregate, which also collapses the catalogue's copies.
+    Catalogue rows carry the ``FETCH_ORDER`` of the fetch that they came from, or nulls, so an older fetch that
+    arrives late replaces nothing. ``origin`` is ``updated`` for a key in both inputs, ``inserted`` for one that was
+    only fetched, and else ``kept``. Both inputs go through one aggregate, which also collapses the catalogue's copies.
     """
     values = F.struct(*(name for name in catalogue.columns if name != key)).alias("track")
     stored = catalogue.select(key, values, F.lit(False).alias("fetched"))
-    fetched = fetches.select(key, values, F.lit(True).alias("fetched"), "fetched_at", "fetch_id")
+    fetched = fetches.select(key, values, F.lit(True).alias("fetched"))
+    newest = F.max_by("track", F.struct(*(f"track.{name}" for name in FETCH_ORDER)))
     origin = F.when(F.bool_and("fetched"), "inserted").when(F.bool_or("fetched"), "updated").otherwise("kept")
-    merged = (
-        stored.unionByName(fetched, allowMissingColumns=True)
-        .groupBy(key)
-        .agg(F.max_by("track", F.struct("fetched", "fetched_at", "fetch_id")).alias("track"), origin.alias("origin"))
-    )
+    merged = stored.union(fetched).groupBy(key).agg(newest.alias("track"), origin.alias("origin"))
     return merged.select(key, "track.*", "origin").select(*catalogue.columns, "origin")

@@ -1,21 +1,40 @@
 """The genre study: which tags occur together, and which predict each other."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import SparkSession
 
 from styledrift.operators.graph import node_degrees
 from styledrift.operators.itemsets import MIN_SUPPORT, frequent_itemsets, to_baskets, top_itemsets
-from styledrift.operators.rules import MIN_CONFIDENCE, association_rules, list_rules, one_to_one, strongest_edges
+from styledrift.operators.rules import (
+    MAX_EDGES,
+    MIN_CONFIDENCE,
+    association_rules,
+    list_rules,
+    one_to_one,
+    strongest_edges,
+)
 from styledrift.plans.reports import Reports, write_reports
 from styledrift.sources.exports import ExportFormat, read_export
 
 
+@dataclass(frozen=True)
+class Mining:
+    """The thresholds of sets and rules, and the sizes of the reports. The graph may ask for more confidence."""
+
+    min_support: float = MIN_SUPPORT
+    min_confidence: float = MIN_CONFIDENCE
+    n_listed: int = 20
+    n_edges: int = MAX_EDGES
+    edge_confidence: float = 0.0
+
+
 def mine_associations(
     spark: SparkSession,
     source: str,
     output: str,
     source_format: ExportFormat = "csv",
-    min_support: float = MIN_SUPPORT,
-    min_confidence: float = MIN_CONFIDENCE,
+    mining: Mining = Mining(),
     column: str = "genres",
 ) -> Reports:
     """Mine the tag lists of an export.
@@ -24,13 +43,16 @@ def mine_associations(
     graph of the strongest one-to-one rules as ``edges`` and node ``degrees``.
     """
     baskets = to_baskets(read_export(spark, source, source_format), column)
-    reports = write_reports(output, {"itemsets": frequent_itemsets(baskets, min_support)})
+    reports = write_reports(output, {"itemsets": frequent_itemsets(baskets, mining.min_support)})
     itemsets = reports["itemsets"]
     reports |= write_reports(
-        output, {"rules": association_rules(itemsets, min_confidence), "top_itemsets": top_itemsets(itemsets)}
+        output,
+        {
+            "rules": association_rules(itemsets, mining.min_confidence),
+            "top_itemsets": top_itemsets(itemsets, mining.n_listed),
+        },
     )
     rules = reports["rules"]
-    edges = strongest_edges(one_to_one(rules), min_confidence)
-    return reports | write_reports(
-        output, {"first_rules": list_rules(rules), "edges": edges, "degrees": node_degrees(edges)}
-    )
+    edges = strongest_edges(one_to_one(rules), mining.edge_confidence, mining.n_edges)
+    reports |= write_reports(output, {"first_rules": list_rules(rules, mining.n_listed), "edges": edges})
+    return reports | write_reports(output, {"degrees": node_degrees(reports["edges"])})

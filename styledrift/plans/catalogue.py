@@ -1,15 +1,59 @@
 """The input that all models share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from typing import NamedTuple
 
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from styledrift.operators.decomposition import (
+    VARIANCE_THRESHOLD,
+    Components,
+    explained_variance,
+    loadings,
+    pca_from_moments,
+)
 from styledrift.operators.features import keep_finite
+from styledrift.operators.moments import Moments, column_moments, first_row
 from styledrift.plans.reports import log_input
 from styledrift.schemas import FEATURES
-from styledrift.sources.tables import scan_parquet
+from styledrift.sources.versioned import read_current
+
+
+class Catalogue(NamedTuple):
+    """The tracks that models can use, and the moments of their features."""
+
+    tracks: DataFrame
+    moments: Moments
+
+
+@dataclass(frozen=True)
+class Reduction:
+    """Keep ``n_components`` principal components, or else those before ``threshold`` of the variance is reached."""
+
+    threshold: float = VARIANCE_THRESHOLD
+    n_components: int | None = None
+
+    def fit(self, moments: Moments) -> Components:
+        """The components of a catalogue's scaled features."""
+        return pca_from_moments(moments, FEATURES, self.threshold, self.n_components)
+
+    def reports(self, spark: SparkSession, model: Components) -> dict[str, DataFrame]:
+        """The tables that describe the fitted components."""
+        return {
+            "explained_variance": explained_variance(spark, model, self.threshold),
+            "loadings": loadings(spark, model),
+        }
+
 
+def load_catalogue(spark: SparkSession, source: str) -> Catalogue:
+    """Read a clean or refreshed table without the rows that have an infinite feature, which cleaning keeps.
 
-def load_catalogue(spark: SparkSession, source: str) -> DataFrame:
-    """Read a clean table, report its size, and leave out rows with an infinite feature, which cleaning keeps."""
-    tracks = scan_parquet(spark, source)
-    log_input(source, tracks.count())
-    return keep_finite(tracks, FEATURES)
+    One pass gives the moments and reports the table's size.
+    """
+    stored, seen = read_current(spark, source), Observation()
+    tracks = keep_finite(stored, FEATURES)
+    counted = keep_finite(stored.observe(seen, F.count("*").alias("n_rows")), FEATURES)
+    moments = column_moments(counted, FEATURES, first_row(tracks, FEATURES))
+    log_input(source, seen.get["n_rows"])
+    return Catalogue(tracks, moments)

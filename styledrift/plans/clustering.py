@@ -1,62 +1,94 @@
 """The style study: scale the features, reduce them to principal components, and cluster the tracks there."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from styledrift.operators.agreement import adjusted_rand_index, count_label_pairs, majority_labels
 from styledrift.operators.categories import scatter_sample
 from styledrift.operators.clusters import assign_nearest, most_popular
-from styledrift.operators.decomposition import VARIANCE_THRESHOLD, explained_variance, fit_pca, loadings, project
+from styledrift.operators.decomposition import project
 from styledrift.operators.evaluation import on_all_cores
 from styledrift.operators.features import with_vector
+from styledrift.operators.joins import lookup_join
 from styledrift.operators.kmeans import K_VALUES, best_clustering, sweep_kmeans, sweep_report, with_choice
-from styledrift.operators.summaries import group_sizes
-from styledrift.plans.catalogue import load_catalogue
+from styledrift.plans.catalogue import Reduction, load_catalogue
 from styledrift.plans.reports import Reports, write_reports
 from styledrift.schemas import FEATURES
+from styledrift.sources.tables import local_frame
+from styledrift.sources.versioned import read_current
 
 # The report that later studies read.
 CLUSTERED_TRACKS = "tracks"
 
 
-def cluster_catalogue(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    k_values: Iterable[int] = K_VALUES,
-    threshold: float = VARIANCE_THRESHOLD,
-    seed: int = 1,
-    sample_fraction: float = 0.001,
-) -> Reports:
+@dataclass(frozen=True)
+class ClusterStudy:
+    """The space to cluster in, the numbers of clusters to try, and what the reports show."""
+
+    reduction: Reduction = Reduction()
+    k_values: Sequence[int] = tuple(K_VALUES)
+    seed: int = 1
+    tracks_per_cluster: int = 10
+    sample_fraction: float = 0.001
+    # The column that gives the sample its categories, and their number.
+    sample_by: str = "cluster"
+    sample_categories: int = 5
+
+
+def _cluster(spark: SparkSession, source: str, study: ClusterStudy) -> dict[str, DataFrame]:
+    """The clustered tracks and the tables that describe the models, none of them stored yet. Takes two passes."""
+    tracks, moments = load_catalogue(spark, source)
+    model = study.reduction.fit(moments)
+    fits = sweep_kmeans(project(tracks, model), "coords", model.kept, study.k_values, study.seed, n_rows=model.n_rows)
+    best = best_clustering(fits)
+    assigned = assign_nearest(project(with_vector(on_all_cores(tracks), FEATURES), model), "coords", best.centres)
+    sizes = [(str(cluster), int(size)) for cluster, size in enumerate(best.sizes)]
+    return {
+        CLUSTERED_TRACKS: with_choice(assigned.withColumn("cluster", F.col("cluster").cast("string")), best),
+        "sweep": sweep_report(spark, fits),
+        "cluster_sizes": local_frame(spark, sizes, "cluster string, n_rows bigint"),
+        **study.reduction.reports(spark, model),
+    }
+
+
+def _store(tables: dict[str, DataFrame], output: str, study: ClusterStudy) -> Reports:
+    """Write the tables, and then the reports that are drawn from the stored tracks."""
+    reports = write_reports(output, tables)
+    stored = reports[CLUSTERED_TRACKS]
+    sample = scatter_sample(stored, "coords", study.sample_by, study.sample_fraction, study.sample_categories)
+    top_tracks = most_popular(stored, stored, study.tracks_per_cluster)
+    return reports | write_reports(output, {"top_tracks": top_tracks, "sample": sample})
+
+
+def cluster_catalogue(spark: SparkSession, source: str, output: str, study: ClusterStudy = ClusterStudy()) -> Reports:
     """Cluster a clean catalogue with the k that has the best silhouette.
 
     Stores ``tracks``: every row with its unscaled ``features``, its projection ``coords``, its ``cluster``,
     and the clustering's ``k`` and ``silhouette``. Beside it go the ``explained_variance``, the ``loadings``,
     the ``sweep`` over k, the ``cluster_sizes``, each cluster's ``top_tracks`` and a ``sample`` for plotting.
     """
-    tracks = load_catalogue(spark, source)
-    model = fit_pca(tracks, FEATURES, threshold)
-    fits = sweep_kmeans(project(tracks, model), "coords", model.kept, k_values, seed)
-    best = best_clustering(fits)
-    projected = project(with_vector(on_all_cores(tracks), FEATURES), model)
-    assigned = assign_nearest(projected, "coords", best.centres)
-    clustered = with_choice(assigned.withColumn("cluster", F.col("cluster").cast("string")), best)
-    reports = write_reports(
-        output,
-        {
-            CLUSTERED_TRACKS: clustered,
-            "explained_variance": explained_variance(spark, model, threshold),
-            "loadings": loadings(spark, model),
-            "sweep": sweep_report(spark, fits),
-        },
-    )
-    stored = reports[CLUSTERED_TRACKS]
-    return reports | write_reports(
-        output,
-        {
-            "cluster_sizes": group_sizes(stored, "cluster"),
-            "top_tracks": most_popular(stored, catalogue=stored),
-            "sample": scatter_sample(stored, "coords", fraction=sample_fraction),
-        },
-    )
+    return _store(_cluster(spark, source, study), output, study)
+
+
+def recluster_catalogue(
+    spark: SparkSession, source: str, earlier: str, output: str, study: ClusterStudy = ClusterStudy()
+) -> Reports:
+    """Cluster a catalogue anew, and compare the result with the ``(id, cluster)`` labels stored at ``earlier``.
+
+    Stores what ``cluster_catalogue`` does, but ``tracks`` has one row per id, with its ``old_cluster``, the
+    ``inherited_cluster`` that most of its new cluster had, and the ``agreement`` of the two clusterings as an adjusted
+    Rand index. ``label_pairs`` counts the tracks for each pair of new and old label.
+    """
+    tables = _cluster(spark, source, study)
+    old = read_current(spark, earlier).groupBy("id").agg(F.min(F.col("cluster").cast("string")).alias("old_cluster"))
+    tracks = tables[CLUSTERED_TRACKS].dropDuplicates(["id"]).join(old, "id", "left")
+    reports = write_reports(output, {"label_pairs": count_label_pairs(tracks, "cluster", "old_cluster")})
+    pairs = reports["label_pairs"]
+    inherited = majority_labels(pairs, "cluster", "old_cluster").toDF("cluster", "inherited_cluster")
+    agreement = F.lit(adjusted_rand_index(pairs, "cluster", "old_cluster")).cast("double").alias("agreement")
+    compared = lookup_join(tracks, inherited, ["cluster"], "left")
+    tables[CLUSTERED_TRACKS] = compared.select(*tracks.columns, "inherited_cluster", agreement)
+    return reports | _store(tables, output, study)

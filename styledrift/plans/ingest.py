@@ -10,7 +10,9 @@ from styledrift.schemas import RAW_COLUMNS, SCHEMAS
 from styledrift.sources.delimited import scan_checked_csv
 from styledrift.sources.exports import ExportFormat, read_export
 from styledrift.sources.tables import scan_parquet, sink_parquet
-from styledrift.sources.versioned import VersionedTable
+from styledrift.sources.versioned import VersionedTable, read_current
+
+_REFRESHED_SCHEMA = f"{SCHEMAS['tracks']}, fetched_at timestamp_ntz, fetch_id bigint"
 
 
 def check_export(spark: SparkSession, source: str, quarantine: str, line_separator: str | None = None) -> DataFrame:
@@ -53,11 +55,15 @@ def audit_cleaning(
     return rejected.select(F.inline(F.array(*rows))).withColumn("share", F.try_divide("row_count", F.lit(n_rows)))
 
 
+def refreshed(source: str, feed: DataFrame) -> DataFrame:
+    """The catalogue stored at ``source``, which may have been refreshed before, with the feed's clean fetches."""
+    return merge_fetches(read_current(feed.sparkSession, source, _REFRESHED_SCHEMA), clean_tracks(feed))
+
+
 def refresh_catalogue(spark: SparkSession, source: str, feed: str, output: str) -> DataFrame:
     """Merge the feed's clean fetches into the catalogue and store the result as a new version of ``output``.
 
-    The catalogue at ``source`` and earlier versions stay untouched, so a stop never leaves a mixture.
+    ``source`` may be ``output`` itself. Earlier versions stay untouched, so a stop never leaves a mixture.
     """
-    fetches = clean_tracks(scan_parquet(spark, feed, SCHEMAS["track_feed"]))
-    merged = merge_fetches(scan_parquet(spark, source, SCHEMAS["tracks"]), fetches)
+    merged = refreshed(source, read_current(spark, feed, SCHEMAS["track_feed"]))
     return VersionedTable(spark, output, merged.schema).write(merged)

@@ -4,19 +4,22 @@ from dataclasses import dataclass
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from styledrift.operators.bands import Banding, band_series, count_bands, pivot_bands
 from styledrift.operators.bayesian import posterior_effects, posterior_values
 from styledrift.operators.centroids import RECENT, Era, era_centroids, movement, trajectory
-from styledrift.operators.decomposition import VARIANCE_THRESHOLD, explained_variance, fit_pca, loadings, project
+from styledrift.operators.decomposition import project
 from styledrift.operators.features import convert_vector, vector_width
 from styledrift.operators.intervention import INTERVAL, Design, tails
 from styledrift.operators.novelty import most_typical, with_distance
 from styledrift.operators.regression import fit_effects, fit_values
-from styledrift.plans.catalogue import load_catalogue
+from styledrift.plans.catalogue import Reduction, load_catalogue
 from styledrift.plans.reports import Reports, log_input, write_reports
-from styledrift.schemas import FEATURES
-from styledrift.sources.tables import scan_parquet
+from styledrift.sources.versioned import read_current
+
+# The columns of a study's effects that hold estimates.
+ESTIMATES = ("level", "level_lower", "level_upper", "slope", "slope_lower", "slope_upper")
 
 
 @dataclass(frozen=True)
@@ -58,7 +61,7 @@ def _run(vectors: DataFrame, vector: str, width: int, output: str, study: Study,
         output,
         {
             "band_counts_wide": pivot_bands(counts, max_bin=study.banding.max_bin),
-            "effects": effects(points, ["distance_bin"], study.design, study.interval).drop("status"),
+            "effects": effects(points, ["distance_bin"], study.design, study.interval),
             "fitted": values(points, ["distance_bin"], study.design, study.interval),
         },
     )
@@ -72,7 +75,7 @@ def study_vectors(
     Stores the ``centroids`` with their ``trajectory`` and ``movement``, the 20 ``most_typical`` tracks, the
     ``band_counts`` and ``band_counts_wide``, each band's ``effects``, and its ``fitted`` values and parts.
     """
-    vectors = scan_parquet(spark, source)
+    vectors = read_current(spark, source)
     log_input(source, vectors.count())
     if isinstance(vectors.schema[vector].dataType, VectorUDT):
         vectors = convert_vector(vectors, vector, "array")
@@ -80,13 +83,18 @@ def study_vectors(
 
 
 def study_catalogue(
-    spark: SparkSession, source: str, output: str, study: Study = Study(), threshold: float = VARIANCE_THRESHOLD
+    spark: SparkSession, source: str, output: str, study: Study = Study(), reduction: Reduction = Reduction()
 ) -> Reports:
     """Reduce a clean catalogue to its principal components and run the study there.
 
     Stores the ``explained_variance`` and the ``loadings`` beside the reports of ``study_vectors``.
     """
-    tracks = load_catalogue(spark, source)
-    model = fit_pca(tracks, FEATURES, threshold)
-    described = {"explained_variance": explained_variance(spark, model, threshold), "loadings": loadings(spark, model)}
-    return _run(project(tracks, model), "coords", model.kept, output, study, **described)
+    tracks, moments = load_catalogue(spark, source)
+    model = reduction.fit(moments)
+    return _run(project(tracks, model), "coords", model.kept, output, study, **reduction.reports(spark, model))
+
+
+def with_band_sizes(effects: DataFrame, band_counts: DataFrame) -> DataFrame:
+    """A study's effects with ``n_tracks``, the sum of each band's yearly counts."""
+    sizes = band_counts.groupBy("distance_bin").agg(F.sum("track_count").alias("n_tracks"))
+    return sizes.join(effects, "distance_bin")

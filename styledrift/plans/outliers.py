@@ -8,14 +8,14 @@ from styledrift.operators.decomposition import (
     OUTLIER_CUTOFF,
     VARIANCE_THRESHOLD,
     Components,
-    fit_svd,
     left_vectors,
     loadings,
     lowest_outliers,
     project,
     singular_spectrum,
+    svd_from_moments,
 )
-from styledrift.operators.sampling import STORED_ROW, sample_about_n
+from styledrift.operators.sampling import TRACK, sample_about_n
 from styledrift.plans.catalogue import load_catalogue
 from styledrift.plans.reports import Reports, write_reports
 from styledrift.schemas import FEATURES
@@ -26,7 +26,7 @@ _OUTLIER_COLUMNS = ("id", "name", "artists", "first_component", "loudness", "tim
 
 def score_sample(tracks: DataFrame, model: Components, n: int = 1000) -> DataFrame:
     """About ``n`` rows of the stored table that ``model`` was fitted to, with their first two scores."""
-    drawn = sample_about_n(tracks, n, key=STORED_ROW, n_rows=model.n_rows)
+    drawn = sample_about_n(tracks, n, key=TRACK, n_rows=model.n_rows)
     return project(drawn, model, n=2).select("id", *unpack("coords", ("dim1", "dim2")))
 
 
@@ -43,8 +43,8 @@ def find_outliers(
     Stores the ``spectrum`` of singular values, the kept components' ``loadings``, every track's
     ``left_vectors`` row, a ``sample`` for plotting and the ten lowest ``outliers``.
     """
-    tracks = load_catalogue(spark, source)
-    model = fit_svd(tracks, FEATURES, threshold, max_k)
+    tracks, moments = load_catalogue(spark, source)
+    model = svd_from_moments(moments, FEATURES, threshold, max_k)
     return write_reports(
         output,
         {

@@ -1,25 +1,50 @@
 """Chains of jobs that share data only through stored tables, and can be restarted between any two."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from styledrift.plans.clustering import CLUSTERED_TRACKS, cluster_catalogue
+from styledrift.operators.cleaning import CleaningRules
+from styledrift.plans.clustering import CLUSTERED_TRACKS, ClusterStudy, cluster_catalogue
 from styledrift.plans.ingest import clean_catalogue
 from styledrift.plans.novelty import Study, study_catalogue, study_vectors
 from styledrift.sources.exports import ExportFormat
-from styledrift.sources.filesystem import read_note, write_note
+from styledrift.sources.filesystem import is_finished, read_note, write_note
 
 logger = logging.getLogger(__name__)
 
 
 class Stage(NamedTuple):
-    """One job of a chain. It stores its tables in the chain's output folder, under its ``name``."""
+    """One call ``job(spark, source, folder, *options)``, where the folder is ``name`` in the chain's output.
+
+    The job stores one table as that folder, or returns the reports that it has stored inside it.
+    """
 
     name: str
-    run: Callable[[], object]
+    job: Callable
+    source: str
+    options: tuple = ()
+
+    @property
+    def inputs(self) -> list[str]:
+        """All that decides what the stage stores, besides the stages before it."""
+        return [self.name, self.job.__name__, self.source, repr(self.options)]
+
+
+def _finished_records(spark: SparkSession, stages: Sequence[Stage], note: str) -> list[str]:
+    """The lines of the note for the leading stages that ran with today's inputs and whose tables are intact."""
+    records = []
+    # A line without its end was cut off by a stop.
+    for stage, line in zip(stages, read_note(spark, note).split("\n")[:-1]):
+        record = json.loads(line) if line.startswith("{") else {}
+        if record.get("inputs") != stage.inputs or not all(is_finished(spark, table) for table in record["tables"]):
+            break
+        records.append(f"{line}\n")
+    return records
 
 
 def run_stages(
@@ -27,46 +52,56 @@ def run_stages(
 ) -> list[str]:
     """Run the stages in order, or ``only`` one of them, and return the names of those that ran.
 
-    A note in ``output`` lists the finished stages. A stage is struck from it, with all later ones, before it
-    starts, so no stage ever reads half-written or outdated tables. ``resume`` skips the listed stages.
+    A note in ``output`` lists the finished stages with their sources, options and tables. A stage is struck from it,
+    with all later ones, before it starts, so no stage ever reads half-written or outdated tables. ``resume`` skips
+    the listed stages up to the first whose source or options differ, or whose tables are no longer complete.
     """
     names = [stage.name for stage in stages]
     if only is not None and only not in names:
         raise ValueError(f"stage must be one of {names}, not {only!r}")
-    progress = f"{output}/_FINISHED_STAGES"
-    ran = []
+    note = f"{output}/_FINISHED_STAGES"
+    finished, ran = _finished_records(spark, stages, note), []
     for position, stage in enumerate(stages):
         if only not in (None, stage.name):
             continue
-        finished = read_note(spark, progress).split()
-        if finished[:position] != names[:position]:
-            raise RuntimeError(f"Stage {stage.name} needs the finished stages {names[:position]} in {output}")
-        if resume and finished[: position + 1] == names[: position + 1]:
+        if len(finished) < position:
+            raise RuntimeError(f"Stage {stage.name} needs the finished stages {names[:position]}, with the same inputs")
+        if resume and len(finished) > position:
             logger.info("Skipping the finished stage %s", stage.name)
             continue
-        write_note(spark, progress, "\n".join(names[:position]))
-        stage.run()
-        write_note(spark, progress, "\n".join(names[: position + 1]))
+        del finished[position:]
+        write_note(spark, note, "".join(finished))
+        folder = f"{output}/{stage.name}"
+        stored = stage.job(spark, stage.source, folder, *stage.options)
+        tables = [f"{folder}/{report}" for report in stored] if isinstance(stored, dict) else [folder]
+        finished.append(json.dumps({"inputs": stage.inputs, "tables": tables}) + "\n")
+        write_note(spark, note, "".join(finished))
         ran.append(stage.name)
     return ran
 
 
-def novelty_stages(
-    spark: SparkSession, source: str, output: str, source_format: ExportFormat = "csv", study: Study = Study()
-) -> list[Stage]:
+@dataclass(frozen=True)
+class Chain:
+    """The options of all stages. A chain without clusters takes only the ``reduction`` of ``clusters``."""
+
+    source_format: ExportFormat = "csv"
+    rules: CleaningRules = CleaningRules()
+    clusters: ClusterStudy = ClusterStudy()
+    study: Study = Study()
+
+
+def novelty_stages(source: str, output: str, chain: Chain = Chain()) -> list[Stage]:
     """From a raw export to effects: ``clean``, then ``study`` the clean table."""
     return [
-        Stage("clean", lambda: clean_catalogue(spark, source, f"{output}/clean", source_format)),
-        Stage("study", lambda: study_catalogue(spark, f"{output}/clean", f"{output}/study", study)),
+        Stage("clean", clean_catalogue, source, (chain.source_format, chain.rules)),
+        Stage("study", study_catalogue, f"{output}/clean", (chain.study, chain.clusters.reduction)),
     ]
 
 
-def clustered_novelty_stages(
-    spark: SparkSession, source: str, output: str, source_format: ExportFormat = "csv", study: Study = Study()
-) -> list[Stage]:
+def clustered_novelty_stages(source: str, output: str, chain: Chain = Chain()) -> list[Stage]:
     """From a raw export to clusters and effects: ``clean``, ``cluster``, then ``study`` the stored projections."""
     return [
-        Stage("clean", lambda: clean_catalogue(spark, source, f"{output}/clean", source_format)),
-        Stage("cluster", lambda: cluster_catalogue(spark, f"{output}/clean", f"{output}/cluster")),
-        Stage("study", lambda: study_vectors(spark, f"{output}/cluster/{CLUSTERED_TRACKS}", f"{output}/study", study)),
+        Stage("clean", clean_catalogue, source, (chain.source_format, chain.rules)),
+        Stage("cluster", cluster_catalogue, f"{output}/clean", (chain.clusters,)),
+        Stage("study", study_vectors, f"{output}/cluster/{CLUSTERED_TRACKS}", (chain.study,)),
     ]

@@ -10,6 +10,7 @@ from styledrift.operators.events import releases_near_events
 from styledrift.operators.features import assemble_features, convert_vector, standardize
 from styledrift.operators.joins import join_metadata
 from styledrift.operators.summaries import distinct_sorted, profile_dates, profile_numbers, row_count, summarize
+from styledrift.operators.upserts import FETCH_ORDER
 from styledrift.plans.ingest import audit_cleaning, check_export, clean_catalogue, refresh_catalogue
 from styledrift.schemas import FEATURES, NUMERIC_COLUMNS
 from styledrift.sources.delimited import sink_csv, sink_lines
@@ -98,7 +99,7 @@ def attach_track_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed_into_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with each track's latest clean fetch applied, and each row's origin."""
     tracks, feed = table_path(data_dir, "tracks"), table_path(data_dir, "track_feed")
-    return refresh_catalogue(spark, tracks, feed, scratch_path(spark, "catalogue"))
+    return refresh_catalogue(spark, tracks, feed, scratch_path(spark, "catalogue")).drop(*FETCH_ORDER)
 
 
 def event_window_releases(spark: SparkSession, data_dir: str) -> DataFrame:

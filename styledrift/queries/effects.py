@@ -7,16 +7,20 @@ from styledrift.functions.dates import year_start_date
 from styledrift.functions.numbers import nine_decimals
 from styledrift.operators import bands, regression
 from styledrift.operators.bayesian import SHORT_SERIES_TOO, posterior_effects, posterior_values
+from styledrift.operators.events import with_calendar
 from styledrift.operators.intervention import Design, with_design_terms
 from styledrift.operators.summaries import summarize
 from styledrift.operators.tags import join_tags
-from styledrift.plans.novelty import Study, study_catalogue, study_vectors
-from styledrift.plans.staged import clustered_novelty_stages, novelty_stages, run_stages
+from styledrift.plans.novelty import ESTIMATES, Study, study_catalogue, study_vectors, with_band_sizes
+from styledrift.plans.revisions import study_revisions
+from styledrift.plans.robustness import Variants, study_robustness
+from styledrift.plans.staged import Chain, clustered_novelty_stages, novelty_stages, run_stages
 from styledrift.schemas import FEATURES
 from styledrift.sources.tables import read_table, scan_parquet, sink_parquet, table_path
 from styledrift.sources.workspace import scratch_path
 
 _SERIES = ("market_id", "bin_index")
+_BAYESIAN = Study(design=SHORT_SERIES_TOO, bayesian=True)
 
 
 def _market_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,31 +29,56 @@ def _market_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_vector_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the novelty study on the stored vectors and return each distance band's effects."""
-    return study_vectors(spark, table_path(data_dir, "track_vectors"), scratch_path(spark, "study"))["effects"]
+    reports = study_vectors(spark, table_path(data_dir, "track_vectors"), scratch_path(spark, "study"))
+    return reports["effects"].drop("status")
+
+
+def bayesian_stored_vector_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the novelty study on the stored vectors with the Bayesian model and return each band's size and effects."""
+    reports = study_vectors(spark, table_path(data_dir, "track_vectors"), scratch_path(spark, "study"), _BAYESIAN)
+    return with_band_sizes(reports["effects"], reports["band_counts"]).select(
+        "distance_bin", "n_tracks", "n_years", "status", *ESTIMATES
+    )
 
 
 def catalogue_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the novelty study on the catalogue's principal components and return each distance band's effects."""
-    return study_catalogue(spark, table_path(data_dir, "tracks"), scratch_path(spark, "study"))["effects"]
+    reports = study_catalogue(spark, table_path(data_dir, "tracks"), scratch_path(spark, "study"))
+    return reports["effects"].drop("status")
 
 
 def bayesian_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the novelty study on the catalogue with the Bayesian model and return each distance band's effects."""
-    study = Study(design=SHORT_SERIES_TOO, bayesian=True)
-    return study_catalogue(spark, table_path(data_dir, "tracks"), scratch_path(spark, "study"), study)["effects"]
+    reports = study_catalogue(spark, table_path(data_dir, "tracks"), scratch_path(spark, "study"), _BAYESIAN)
+    return reports["effects"].select("distance_bin", "n_years", *ESTIMATES, "r_hat", "status")
+
+
+def refresh_to_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the catalogue with each month of the feed in turn, and return the effects found in every version."""
+    tracks, feed = table_path(data_dir, "tracks"), table_path(data_dir, "track_feed")
+    return study_revisions(spark, tracks, feed, scratch_path(spark, "revisions"))
+
+
+def novelty_robustness_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each band's effects under 72 combinations of components, kind of centroid, band width and events."""
+    designs = {"peaks": Design(), "calendar": with_calendar(Design(), read_table(spark, data_dir, "known_events"))}
+    output = scratch_path(spark, "robustness")
+    effects = study_robustness(spark, table_path(data_dir, "tracks"), output, Variants(designs=designs))["effects"]
+    in_tenths = effects.withColumn("band_width", F.round(10 * F.col("band_width")).cast("int"))
+    return in_tenths.withColumnRenamed("band_width", "width_tenths")
 
 
 def raw_to_novelty_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw export, then study the stored result, as restartable stages; return the effects."""
     output = scratch_path(spark, "stages")
-    run_stages(spark, novelty_stages(spark, table_path(data_dir, "raw_tracks"), output, "parquet"), output)
-    return scan_parquet(spark, f"{output}/study/effects")
+    run_stages(spark, novelty_stages(table_path(data_dir, "raw_tracks"), output, Chain("parquet")), output)
+    return scan_parquet(spark, f"{output}/study/effects").drop("status")
 
 
 def raw_to_clustered_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, cluster and study the raw export as restartable stages; return the counts of the modelled bands."""
     output = scratch_path(spark, "stages")
-    run_stages(spark, clustered_novelty_stages(spark, table_path(data_dir, "raw_tracks"), output, "parquet"), output)
+    run_stages(spark, clustered_novelty_stages(table_path(data_dir, "raw_tracks"), output, Chain("parquet")), output)
     return bands.filter_bands(scan_parquet(spark, f"{output}/study/band_counts"))
 
 
@@ -111,6 +140,11 @@ def its_share_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.fit_effects(shares, _SERIES).drop("status")
 
 
+def forecast_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market and band forecast five years ahead, with how such forecasts fared from every earlier year."""
+    return regression.forecast_series(_market_series(spark, data_dir), _SERIES)
+
+
 def bayesian_band_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The level and slope changes of each market and band under the Bayesian model, with 80% credible intervals."""
     return posterior_effects(_market_series(spark, data_dir), _SERIES)

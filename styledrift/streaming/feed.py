@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from styledrift.operators.bands import count_bands
 from styledrift.operators.centroids import era_centroids
 from styledrift.operators.cleaning import clean_tracks, with_outcome
-from styledrift.operators.decomposition import Components, fit_pca, project
+from styledrift.operators.decomposition import Components, project
 from styledrift.operators.features import keep_finite
 from styledrift.operators.novelty import with_distance
 from styledrift.operators.upserts import latest_fetches
-from styledrift.plans.catalogue import load_catalogue
+from styledrift.plans.catalogue import Reduction, load_catalogue
 from styledrift.schemas import FEATURES
 from styledrift.sources.filesystem import is_finished
 from styledrift.sources.tables import scan_parquet, sink_parquet
@@ -85,8 +85,8 @@ def _frozen_model(stream: StreamRun, catalogue: str) -> tuple[Components, DataFr
     """The catalogue's components and centroids: fitted and stored by the first run, loaded by every run."""
     spark = stream.spark
     if not is_finished(spark, stream.path("centroids")):
-        tracks = load_catalogue(spark, catalogue)
-        model = fit_pca(tracks, FEATURES)
+        tracks, moments = load_catalogue(spark, catalogue)
+        model = Reduction().fit(moments)
         sink_parquet(model.to_frame(spark), stream.path("model"))
         sink_parquet(era_centroids(project(tracks, model), "coords", model.kept), stream.path("centroids"))
     model = Components.from_frame(scan_parquet(spark, stream.path("model"), Components.SCHEMA))

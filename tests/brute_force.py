@@ -12,6 +12,7 @@ from styledrift.schemas import FEATURES
 from tests.helpers import run_sql
 
 Z_80 = 1.2815516
+PEAK_YEARS = (1966, 1993)
 TERMS = ["intercept", "trend", "level", "slope", "event", "sin1", "cos1", "sin2", "cos2", "sin3", "cos3"]
 
 
@@ -82,9 +83,9 @@ def singular(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return values[:rank], axes
 
 
-def centroids(years: np.ndarray, coords: np.ndarray) -> dict[int, np.ndarray]:
-    present = sorted(set(years.tolist()))
-    return {year: coords[(year - 2 <= years) & (years <= year)].mean(axis=0) for year in present[2:]}
+def centroids(years: np.ndarray, coords: np.ndarray, lookback: int | None = 2) -> dict[int, np.ndarray]:
+    present, reach = sorted(set(years.tolist())), np.inf if lookback is None else lookback
+    return {year: coords[(year - reach <= years) & (years <= year)].mean(axis=0) for year in present[lookback:]}
 
 
 def band_counts(years: np.ndarray, coords: np.ndarray, centres: dict | None = None) -> Counter:
@@ -108,19 +109,19 @@ def _days(years: np.ndarray) -> np.ndarray:
     return np.array([(date(year, 1, 1) - date(1970, 1, 1)).days for year in years])
 
 
-def model_terms(years: np.ndarray, break_year: int = 2000) -> dict[str, np.ndarray]:
+def model_terms(years: np.ndarray, break_year: int = 2000, events: Iterable = PEAK_YEARS) -> dict[str, np.ndarray]:
     t = years - break_year
     waves = [wave(2 * np.pi * j * _days(years) / 14610) for j in (1, 2, 3) for wave in (np.sin, np.cos)]
-    return dict(zip(TERMS, [t * 0 + 1, t, t >= 0, np.maximum(t, 0), np.isin(years, [1966, 1993]), *waves]))
+    return dict(zip(TERMS, [t * 0 + 1, t, t >= 0, np.maximum(t, 0), np.isin(years, events), *waves]))
 
 
-def regress(series: dict[int, float], break_year: int = 2000) -> Regression | None:
+def regress(series: dict[int, float], break_year: int = 2000, events: Iterable = PEAK_YEARS) -> Regression | None:
     """Least squares through the pseudo-inverse, on the series' years in ascending order; None if unfit."""
     years = np.array(sorted(series))
     t = years - break_year
     if len(years) < 20 or (t < 0).sum() < 2 or (t >= 0).sum() < 2:
         return None
-    terms = model_terms(years, break_year)
+    terms = model_terms(years, break_year, events)
     if not terms["event"].any():
         del terms["event"]
     design, y = np.array(list(terms.values()), dtype=float).T, np.array([series[year] for year in years], dtype=float)
@@ -134,6 +135,17 @@ def regress(series: dict[int, float], break_year: int = 2000) -> Regression | No
     return Regression(terms, coef, std_err, residuals, np.diag(design @ inverse), variance)
 
 
+def forecasts(series: dict[int, float], origin: int) -> dict[int, tuple[float, float]] | None:
+    """Per horizon, the prediction from the years through ``origin`` and the reach of its 80% bounds; None if unfit."""
+    fit = regress({year: y for year, y in series.items() if year <= origin})
+    if fit is None:
+        return None
+    ahead = model_terms(origin + np.arange(1, 6))
+    rows = np.array([ahead[term] for term in fit.terms], dtype=float).T
+    leverage = np.square(rows @ np.linalg.pinv(np.array(list(fit.terms.values()), dtype=float).T)).sum(axis=1)
+    return dict(enumerate(zip(rows @ list(fit.coef.values()), Z_80 * np.sqrt(fit.variance * (1 + leverage))), 1))
+
+
 def posterior_draws(years: np.ndarray, y: np.ndarray, changepoint_scale: float) -> dict[str, np.ndarray]:
     """Draws of the Bayesian level and slope without a Markov chain.
 
@@ -170,11 +182,11 @@ def by_series(points: Iterable[tuple]) -> dict[tuple, dict[int, float]]:
     return {key: dict(sorted(values.items())) for key, values in series.items()}
 
 
-def effects(points: Iterable[tuple]) -> list[tuple]:
+def effects(points: Iterable[tuple], events: Iterable = PEAK_YEARS) -> list[tuple]:
     """``(*key, n_years, level, lower, upper, slope, lower, upper)`` for each series."""
     rows = []
     for key, series in by_series(points).items():
-        fit = regress(series)
+        fit = regress(series, events=events)
         sides = [(term, side) for term in ("level", "slope") for side in (0, -1, 1)]
         estimates = (fit and fit.coef[term] + side * Z_80 * fit.std_err[term] for term, side in sides)
         rows.append((*key, len(series), *estimates))
@@ -186,6 +198,14 @@ def band_effects(years: np.ndarray, coords: np.ndarray) -> list[tuple]:
     return effects((f"{band} - {band + 1}", year, n) for (year, band), n in counts.items() if band <= 8)
 
 
+def sized_band_effects(years: np.ndarray, coords: np.ndarray) -> list[tuple]:
+    """``band_effects`` with each band's number of rows after its label."""
+    sizes = Counter()
+    for (_, band), n in band_counts(years, coords).items():
+        sizes[f"{band} - {band + 1}"] += n
+    return [(label, sizes[label], *rest) for label, *rest in band_effects(years, coords)]
+
+
 def squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.stack([np.square(x - centre).sum(axis=1) for centre in centres], axis=1)
 

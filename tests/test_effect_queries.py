@@ -1,11 +1,13 @@
 """The time series queries against one pseudo-inverse per series."""
 
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
 
 from styledrift.queries import effects, streams
+from styledrift.queries.catalogue_sql import MERGE_FEED_INTO_CATALOGUE
 from styledrift.queries.effects_sql import ITS_DESIGN_TERMS
 from styledrift.queries.genres_sql import TRACK_TAGS
 from styledrift.queries.streams_sql import STREAM_CLEAN_FEED
@@ -124,7 +126,8 @@ def test_bayesian_band_effects_agree_with_least_squares_on_long_series(result_of
     for key, series, fit in fits:
         row, n_before = rows[key], sum(year < 2000 for year in series)
         assert row.n_years == len(series)
-        assert (row.status == "ok") == (min(n_before, len(series) - n_before) >= 2) == (None not in tuple(row))
+        assert (row.status != "unfit") == (min(n_before, len(series) - n_before) >= 2) == (None not in tuple(row))
+        assert (row.status == "ok") == (row.status != "unfit" and row.r_hat <= 1.05 and len(series) > len(TERMS))
         if fit and len(series) >= 50 and fit.variance > 1e-6:
             assert row.r_hat < 1.05
             for term in ("level", "slope"):
@@ -154,6 +157,72 @@ def test_bayesian_novelty_effects_agree_with_least_squares_on_long_series(spark,
         assert row[5:8] == pytest.approx(band[5:8], abs=0.15 * (band[7] - band[6]))
 
 
+def test_bayesian_stored_vector_effects_agree_with_least_squares_on_long_series(result_of, data_dir):
+    _, years, coords = brute_force.vectors(data_dir)
+    expected = sorted(brute_force.sized_band_effects(years, coords))
+    rows = sorted(result_of(effects.bayesian_stored_vector_effects).collect())
+    assert [row[:3] for row in rows] == [band[:3] for band in expected]
+    for row, band in zip(rows, expected):
+        if row.n_years >= 50:
+            assert row.status == "ok"
+            assert row[4:7] == pytest.approx(band[3:6], abs=0.15 * (band[5] - band[4]))
+            assert row[7:10] == pytest.approx(band[6:9], abs=0.15 * (band[8] - band[7]))
+
+
+def test_forecast_band_counts(result_of, fits):
+    expected = []
+    for key, series, fit in fits:
+        origins = {origin: found for origin in series if fit and (found := brute_force.forecasts(series, origin))}
+        for horizon in range(1, 6) if fit else ():
+            tests = [
+                (abs(series[origin + horizon] - value), reach, abs(series[origin + horizon] - series[origin]))
+                for origin, found in origins.items()
+                for value, reach in [found[horizon]]
+                if origin + horizon in series
+            ]
+            value, reach = origins[max(series)][horizon]
+            n_covered = sum(int(miss <= limit + 0.001) for miss, limit, _ in tests)
+            errors = np.mean(tests, axis=0)[[0, 2]] if tests else (None, None)
+            forecast = (max(series) + horizon, value, value - reach, value + reach)
+            expected.append((*key, horizon, *forecast, len(tests), n_covered, *errors))
+    assert_rows(result_of(effects.forecast_band_counts), expected, 10 * TOLERANCE)
+
+
+def test_novelty_robustness_study(result_of, data_dir):
+    _, years, x = brute_force.features(data_dir)
+    scaled = x * brute_force.unit_scale(x)
+    coords = scaled @ brute_force.eigen(scaled)[1].T
+    in_window = "make_date(year, 1, 1) BETWEEN ds + lower_window AND ds + upper_window"
+    marked = run_sql(data_dir, f"SELECT DISTINCT year FROM tracks JOIN known_events ON {in_window}").rows
+    counts = Counter()
+    for n, (baseline, lookback) in product((3, 6, 9, 12), {"cohort": 0, "history": None, "recent_2": 2}.items()):
+        for year, centre in brute_force.centroids(years, coords[:, :n], lookback).items():
+            distances = np.linalg.norm(coords[years == year, :n] - centre, axis=1)
+            for tenths in (5, 10, 20):
+                bands = (distances[distances >= 1] / (tenths / 10)).astype(int)
+                counts.update((n, baseline, tenths, band, year) for band in bands[bands <= 8].tolist())
+    points = [(*cell, n) for cell, n in counts.items()]
+    sizes = {key: sum(series.values()) for key, series in brute_force.by_series(points).items()}
+    expected = [
+        (*row[:3], name, row[3], sizes[row[:4]], *row[4:])
+        for name, events in {"peaks": brute_force.PEAK_YEARS, "calendar": [year for (year,) in marked]}.items()
+        for row in brute_force.effects(points, events)
+    ]
+    assert_rows(result_of(effects.novelty_robustness_study), expected, TOLERANCE)
+
+
+def test_refresh_to_novelty_effects(result_of, data_dir):
+    expected = []
+    for (month,) in run_sql(data_dir, "SELECT DISTINCT date_trunc('month', loaded_at)::DATE FROM track_feed").rows:
+        loaded = f"(FROM track_feed WHERE date_trunc('month', loaded_at) <= DATE '{month}')"
+        version = f"({MERGE_FEED_INTO_CATALOGUE.replace('track_feed', loaded)})"
+        ((n_rows,),) = run_sql(data_dir, f"SELECT count(*) FROM {version}").rows
+        _, years, x = brute_force.features(data_dir, version)
+        bands = brute_force.sized_band_effects(years, brute_force.project(x, x))
+        expected += [(month, n_rows, *band) for band in bands]
+    assert_rows(result_of(effects.refresh_to_novelty_effects), expected, TOLERANCE)
+
+
 def test_stored_vector_effects(result_of, data_dir):
     _, years, coords = brute_force.vectors(data_dir)
     assert_rows(result_of(effects.stored_vector_effects), brute_force.band_effects(years, coords), TOLERANCE)

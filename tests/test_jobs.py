@@ -2,15 +2,19 @@
 
 import csv
 import logging
+import re
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from styledrift import cli
 from styledrift.operators.features import convert_vector
+from styledrift.plans.ingest import refresh_catalogue
 from styledrift.plans.staged import Stage, run_stages
-from styledrift.queries import drift_sql, effects, genres_sql
+from styledrift.queries import catalogue_sql, drift_sql, effects, genres_sql
 from styledrift.schemas import FEATURES, RAW_COLUMNS, TRACK_COLUMNS
+from styledrift.sources.filesystem import write_note
 from styledrift.sources.tables import read_table, table_path
 from tests import datasets
 from tests.helpers import assert_matches_sql, assert_rows
@@ -62,10 +66,36 @@ def test_audit_stores_rejected_rows_unchanged(run, tmp_path):
 def test_refreshing_again_with_the_same_feed_changes_no_track(run, awkward_dir, tmp_path):
     options = f"--feed {table_path(awkward_dir, 'track_feed')}"
     run("refresh", table_path(awkward_dir, "tracks"), options=options)
-    table = run("refresh", tmp_path / "out/version-000000000", options=options)
+    table = run("refresh", tmp_path / "out", options=options)
     assert_rows(table("version-000000001").drop("origin"), table("version-000000000").drop("origin").collect())
 
 
+def test_successive_refreshes_keep_every_track_and_feed_the_studies(spark, run, awkward_dir, tmp_path, caplog):
+    newest_first = sorted(datasets.awkward()["track_feed"], key=lambda fetch: fetch["fetched_at"], reverse=True)
+    source = table_path(awkward_dir, "tracks")
+    for name, fetches in {"prompt": newest_first[:150], "late": newest_first[150:]}.items():
+        datasets.write_rows(tmp_path / name, "track_feed", fetches)
+        current = refresh_catalogue(spark, source, f"{tmp_path}/{name}", f"{tmp_path}/catalogue")
+        source = f"{tmp_path}/catalogue"
+    merged_at_once = f"SELECT * EXCLUDE origin FROM ({catalogue_sql.MERGE_FEED_INTO_CATALOGUE})"
+    assert_matches_sql(current.select(*TRACK_COLUMNS), awkward_dir, merged_at_once)
+    for command in ("cluster", "outliers", "novelty"):
+        run(command, source)
+    assert caplog.text.count(f"Read {current.count()} rows") == 3
+
+
+def test_revisions_resume_with_the_first_month_that_changed(spark, run, awkward_dir, tmp_path, caplog):
+    fetches = [fetch | {"loaded_at": datetime(2021, 4, 1)} for fetch in datasets.awkward()["track_feed"]]
+    march = [fetch | {"loaded_at": datetime(2021, 3, 31, 23, 59)} for fetch in fetches[:100]]
+    for name, rows in {"first": march + fetches[100:150], "second": fetches[150:]}.items():
+        datasets.write_rows(tmp_path / "feed" / name, "track_feed", rows)
+        table = run("revisions", table_path(awkward_dir, "tracks"), options=f"--feed {tmp_path}/feed --resume")
+    assert re.findall("finished stage (.+)", caplog.text) == ["start", "2021-03/catalogue", "2021-03/study"]
+    merged_at_once = f"SELECT * EXCLUDE origin FROM ({catalogue_sql.MERGE_FEED_INTO_CATALOGUE})"
+    assert_matches_sql(table("2021-04/catalogue").select(*TRACK_COLUMNS), awkward_dir, merged_at_once)
+    assert {row.load_month.month for row in table("revisions").collect()} == {3, 4}
+
+
 def test_associations_delivers_sets_rules_and_the_graph(run, awkward_dir):
     table = run("associations", table_path(awkward_dir, "genre_tracks"), options="--format parquet")
     sets = table("itemsets").selectExpr("array_join(items, ' , ') AS tags", "size(items) AS n_tags", "freq", "support")
@@ -75,6 +105,24 @@ def test_associations_delivers_sets_rules_and_the_graph(run, awkward_dir):
     assert [row[1:] for row in sorted(table("first_rules").collect())] == sorted(table("rules").collect())[:20]
 
 
+def test_associations_follows_its_report_options(run, awkward_dir):
+    options = "--format parquet --top 2 --edges 3 --min-confidence 0.1 --edge-confidence 0.55"
+    table = run("associations", table_path(awkward_dir, "genre_tracks"), options=options)
+    assert (table("top_itemsets").count(), table("first_rules").count(), table("edges").count()) == (8, 2, 3)
+    assert min(row.confidence for row in table("rules").collect()) < 0.4
+    assert min(row.confidence for row in table("edges").collect()) >= 0.55
+
+
+def test_recluster_follows_its_options(run, awkward_dir):
+    model = f"--earlier {table_path(awkward_dir, 'track_vectors')} --k 3 --components 2"
+    reports = "--tracks-per-cluster 1 --sample-fraction 1 --sample-by artists --sample-categories 2"
+    table = run("recluster", table_path(awkward_dir, "tracks"), options=f"{model} {reports}")
+    assert (len(table("tracks").first().coords), table("top_tracks").count()) == (2, 3)
+    assert {row.category for row in table("sample").collect()} == {"['Hot']", "Others"}
+    compared = table("tracks").dropna(subset="old_cluster")
+    assert_rows(table("label_pairs"), compared.groupBy("cluster", "old_cluster").count().collect())
+
+
 def test_cluster_stores_every_track_with_its_reports(spark, run, awkward_dir, caplog):
     table = run("cluster", table_path(awkward_dir, "tracks"), options="--k 3 4")
     tracks = table("tracks").collect()
@@ -84,6 +132,7 @@ def test_cluster_stores_every_track_with_its_reports(spark, run, awkward_dir, ca
     n_kept = table("explained_variance").where("kept").count()
     assert {len(track.coords) for track in tracks} == {n_kept} == {table("loadings").count() / len(FEATURES)}
     assert table("sweep").where("chosen").first().k == tracks[0].k == table("cluster_sizes").count()
+    assert_rows(table("cluster_sizes"), table("tracks").groupBy("cluster").count().collect())
     members = sorted({(-track.popularity, track.id) for track in tracks if track.cluster == "0"})
     assert [row.id for row in sorted(table("top_tracks").collect())[:10]] == [key for _, key in members[:10]]
     assert table("sample").columns == ["id", "cluster", "x", "y", "z", "category"]
@@ -117,10 +166,31 @@ def test_novelty_follows_its_options(run, awkward_dir):
     assert table("fitted").where("intervention_part != 0").selectExpr("min(year)").first()[0] in range(1990, 1994)
 
 
+def test_one_variant_of_the_robustness_study_is_the_novelty_study_with_those_options(run, awkward_dir):
+    tracks, shared = table_path(awkward_dir, "tracks"), "--components 4 --events 1975-01-02 --break-year 1995"
+    single = run("novelty", tracks, options=f"{shared} --lookback 1 --band-width 1.5")
+    assert single("loadings").count() == 4 * len(FEATURES)
+    assert {row.year for row in single("fitted").where("event_part != 0").collect()} == {1975}
+    assert "1.5 - 3.0" in {row.distance_bin for row in single("effects").collect()}
+    expected = single("effects").select("n_years", "level", "slope").collect()
+    varied = run("robustness", tracks, options=f"{shared} --lookbacks 1 all --band-widths 1.5")("effects")
+    assert_rows(varied.where("baseline = 'recent_1'").select("n_years", "level", "slope"), expected)
+
+
 def test_a_chain_resumes_without_its_raw_input(spark, run, awkward_dir, tmp_path):
-    run("chain", "novelty", table_path(awkward_dir, "raw_tracks"), options="--format parquet --stage clean")
-    resumed = run("chain", "novelty", tmp_path / "gone", options="--resume")("study/effects").collect()
-    assert_rows(effects.raw_to_novelty_effects(spark, awkward_dir), resumed)
+    raw = tmp_path / "raw.parquet"
+    datasets.write_rows(raw, "raw_tracks", datasets.awkward()["raw_tracks"])
+    run("chain", "novelty", raw, options="--format parquet --stage clean")
+    raw.unlink()
+    resumed = run("chain", "novelty", raw, options="--format parquet --resume")("study/effects")
+    assert_rows(effects.raw_to_novelty_effects(spark, awkward_dir), resumed.drop("status").collect())
+
+
+def test_a_chain_passes_its_options_to_every_stage(run, awkward_dir):
+    options = "--format parquet --first-date 1970-01-01 --components 3 --k 5 --band-width 2"
+    table = run("chain", "clustered-novelty", table_path(awkward_dir, "raw_tracks"), options=options)
+    assert table("cluster/tracks").selectExpr("min(year)", "max(size(coords))", "max(k)").first() == (1970, 3, 5)
+    assert "2 - 4" in {row.distance_bin for row in table("study/effects").collect()}
 
 
 def test_bad_arguments_are_refused_before_any_work(run, tmp_path):
@@ -142,11 +212,13 @@ def test_streams_run_from_the_command_line(run, single_row_dir):
 class TestStages:
     @pytest.fixture
     def attempt(self, spark, tmp_path):
-        def stop():
-            raise InterruptedError
+        def attempt(stop_at=None, source="here", b_options=(), **options):
+            def job(spark, source, folder, *_):
+                if Path(folder).name == stop_at:
+                    raise InterruptedError
+                write_note(spark, f"{folder}/_SUCCESS", "")
 
-        def attempt(stop_at=None, **options):
-            stages = [Stage(name, stop if name == stop_at else lambda: None) for name in "abc"]
+            stages = [Stage("a", job, source), Stage("b", job, "a", b_options), Stage("c", job, "b")]
             return run_stages(spark, stages, str(tmp_path), **options)
 
         return attempt
@@ -171,6 +243,18 @@ class TestStages:
             attempt(stop_at="a")
         assert attempt(resume=True) == ["a", "b", "c"]
 
+    def test_a_changed_source_or_option_reruns_the_stages_that_depend_on_it(self, attempt):
+        attempt()
+        with pytest.raises(RuntimeError, match="same inputs"):
+            attempt(only="c", source="elsewhere")
+        assert attempt(resume=True, b_options=(1990,)) == ["b", "c"]
+        assert attempt(resume=True, b_options=(1990,), source="elsewhere") == ["a", "b", "c"]
+
+    def test_a_stage_whose_table_is_incomplete_runs_again(self, attempt, tmp_path):
+        attempt()
+        (tmp_path / "b" / "_SUCCESS").unlink()
+        assert attempt(resume=True) == ["b", "c"]
+
     def test_an_unknown_stage_is_refused(self, attempt):
         with pytest.raises(ValueError, match="stage must be one of"):
             attempt(only="d")

@@ -1,6 +1,8 @@
 """The plans that touch every row have the shape that large tables need."""
 
+import os
 import re
+from pathlib import Path
 
 import pytest
 
@@ -13,7 +15,7 @@ from styledrift.operators.decomposition import fit_pca, project
 from styledrift.operators.evaluation import on_all_cores
 from styledrift.operators.novelty import score_novelty
 from styledrift.schemas import FEATURES
-from styledrift.sources.tables import read_table
+from styledrift.sources.tables import read_table, table_path
 from tests.helpers import physical_plan
 
 # HotSpot interprets longer methods, which is about ten times slower.
@@ -54,12 +56,36 @@ def test_scans_read_only_what_they_need(plan_of):
     assert "PushedFilters: [IsNull(cluster)]" in plan_of("label_unclustered_vectors")
 
 
-def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, sample_dir):
-    cores = spark.sparkContext.defaultParallelism
-    tiny, balanced = read_table(spark, sample_dir, "tracks"), spark.range(1000, numPartitions=cores)
-    assert on_all_cores(tiny) is tiny and on_all_cores(balanced) is balanced
-    lopsided = spark.range(1000, numPartitions=2).where("id < 500")
-    assert on_all_cores(lopsided).rdd.getNumPartitions() == max(cores, 2)
+def test_only_a_scan_that_leaves_cores_idle_is_spread(spark, sample_dir, with_settings):
+    tiny, generated = read_table(spark, sample_dir, "tracks"), spark.range(1000, numPartitions=2)
+    assert on_all_cores(tiny) is tiny and on_all_cores(generated) is generated
+    half = os.path.getsize(table_path(sample_dir, "tracks")) // 2 + 1
+    with_settings({"spark.sql.files.maxPartitionBytes": str(half)})
+    one_file_in_two_splits = read_table(spark, sample_dir, "tracks")
+    assert on_all_cores(one_file_in_two_splits).rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, 2)
+
+
+def records_read(spark, job_group):
+    """The input records of all stages that ran for a group of jobs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    retained = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in retained)
+
+
+@pytest.mark.parametrize(
+    ("name", "n_passes"),
+    {"cluster_track_catalogue": 6, "catalogue_novelty_effects": 4, "novelty_robustness_study": 3}.items(),
+)
+def test_jobs_pass_over_the_catalogue_only_a_few_times(spark, sample_dir, name, n_passes):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        queries.available()[name](spark, data_dir)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert records_read(spark, name) // read_table(spark, data_dir, "tracks").count() == n_passes
 
 
 def test_generated_methods_are_short_enough_to_be_compiled(spark, sample_dir, with_settings, capsys):
