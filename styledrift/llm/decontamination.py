@@ -26,6 +26,7 @@ from styledrift.operators.joins import broadcast_if_small
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A candidate has at least so many minima in common with its item, which keeps stock phrases from making pairs.
 _SURPLUS_MINIMA = 3
+_MAX_ITEMS_PER_MINIMUM = 8
 
 
 @dataclass(frozen=True)
@@ -61,12 +62,17 @@ def _item_shingles(benchmark: DataFrame, width: int) -> DataFrame:
 
 
 def _item_sketches(shingles: DataFrame, rule: Containment) -> DataFrame:
-    """``(item, size, partition, needed, hash)`` for each minimum; a candidate holds ``needed`` of an item's minima."""
-    items = shingles.groupBy("item", "size").agg(F.sort_array(F.collect_set("hash")).alias("hashes"))
+    """``(item, size, partition, needed, hash)`` for each minimum; a candidate holds ``needed`` of an item's minima.
+
+    The shingles of a template that many items share rank last, or a document that quotes it would meet them all.
+    """
+    templates = shingles.groupBy("hash").count().where(F.col("count") > _MAX_ITEMS_PER_MINIMUM)
+    ranked = shingles.join(broadcast_if_small(templates), "hash", "left")
+    items = ranked.groupBy("item", "size").agg(F.sort_array(F.collect_set(F.struct("count", "hash"))).alias("order"))
     partitioned = items.withColumn("partition", F.ceil(F.log2("size")))
     length = rule.may_lack(F.pow(F.lit(2), "partition").cast("int")) + _SURPLUS_MINIMA
     needed = F.least(length, "size") - rule.may_lack(F.col("size"))
-    minima = F.explode(F.slice("hashes", F.lit(1), length))
+    minima = F.explode(F.slice("order.hash", F.lit(1), length))
     return partitioned.select("item", "size", "partition", needed.alias("needed"), minima.alias("hash"))
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from styledrift.llm import queries
+from styledrift.llm import decontamination, queries
 from styledrift.llm.decontamination import Containment, drop_contaminated, find_leaks
 from styledrift.llm.tables import read_corpus_table
 from styledrift.operators import joins
@@ -50,6 +50,15 @@ def test_odd_rows(corpus, frame):
     assert_rows(remaining, corpus(clean).collect())
 
 
+def test_a_template_that_many_items_share_stays_out_of_their_sketches(corpus, frame):
+    template, rule = text(0, 12), Containment()
+    benchmark = frame([(item, f"{template} {text(item, 15)}", 0) for item in range(1, 30)], ITEMS)
+    shingles = decontamination._item_shingles(benchmark, rule.width)
+    assert decontamination._item_sketches(shingles, rule).groupBy("hash").count().where("count > 1").isEmpty()
+    found = find_leaks(corpus([template, f"{template} {text(7, 15)}"]), benchmark)
+    assert_rows(found, [(0, False, [], 0.0), (1, True, [7], 1.0)])
+
+
 def test_empty_tables(corpus, frame):
     assert find_leaks(corpus([]), frame([(1, text(1, 9), 0)], ITEMS)).collect() == []
     assert_rows(find_leaks(corpus([text(1, 9)]), frame([], ITEMS)), [(0, False, [], 0.0)])
