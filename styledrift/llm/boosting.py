@@ -1,6 +1,6 @@
 """Gradient-boosted decision trees for a yes-or-no label, grown from histograms with Newton steps."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -42,28 +42,35 @@ class BoostedTrees:
         return sigmoid(sum((tree.predict(rows) for tree in self.trees), np.full(len(rows), self.base)))
 
 
-def _grow(bins: np.ndarray, edges: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Tree:
-    """Give every node the split that lowers the loss most; a node without one sends all its rows left."""
+def _best_splits(slopes: np.ndarray, curvatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From sums by node, feature and bin: each node's best feature, and the last bin that goes left.
+
+    A node that no split improves sends all its rows left.
+    """
+    left_slope, left_curvature = slopes.cumsum(axis=2), curvatures.cumsum(axis=2)
+    right_slope, right_curvature = left_slope[..., -1:] - left_slope, left_curvature[..., -1:] - left_curvature
+    worth = left_slope**2 / (left_curvature + _LEAF_PENALTY) + right_slope**2 / (right_curvature + _LEAF_PENALTY)
+    is_allowed = np.minimum(left_curvature, right_curvature) >= _MIN_LEAF_CURVATURE
+    gains = np.where(is_allowed, worth - worth[..., -1:], 0).reshape(len(slopes), -1)
+    return np.divmod(np.where(gains.max(axis=1) > 1e-9, gains.argmax(axis=1), _MAX_BINS - 1), _MAX_BINS)
+
+
+def _histograms(cells: np.ndarray, values: np.ndarray, n_nodes: int) -> np.ndarray:
+    return np.stack([np.bincount(cell, values, n_nodes * _MAX_BINS).reshape(n_nodes, -1) for cell in cells], axis=1)
+
+
+def _grow(bins: np.ndarray, edges: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int) -> Tree:
+    """The tree whose leaves take a full Newton step on the loss."""
     nodes, lines = np.zeros(len(slopes), np.int64), np.arange(len(slopes))
     features, thresholds = [], []
-    for n_nodes in 2 ** np.arange(depth):
+    for level in range(depth):
         cells = nodes * _MAX_BINS + bins
-
-        def left_sums(values: np.ndarray) -> np.ndarray:
-            histograms = [np.bincount(cell, values, n_nodes * _MAX_BINS).reshape(n_nodes, -1) for cell in cells]
-            return np.stack(histograms, axis=1).cumsum(axis=2)
-
-        left_slope, left_curvature = left_sums(slopes), left_sums(curvatures)
-        right_slope, right_curvature = left_slope[..., -1:] - left_slope, left_curvature[..., -1:] - left_curvature
-        worth = left_slope**2 / (left_curvature + _LEAF_PENALTY) + right_slope**2 / (right_curvature + _LEAF_PENALTY)
-        is_allowed = np.minimum(left_curvature, right_curvature) >= _MIN_LEAF_CURVATURE
-        gains = np.where(is_allowed, worth - worth[..., -1:], 0).reshape(n_nodes, -1)
-        feature, last_left = np.divmod(np.where(gains.max(axis=1) > 1e-9, gains.argmax(axis=1), _MAX_BINS - 1), _MAX_BINS)
+        feature, last_left = _best_splits(*(_histograms(cells, values, 2**level) for values in (slopes, curvatures)))
         features.append(feature)
         thresholds.append(edges[feature, last_left])
         nodes = 2 * nodes + (bins[feature[nodes], lines] > last_left[nodes])
     steps = -np.bincount(nodes, slopes, 2**depth) / (np.bincount(nodes, curvatures, 2**depth) + _LEAF_PENALTY)
-    return Tree(features, thresholds, rate * steps)
+    return Tree(features, thresholds, steps)
 
 
 def fit_boosted_trees(
@@ -79,6 +86,7 @@ def fit_boosted_trees(
     logits, trees = np.full(len(rows), base), []
     for _ in range(n_trees):
         chances = sigmoid(logits)
-        trees.append(_grow(bins, edges, chances - labels, chances * (1 - chances), depth, rate))
+        tree = _grow(bins, edges, chances - labels, chances * (1 - chances), depth)
+        trees.append(replace(tree, values=rate * tree.values))
         logits += trees[-1].predict(rows)
     return BoostedTrees(base, tuple(trees))

@@ -100,9 +100,12 @@ def _suffix(n_labels: int) -> Column:
 def _suffix_statistics(pages: DataFrame, labelled: DataFrame, n_labels: int) -> DataFrame:
     """``(suffix, n_pages, n_labelled, n_blocked)`` over all pages and all labelled URLs."""
     seen = pages.select(_suffix(n_labels).alias("suffix"), F.lit(None).cast("boolean").alias("blocked"))
-    counts = {"n_pages": F.count_if(F.isnull("blocked")), "n_labelled": F.count("blocked"), "n_blocked": F.count_if("blocked")}
-    both = seen.union(labelled.select(_suffix(n_labels), "blocked"))
-    return broadcast_if_small(both.groupBy("suffix").agg(*(total.alias(name) for name, total in counts.items())))
+    totals = seen.union(labelled.select(_suffix(n_labels), "blocked")).groupBy("suffix").agg(
+        F.count_if(F.isnull("blocked")).alias("n_pages"),
+        F.count("blocked").alias("n_labelled"),
+        F.count_if("blocked").alias("n_blocked"),
+    )
+    return broadcast_if_small(totals)
 
 
 def _with_features(parsed: DataFrame, suffix_tables: Sequence[DataFrame]) -> DataFrame:
@@ -141,8 +144,8 @@ class UrlClassifier:
         tables = tuple(_suffix_statistics(parsed, examples, n_labels) for n_labels in _SUFFIX_LABELS)
         drawn = _with_features(examples.orderBy(F.xxhash64("url"), "blocked").limit(max_urls), tables)
         sample = drawn.select("features", "blocked", F.xxhash64("url", "blocked").alias("order")).toArrow()
-        sample = sample.sort_by("order")
-        return cls(fit_boosted_trees(_matrix(sample["features"].combine_chunks()), sample["blocked"].to_numpy()), tables)
+        features, blocked, _ = sample.sort_by("order").columns
+        return cls(fit_boosted_trees(_matrix(features.combine_chunks()), blocked.to_numpy()), tables)
 
 
 def judge_urls(

@@ -105,7 +105,8 @@ class PlainViterbi:
 
     def __init__(self, path: str):
         self.source = source = SentencePieceProcessor(model_file=path)
-        ordinary = [i for i in range(len(source)) if not (source.is_byte(i) or source.is_control(i) or source.is_unknown(i))]
+        special = source.is_byte, source.is_control, source.is_unknown
+        ordinary = [i for i in range(len(source)) if not any(is_special(i) for is_special in special)]
         self.pieces = {source.id_to_piece(i).replace("▁", " "): (int(source.get_score(i)), [i]) for i in ordinary}
         self.worst = min(score for score, _ in self.pieces.values()) - 10
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from styledrift.llm.__main__ import main
 from styledrift.llm.unigram import decode_documents
 from tests.helpers import assert_rows
 from tests.llm.corpora import ODD_TEXTS, edited, prose, text
@@ -45,3 +46,8 @@ def test_cutting_passages_keeps_the_columns_and_updates_the_length(spark, folder
 
 def test_an_empty_corpus(spark, folder):
     assert corpus_pipeline.run(spark, folder([])).collect() == []
+
+
+def test_an_operator_runs_from_the_command_line(spark, folder, tmp_path):
+    main(["unigram_token_counts", folder(["the"]), f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").collect() == [(0, 1, 3)]
