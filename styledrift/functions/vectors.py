@@ -66,11 +66,6 @@ def euclidean_distance(left: str, right: str, width: int | None = None) -> Colum
     return F.when((F.size(left) == width) & (F.size(right) == width), F.sqrt(squared))
 
 
-def squared_distance_to(vector: str, point: Sequence[float]) -> Column:
-    """Squared distance from an array column to one fixed point."""
-    return F.expr(squared_distance_sql(elements_sql(vector, len(point)), map(double_sql, point)))
-
-
 def unpack(vector: str, names: Iterable[str]) -> list[Column]:
     """The leading elements of an array as named columns; null where the array is too short."""
     return [F.get(vector, position).alias(name) for position, name in enumerate(names)]
