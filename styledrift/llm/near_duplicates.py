@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from styledrift.llm.arrays import Words, bounded_batches, lists
-from styledrift.llm.documents import KEY, KEY_SCHEMA, keyed, wrapped
+from styledrift.llm.documents import KEY, KEY_SCHEMA, keyed, shuffled, wrapped
 from styledrift.llm.order_minhash import N_SKETCHES, Similarity, labelled_shingles, sketches, spanning_links
 from styledrift.llm.scratch import Store, keep, scratch_tables
 from styledrift.operators.graph import component_labels
@@ -123,7 +123,7 @@ def _components(
     sizes = members.groupBy("cell").agg(F.count("*").alias("n"), _n_blocks(F.sum("weight")).alias("n_blocks"))
     cells = store(sizes.where("n > 1"))
     wanted = nodes.join(members, "node", "semi").select(*KEY, "node")
-    texts = store(documents.join(store(wanted), list(KEY)).dropDuplicates(list(KEY)).select("node", "text"))
+    texts = store(documents.join(shuffled(wanted), list(KEY)).dropDuplicates(list(KEY)).select("node", "text"))
     members = members.join(cells, "cell")
 
     components = component_labels(store(_links(_first_tiles(members), texts, similarity)))
@@ -168,4 +168,4 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of ``docs``, with all its columns, for each class of ``near_duplicate_classes``."""
     leaders = _classified(docs, similarity).where("kept").select(*KEY).distinct()
-    return wrapped(docs).join(leaders, list(KEY), "semi").dropDuplicates(list(KEY)).select("document.*")
+    return wrapped(docs).join(shuffled(leaders), list(KEY), "semi").dropDuplicates(list(KEY)).select("document.*")
