@@ -1,13 +1,17 @@
-"""Encoding with the ``tokenizers`` library, which is asked only once for each distinct word of a batch."""
+"""Encoding with the ``tokenizers`` library, which is asked only once for each distinct word."""
 
 import json
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from styledrift.llm.arrays import NOT_SPACE, Chunks, lists, offsets_of, text_bytes
 
+# An encoder remembers the ids of the words that it meets first, up to about so many bytes.
+MEMORY_BYTES = 48 * 2**20
+
 _CHUNKS_PER_CALL = 500
 
 
@@ -52,6 +56,7 @@ class TextEncoder:
         self._n_bytes = np.zeros(self.n_ids, np.int32)
         self._n_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._cuts = _safe_cuts() if _splits_by_words(json.loads(definition)) else None
+        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each non-null text."""
@@ -64,7 +69,19 @@ class TextEncoder:
         # No two-byte character from U+00C0 on is white space, so a space after one also starts a pre-token.
         begins[2:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF) & (data[2:] == ord(" "))
         chunks = Chunks.cut(data, offsets, begins)
-        return chunks.expand(self._encode_chunks(chunks.distinct))
+        return chunks.expand(self._recall_or_encode(chunks.distinct))
+
+    def _recall_or_encode(self, chunks: pa.Array) -> pa.ListArray:
+        """The ids of distinct chunks; only those that are not remembered go to the library."""
+        asked_as = pc.index_in(self._known, chunks).fill_null(-1).to_numpy()
+        places = np.full(len(chunks), -1)
+        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(new)])
+        if self._known.nbytes + self._known_ids.nbytes < MEMORY_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         """Encode many chunks per call, and tell their ids apart by the bytes that each id covers."""

@@ -173,17 +173,21 @@ def write_token_store(
     dtype = "<u2" if max(encoder.n_ids, end_id + 1) <= 2**16 else "<u4"
     samples = _serialised(encoder, _training_texts(docs, training_documents), end_id, dtype)
     dictionary = train_dictionary([ids.tobytes() for ids in samples], dictionary_bytes)
+    # A broadcast value lasts as long as a worker process serves this job, so its tasks can share one encoder.
+    per_worker = spark.sparkContext.broadcast({"definition": definition})
 
     def write_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = bounded_batches(batches, max_size=_ENCODING_BYTES)
         if (first := next(slices, None)) is None:
             return
-        task_encoder = TextEncoder(definition)
+        shared = per_worker.value
+        if "encoder" not in shared:
+            shared["encoder"] = TextEncoder(shared["definition"])
         compressor = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
         name, n_written = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.zst", 0
         with _create(f"{path}/frames/{name}") as file:
             for batch in itertools.chain([first], slices):
-                documents, position = _serialised(task_encoder, batch["text"], end_id, dtype), file.tell()
+                documents, position = _serialised(shared["encoder"], batch["text"], end_id, dtype), file.tell()
                 n_bytes = np.array([file.write(compressor.compress(ids)) for ids in documents])
                 n_tokens = np.array([len(ids) for ids in documents])
                 yield pa.record_batch(
