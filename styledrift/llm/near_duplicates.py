@@ -48,7 +48,7 @@ def _sketched(documents: DataFrame, width: int) -> DataFrame:
 
 def _nodes(sketched: DataFrame) -> DataFrame:
     """The first document of each distinct text, with a ``node`` number in corpus order and a ``weight``."""
-    first = sketched.groupBy("digest", "tie", "n_words").agg(F.min("rank").alias("rank"), F.min("doc_id").alias("doc_id"))
+    first = sketched.groupBy("digest", "tie", "n_words").agg(*(F.min(name).alias(name) for name in ("rank", "doc_id")))
     numbered = first.orderBy(*KEY).withColumn("node", F.monotonically_increasing_id())
     return numbered.withColumn("weight", F.col("n_words") + _TEXT_SURCHARGE)
 

@@ -40,8 +40,8 @@ from styledrift.sources.tables import scan_parquet
 
 DICTIONARY_BYTES = 112 * 2**10
 TRAINING_DOCUMENTS = 2_000
-# A dictionary helps the start of a frame; later on, the frame's own content serves instead.
-_TRAINING_CHARACTERS = 8_192
+# The dictionary is made for documents up to this size. A longer one has enough content of its own.
+_SHORT_DOCUMENT_BYTES = 8_192
 _MIN_TRAINING_SAMPLES = 16
 _ENCODING_BYTES = 8 * 2**20
 _DECODED_BYTES = 8 * 2**20
@@ -75,11 +75,11 @@ def _serialised(encoder: TextEncoder, texts: pa.Array, end_id: int, dtype: str)
 
 
 def _training_texts(docs: DataFrame, n_documents: int) -> pa.Array:
-    """The beginnings of at most ``n_documents`` documents, drawn evenly and repeatably from the whole corpus."""
+    """At most ``n_documents`` short documents, drawn evenly and repeatably from the whole corpus."""
     draw = uniform_hash("doc_id", "text", seed=0)
     drawn = id_and_text(docs).where(draw < 1.5 * n_documents / max(docs.count(), 1))
-    first = drawn.select(draw.alias("draw"), F.left("text", F.lit(_TRAINING_CHARACTERS))).orderBy("draw")
-    return pa.array([text for _, text in first.take(n_documents)], pa.string())
+    short = drawn.where(F.octet_length("text") <= _SHORT_DOCUMENT_BYTES).orderBy(draw)
+    return pa.array([row.text for row in short.take(n_documents)], pa.string())
 
 
 def train_dictionary(samples: list[bytes], n_bytes: int = DICTIONARY_BYTES) -> bytes:
