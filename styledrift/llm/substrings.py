@@ -3,13 +3,12 @@
 A word is cut if it lies in a window of consecutive words that also starts earlier: in a document with a smaller id,
 or further up in the same one. The first occurrence stays, and windows are judged on the input.
 
-1. A sieve drops the suffixes that cannot lie below a deep node. Each window picks one of its shorter phrases by
+1. Equal texts collapse to the first, so that a much-copied document enters the tree once.
+2. A sieve drops the suffixes that cannot lie below a deep node. Each window picks one of its shorter phrases by
    winnowing; equal windows pick the same, so a window whose phrase is picked nowhere else is unique. This moves
    a few bytes per word, and what is left are the *passages* that may repeat.
-2. Equal passages collapse to the first, so that a much-copied text enters the tree once.
-3. The suffixes of the others are split into groups by prefixes of varying length. Each group's subtree is built from
-   the words themselves, and its deep internal nodes give the repeats. Hashes only sieve and route, so the result is
-   exact.
+3. The suffixes of the passages are split into groups by prefixes of varying length. Each group's subtree is built
+   from the words themselves, not from hashes, and its deep internal nodes give the repeats.
 4. Overlapping repeats of a document merge into maximal spans, which are cut from its text.
 """
 
@@ -20,7 +19,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from styledrift.functions.hashing import mix
@@ -42,11 +41,13 @@ from styledrift.llm.suffix_trees import PrefixGroups, later_leaves, partition_by
 
 WINDOW = 20
 SUFFIXES_PER_GROUP = 40_000
-# Subtrees are built in waves, each of which shuffles about as many bytes as the corpus has, or this many if more.
-MIN_WAVE_BYTES = 2**28
+# Subtrees are built in waves. Each shuffles so many times the bytes of the corpus, or the minimum if that is more.
+WAVE_SIZE, MIN_WAVE_BYTES = 1.5, 2**28
 
 _SPAN_SCHEMA = f"{KEY_SCHEMA}, start bigint, end bigint"
+_CORPUS_ORDER = [(name, "ascending") for name in (*KEY, "start")]
 _LABELS_PER_BATCH = 50_000
+_BEYOND_ANY_TEXT = 2**32 - 1
 
 
 def _merged(starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -57,24 +58,26 @@ def _merged(starts: np.ndarray, ends: np.ndarray, texts: np.ndarray) -> tuple[np
 
 
 def _spans(rows: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray) -> dict:
-    """The columns of ``_SPAN_SCHEMA`` for ranges of a batch's words. Rows that are passages have their own start."""
-    row = np.searchsorted(words.offsets, starts, "right") - 1
-    shift = (rows["start"].to_numpy()[row] if "start" in rows.schema.names else 0) - words.offsets[row]
-    return {name: rows[name].take(row) for name in KEY} | {"start": starts + shift, "end": ends + shift}
+    """Ranges of a batch's words as ``start`` and ``end`` in their documents, with the key columns of their rows."""
+    row, names = np.searchsorted(words.offsets, starts, "right") - 1, rows.schema.names
+    shift = (rows["start"].to_numpy()[row] if "start" in names else 0) - words.offsets[row]
+    keys = {name: rows[name].take(row) for name in KEY if name in names}
+    return keys | {"start": starts + shift, "end": ends + shift}
 
 
-def _per_document(spans: DataFrame) -> DataFrame:
-    """``(rank, tie, spans)``, with each span packed into one number. A list is no longer than its document."""
+def _gathered(spans: DataFrame, *keys: str) -> DataFrame:
+    """The ``spans`` of each text, sorted, and each packed into one number. A list is no longer than its text."""
     packed = F.shiftleft("start", 32) + F.col("end")
-    return spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
+    return spans.groupBy(*keys).agg(F.sort_array(F.collect_set(packed)).alias("spans"))
 
 
-def _unpacked(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The merged spans of a batch of documents, as starts and ends among its words."""
+def _unpacked(spans: pa.ListArray, words: Words, min_words: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """The merged spans of a batch of texts, as starts and ends among its words, if they cover ``min_words``."""
     packed, row = spans.flatten().to_numpy(), owners(offsets_of(spans.value_lengths().fill_null(0).to_numpy()))
-    starts, ends = words.offsets[row] + (packed >> 32), words.offsets[row] + (packed & 0xFFFFFFFF)
-    firsts, ends = _merged(starts, ends, row)
-    return starts[firsts], ends
+    starts = words.offsets[row] + (packed >> 32)
+    firsts, ends = _merged(starts, np.minimum(words.offsets[row] + (packed & 0xFFFFFFFF), words.offsets[row + 1]), row)
+    is_long_enough = ends - starts[firsts] >= min_words
+    return starts[firsts[is_long_enough]], ends[is_long_enough]
 
 
 def _first_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -87,11 +90,12 @@ def _first_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _suspect_windows(documents: DataFrame, window: int) -> DataFrame:
-    """Spans of window starts that include those of all windows that occur more than once."""
+    """``(tie, spans)``: window starts that include those of all windows that distinct texts have more than once."""
     phrase_words = math.ceil(0.4 * window)
 
     def pick_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
+            batch = batch.take(np.unique(batch["tie"].to_numpy(), return_index=True)[1])
             words = Words.split(batch["text"])
             hashes, windows = window_hashes(words.hashes(), phrase_words), words.window_starts(window)
             picked = _first_minima(hashes, window - phrase_words + 1)[windows]
@@ -104,8 +108,10 @@ def _suspect_windows(documents: DataFrame, window: int) -> DataFrame:
             spans = _spans(batch, words, starts, windows[np.roll(begins, -1)] + 1)
             yield pa.record_batch(spans | {"phrase": routes.view(np.int64), "recurs": counts[numbers] > 1})
 
-    picks = documents.mapInArrow(pick_phrases, f"{_SPAN_SCHEMA}, phrase bigint, recurs boolean")
-    return picks.withColumn("n", F.expr("count(*) OVER (PARTITION BY phrase)")).where("recurs OR n > 1")
+    schema = "tie bigint, start bigint, end bigint, phrase bigint, recurs boolean"
+    picks, same_phrase = documents.select("tie", "text").mapInArrow(pick_phrases, schema), Window.partitionBy("phrase")
+    marked = picks.withColumn("is_shared", F.min("tie").over(same_phrase) != F.max("tie").over(same_phrase))
+    return _gathered(marked.where("recurs OR is_shared"), "tie")
 
 
 def _passages(documents: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
@@ -118,7 +124,8 @@ def _passages(documents: DataFrame, suspects: DataFrame, window: int) -> DataFra
             ends = ends + window - 1
             yield pa.record_batch(_spans(batch, words, starts, ends) | {"text": words.phrases(starts, ends)})
 
-    return documents.join(shuffled(suspects), list(KEY)).mapInArrow(cut_out, f"{_SPAN_SCHEMA}, text string")
+    marked = documents.join(shuffled(suspects), list(KEY)).dropDuplicates(list(KEY))
+    return marked.mapInArrow(cut_out, f"{_SPAN_SCHEMA}, text string")
 
 
 def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) -> DataFrame:
@@ -130,7 +137,7 @@ def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) ->
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, max_size=4 * 2**20):
-            batch = batch.sort_by([(name, "ascending") for name in (*KEY, "start")])
+            batch = batch.sort_by(_CORPUS_ORDER)
             words = Words.split(batch["text"])
             starts = words.window_starts(plan.depth)
             targets = plan.groups(words.hashes(), starts)
@@ -150,44 +157,62 @@ def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) ->
     return passages.mapInArrow(route, f"{_SPAN_SCHEMA}, group bigint, label string")
 
 
-def _later_occurrences(suffixes: DataFrame, depth: int) -> DataFrame:
-    """Build the subtree of each group, and give the spans that it or an earlier tree shows to be repeats."""
+def _later_occurrences(suffixes: DataFrame, depth: int, group_size: int) -> DataFrame:
+    """Build the subtree of each group, and give the spans that it or an earlier tree shows to be repeats.
 
-    def search_subtree(rows: pa.Table) -> pa.Table:
-        leaves = rows.filter(rows["label"].is_valid()).sort_by([(name, "ascending") for name in (*KEY, "start")])
-        words = Words.split(leaves["label"].combine_chunks())
-        repeats = leaves.filter(later_leaves(words.symbols(), words.offsets[:-1], depth))
-        return pa.concat_tables([repeats, rows.filter(rows["label"].is_null())]).drop_columns(["group", "label"])
+    No prefix splits the occurrences of one window, so a group may be too large after all. It is then searched in
+    portions, and only the first leaves of each portion's tree go on to the next.
+    """
+
+    def search(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+        leaves = pa.concat_batches(batches).sort_by(_CORPUS_ORDER)
+        words = Words.split(leaves["label"])
+        is_later = later_leaves(words.symbols(), words.offsets[:-1], depth)
+        return leaves.filter(~is_later), leaves.filter(is_later)
+
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaves = []
+        for batch in batches:
+            yield batch.filter(batch["label"].is_null())
+            leaves.append(batch.filter(batch["label"].is_valid()))
+            if sum(map(len, leaves[1:])) > 2 * group_size:
+                firsts, later = search(leaves)
+                leaves = [firsts]
+                yield later
+        yield search(leaves)[1]
+
+    def search_subtree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.drop_columns(["group", "label"]) for batch in repeats(batches))
 
     return suffixes.groupBy("group").applyInArrow(search_subtree, _SPAN_SCHEMA)
 
 
 def _repeated_spans(documents: DataFrame, window: int, group_size: int, store: Store) -> DataFrame:
-    """Spans of words, which may overlap, that together are all the later occurrences."""
-    passages = store(_passages(documents, store(_per_document(_suspect_windows(documents, window))), window))
-    first = passages.groupBy("text").agg(F.min(F.struct(*KEY, "start", "end")).alias("first"))
-    originals = store(first.select("first.*", "text"))
-    found = [passages.drop("text").join(originals, [*KEY, "start"], "anti")]
+    """Spans of words, which may overlap or run past their text, that together are all the later occurrences."""
+    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digests = store(documents.select(*KEY, digest, F.octet_length("text").alias("n_bytes")))
+    originals = store(digests.groupBy("digest", "tie").agg(F.min("rank").alias("rank")).select(*KEY))
+    copies = digests.join(originals, list(KEY), "anti")
+    found = [copies.selectExpr(*KEY, "0L AS start", f"{_BEYOND_ANY_TEXT} AS end")]
+    passages = store(_passages(documents, store(_suspect_windows(documents, window).join(originals, "tie")), window))
 
     n_words = F.col("end") - F.col("start")
     n_windows = n_words - (window - 1)
-    n_suffixes, label_bytes = originals.agg(
-        F.sum(n_windows), F.sum(n_windows * window * F.octet_length("text") / n_words)
-    ).first()
+    totals = passages.agg(F.sum(n_windows), F.sum(n_windows * window * F.octet_length("text") / n_words))
+    n_suffixes, label_bytes = totals.first()
     if n_suffixes:
-        plan = partition_by_prefix(originals, n_suffixes, window, group_size)
-        (corpus_bytes,) = documents.agg(F.sum(F.octet_length("text"))).first()
-        n_waves = math.ceil(label_bytes / max(corpus_bytes, MIN_WAVE_BYTES))
-        groups, per_wave = range(plan.n_groups), math.ceil(plan.n_groups / n_waves)
+        plan = partition_by_prefix(passages, n_suffixes, window, group_size)
+        wave_bytes = max(WAVE_SIZE * digests.agg(F.sum("n_bytes")).first()[0], MIN_WAVE_BYTES)
+        groups, per_wave = range(plan.n_groups), math.ceil(plan.n_groups / math.ceil(label_bytes / wave_bytes))
         for wave in (groups[first : first + per_wave] for first in groups[::per_wave]):
-            found.append(store(_later_occurrences(_routed_suffixes(originals, plan, wave), window)))
+            found.append(store(_later_occurrences(_routed_suffixes(passages, plan, wave), window, group_size)))
     return reduce(DataFrame.unionByName, found)
 
 
-def _cut(texts: pa.Array, spans: pa.ListArray) -> dict:
+def _cut(texts: pa.Array, spans: pa.ListArray, window: int) -> dict:
     """Each text without its spans. A span takes the white space after it along, or at the end, that before it."""
     words = Words.split(texts.fill_null(""))
-    starts, ends = _unpacked(spans, words)
+    starts, ends = _unpacked(spans, words, window)
     row, n_words = np.searchsorted(words.offsets, starts, "right") - 1, np.diff(words.offsets)
     borders = text_bytes(texts.fill_null(""))[1]
     is_first, is_last = starts == words.offsets[row], ends == words.offsets[row + 1]
@@ -219,11 +244,11 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, group_size: int = SUFFIXE
         raise ValueError(f"window must be positive, not {window}")
     with scratch_tables(docs.sparkSession, "substrings") as store:
         found = _repeated_spans(keyed(docs).drop("doc_id"), window, group_size, store)
-        spans = keep(_per_document(found), "repeats")
+        spans = keep(_gathered(found, *KEY), "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
-            yield pa.record_batch({"document": batch["document"]} | _cut(batch["text"], batch["spans"]))
+            yield pa.record_batch({"document": batch["document"]} | _cut(batch["text"], batch["spans"], window))
 
     emptied = F.col("document").withField("text", F.lit(None).cast("string")).alias("document")
     marked = wrapped(docs).join(shuffled(spans), list(KEY), "left").select(emptied, "document.text", "spans")

@@ -36,6 +36,12 @@ def test_many_groups_and_waves_equal_brute_force(corpus, monkeypatch, window, al
     assert_equals_brute_force(cut_repeats(corpus(texts), window, group_size=40), texts, window)
 
 
+def test_a_window_that_overfills_its_group_is_searched_in_portions(corpus, with_settings):
+    with_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    texts = [f"{text(seed, 2)} one common window" for seed in range(100)]
+    assert_equals_brute_force(cut_repeats(corpus(list(enumerate(texts))[::-1]), 3, group_size=4), texts, 3)
+
+
 def test_frequent_prefixes_grow_until_the_groups_are_even(frame):
     rng = np.random.default_rng(0)
     texts = [" ".join(f"w{word}" for word in rng.zipf(2, 500)) for _ in range(40)]
