@@ -86,7 +86,9 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
             targets[sources == source] = np.searchsorted(bounds, positions[sources == source], "right") - 1
         return pa.StructArray.from_arrays([targets // slices_per_shard, first_slots[targets]], ["shard", "first_slot"])
 
-    position = F.row_number().over(Window.partitionBy("source").orderBy(draw("before"))) - 1
+    # Only rows that are equal in every column may tie, or a retried task could deal them out differently.
+    other_columns = F.xxhash64(F.col("document").dropFields("text").cast("string"))
+    position = F.row_number().over(Window.partitionBy("source").orderBy(draw("before"), other_columns)) - 1
     dealt = rows.withColumn("position", position).select(target_of("source", "position").alias("target"), "document")
     in_slice = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy(draw("after"))) - 1
     slot = (F.col("first_slot") + in_slice).alias("slot")

@@ -108,8 +108,10 @@ def _suspect_windows(documents: DataFrame, window: int) -> DataFrame:
             spans = _spans(batch, words, starts, windows[np.roll(begins, -1)] + 1)
             yield pa.record_batch(spans | {"phrase": routes.view(np.int64), "recurs": counts[numbers] > 1})
 
-    schema = "tie bigint, start bigint, end bigint, phrase bigint, recurs boolean"
-    picks, same_phrase = documents.select("tie", "text").mapInArrow(pick_phrases, schema), Window.partitionBy("phrase")
+    # Routes depend on the batches. Sorting gives a retried task the same ones, in whatever order its rows arrive.
+    texts = documents.select("tie", "text").sortWithinPartitions("tie")
+    picks = texts.mapInArrow(pick_phrases, "tie bigint, start bigint, end bigint, phrase bigint, recurs boolean")
+    same_phrase = Window.partitionBy("phrase")
     marked = picks.withColumn("is_shared", F.min("tie").over(same_phrase) != F.max("tie").over(same_phrase))
     return _gathered(marked.where("recurs OR is_shared"), "tie")
 
