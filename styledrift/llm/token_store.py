@@ -43,7 +43,7 @@ TRAINING_DOCUMENTS = 2_000
 # The dictionary is made for documents up to this size. A longer one has enough content of its own.
 _SHORT_DOCUMENT_BYTES = 8_192
 _MIN_TRAINING_SAMPLES = 16
-_ENCODING_BYTES = 8 * 2**20
+_ENCODING_BYTES = 3 * 2**20
 _DECODED_BYTES = 8 * 2**20
 
 _INDEX_SCHEMA = "doc_id bigint, file string, byte_offset bigint, n_bytes bigint, id_offset bigint, n_tokens bigint"
