@@ -9,7 +9,8 @@ No bucket is capped, and no task lists the pairs of one:
 - Near copies share many buckets, so each node may ignore some of its fullest. That empties the buckets that a
   common passage fills with unrelated texts.
 - A cell of many tiles is first linked within tiles, which takes linear work and merges a large family of copies.
-  Only the nodes that stay outside its largest class are then compared with the whole cell.
+- It is then divided by an exact prefix filter, which parts texts that only share a template. In each part, only the
+  nodes outside the largest class are compared with the others.
 """
 
 from collections.abc import Iterator
@@ -64,13 +65,20 @@ def _cell_members(sketched: DataFrame, nodes: DataFrame, min_matches: int, store
     # The smallest bucket that two such nodes share is followed by the others in both lists, so both keep it.
     pivots = F.array_distinct(F.slice("buckets.pivot", F.lit(1), F.size("buckets") - (min_matches - 1)))
     lists_of_buckets = memberships.groupBy("node").agg(by_size).where(F.size("buckets") >= min_matches)
-    candidates = store(lists_of_buckets.select("node", pivots.alias("pivots")))
-    homes = candidates.select(F.col("node").alias("pivot"), F.array_min("pivots").alias("home"))
-    placed = candidates.select("node", F.explode("pivots").alias("pivot")).join(homes, "pivot", "left")
-    members = placed.select(F.coalesce("home", "pivot").alias("cell"), "node").distinct()
+    members = _gather_buckets(store(lists_of_buckets.select("node", pivots.alias("pivots"))))
     return members.join(nodes.select("node", "weight"), "node")
 
 
+def _gather_buckets(nodes: DataFrame) -> DataFrame:
+    """``(cell, node)`` from the ``pivots``, or first nodes, of each node's buckets.
+
+    A bucket goes to the cell named by the least pivot of its own pivot. Going only one step keeps cells from chaining.
+    """
+    homes = nodes.select(F.col("node").alias("pivot"), F.array_min("pivots").alias("home"))
+    placed = nodes.select("node", F.explode("pivots").alias("pivot")).join(homes, "pivot", "left")
+    return placed.select(F.coalesce("home", "pivot").alias("cell"), "node").distinct()
+
+
 def _n_blocks(weight: Column) -> Column:
     return F.ceil(weight / BLOCK_WEIGHT)
 
@@ -97,9 +105,58 @@ def _first_tiles(members: DataFrame) -> DataFrame:
     return members.withColumns({"tiles": tiles, "component": F.col("node")})
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, store: Store) -> DataFrame:
+def _against_templates(members: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Describe each member by its ``size``, its ``n_common`` shingles of the cell's template, and its ``probes``.
+
+    The template is what a quarter of one block has. The probes are the least of the other shingles, at most one more
+    than a near copy may lack. Any template gives the same links; a poor one only costs more work.
+    """
+
+    def shingled(block: pa.Table) -> list[np.ndarray]:
+        return labelled_shingles(Words.normalised(block["text"].combine_chunks()), similarity.width)
+
+    def find_template(block: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(np.concatenate(shingled(block)), return_counts=True)
+        template = shingles[4 * counts > len(block)].tobytes()
+        return block.select(["cell", "n_blocks"]).slice(0, 1).append_column("template", [[template]])
+
+    def describe(block: pa.Table, found: pa.Table) -> pa.Table:
+        template, texts = np.frombuffer(b"".join(found["template"].to_pylist()), np.uint64), shingled(block)
+        own = [np.sort(np.setdiff1d(shingles, template, assume_unique=True)).view(np.int64) for shingles in texts]
+        sizes, n_own = (np.fromiter(map(len, arrays), np.int64) for arrays in (texts, own))
+        probes = [shingles[: similarity.allowance(size) + 1] for shingles, size in zip(own, sizes)]
+        described = {"size": sizes, "n_common": sizes - n_own, "probes": pa.array(probes, pa.list_(pa.int64()))}
+        return pa.table({name: block[name] for name in ("cell", "node", "component")} | described)
+
+    blocks = members.withColumn("block", _block("n_blocks", 1))
+    samples = blocks.where("block = 0").groupBy("cell")
+    templates = store(samples.applyInArrow(find_template, "cell bigint, n_blocks bigint, template binary"))
+    copies = templates.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    schema = "cell bigint, node bigint, component bigint, size bigint, n_common bigint, probes array<bigint>"
+    paired = blocks.groupBy("cell", "block").cogroup(copies.groupBy("cell", "block"))
+    return store(paired.applyInArrow(describe, schema))
+
+
+def _divided(described: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """``(cell, node)`` for smaller cells, such that near copies of different classes still share one.
+
+    If two near copies share any shingle outside the template, the least of those is a probe of both. If not, the
+    template alone must make them similar, which their counts tell.
+    """
+    entries = described.select("node", "component", F.explode("probes").alias("bucket"))
+    is_mixed = (F.min("component") != F.max("component")).alias("is_mixed")
+    buckets = store(entries.groupBy("bucket").agg(F.min("node").alias("pivot"), is_mixed).where("is_mixed"))
+    pivots = entries.join(buckets, "bucket").groupBy("node").agg(F.collect_set("pivot").alias("pivots"))
+
+    n_common, size = F.col("n_common") + 1e-9, F.col("size")
+    mostly_template = described.where(n_common >= threshold * size)
+    smallest = store(mostly_template.groupBy("cell").agg(F.min(size).alias("smallest")))
+    core = mostly_template.join(smallest, "cell").where(n_common >= threshold * (size + F.col("smallest") - n_common))
+    return _gather_buckets(store(pivots)).union(core.select(-1 - F.col("cell"), "node"))
+
+
+def _remaining_tiles(labelled: DataFrame, store: Store) -> DataFrame:
     """Tiles in which every node outside its cell's largest class meets all other nodes of the cell."""
-    labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     classes = labelled.groupBy("cell", "component").agg(F.sum("weight").alias("weight"))
     cells = classes.groupBy("cell").agg(
         F.max_by("component", "weight").alias("largest"),
@@ -129,7 +186,12 @@ def _components(
     components = component_labels(store(_links(_first_tiles(members), texts, similarity)))
     if cells.where("n_blocks > 1").isEmpty():
         return components
-    more = store(_links(_remaining_tiles(members.where("n_blocks > 1"), components, store), texts, similarity))
+    labelled = nodes.join(components, "node", "left").selectExpr("node", "weight", "nvl(component, node) AS component")
+    crowded = members.where("n_blocks > 1").select("cell", "n_blocks", "node")
+    labels = store(labelled.join(crowded, "node", "semi"))
+    described = _against_templates(crowded.join(labels, "node").join(texts, "node"), similarity, store)
+    parts = store(_divided(described, similarity.threshold, store).join(labels, "node"))
+    more = store(_links(_remaining_tiles(parts, store), texts, similarity))
     return components if more.isEmpty() else component_labels(more.union(components))
 
 

@@ -43,6 +43,10 @@ class Similarity:
         if self.width < 1 or not 0.65 <= self.threshold <= 1:
             raise ValueError(f"{self} needs a positive width and a threshold from 0.65 to 1")
 
+    def allowance(self, size: int) -> int:
+        """How many of a text's ``size`` shingles a near copy may lack, or how many of its words it may edit."""
+        return int((1 - self.threshold) * size + 1e-9)
+
     @property
     def min_matches(self) -> int:
         """The number of equal sketch values that near copies reach, but for the ``MISS_RATE``."""
@@ -130,7 +134,7 @@ def spanning_links(texts: pa.Array, classes: np.ndarray, similarity: Similarity)
     for left, candidates in enumerate(overlapping):
         for right in np.flatnonzero(candidates & (classes != classes[left])):
             a, b = sequences[left], sequences[right]
-            limit = int((1 - similarity.threshold) * max(len(a), len(b)) + 1e-9)
+            limit = similarity.allowance(max(len(a), len(b)))
             if classes[right] != classes[left] and banded_edit_distance(a, b, limit) is not None:
                 classes[classes == classes[right]] = classes[left]
                 links.append((left, right))

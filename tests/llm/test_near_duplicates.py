@@ -71,6 +71,22 @@ def test_a_family_that_fills_many_tiles_loses_no_link(corpus, monkeypatch):
     assert_rows(near_duplicate_classes(corpus(texts)), expected)
 
 
+def test_pages_of_one_template_are_not_compared_with_each_other(corpus, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 24_000)
+    find_links, shipped = near_duplicates._links, []
+
+    def watched(tiled, *others):
+        shipped.append(tiled.selectExpr("sum(size(tiles))").first()[0])
+        return find_links(tiled, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", watched)
+    pages = [prose(0, 170) + prose(seed, 30) for seed in range(1, 1001)]
+    texts = map(" ".join, pages + [edited(page, {185}) for page in pages[:20]])
+    assert_rows(near_duplicate_classes(corpus(texts)), [(doc, doc % 1000, doc < 1000) for doc in range(1020)])
+    # The second round gets the near copies, and the few pages that go on from the template with the same word.
+    assert shipped[0] < 3 * len(pages) and shipped[1] < len(pages) / 10
+
+
 def test_odd_texts(corpus):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "One!", "?!", "!?", "la " * 500, "la " * 450, "la " * 100]
     assert_rows(near_duplicate_classes(corpus(texts)), expected_rows(dict(enumerate(texts))))
