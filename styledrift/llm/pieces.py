@@ -14,10 +14,23 @@ SPACE_MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character without a piece scores this much below the worst piece.
 FALLBACK_PENALTY = 10.0
 
+_SCORE_UNIT = 2.0**-24
 _CONTINUATION_BYTES = range(0x80, 0xC0)
 _NORMALISATION_PROBE = " A  \N{LATIN SMALL LIGATURE FI}\t\N{FULLWIDTH DIGIT ONE} "
 
 
+def log_scores(stored: np.ndarray) -> np.ndarray:
+    """The log probabilities of pieces, rounded so that sums of them are exact and ties don't depend on their order.
+
+    The unigram trainer stores just those. The BPE trainer stores negated ranks, which are whole numbers; these become
+    probabilities by Zipf's law.
+    """
+    if (stored == stored.round()).all():
+        weights = 1 / (1 - stored)
+        stored = np.log(weights / weights.sum())
+    return (stored / _SCORE_UNIT).round() * _SCORE_UNIT
+
+
 @dataclass(frozen=True)
 class PieceModel:
     """Pieces as UTF-8 bytes in which the white-space marker is a space again, each with a log score.
@@ -37,10 +50,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str) -> "PieceModel":
-        """Read a model file with byte fallback that adds a leading marker and otherwise leaves the text unchanged.
-
-        The file's scores are taken as log scores, whichever trainer produced them.
-        """
+        """Read a model file with byte fallback that adds a leading marker and otherwise changes nothing."""
         source = SentencePieceProcessor(model_file=path)
         if source.normalize(_NORMALISATION_PROBE) != f" {_NORMALISATION_PROBE}".replace(" ", SPACE_MARKER):
             raise ValueError(f"{path} normalises its input, which is not supported")
@@ -58,8 +68,9 @@ class PieceModel:
         if len(fallbacks) < 256:
             raise ValueError(f"{path} has no byte fallback")
 
-        scores = np.array(source.get_score(list(range(len(source)))), dtype=float)
-        fallback_score = scores[list(pieces.values())].min() - FALLBACK_PENALTY
+        scores, ordinary = np.zeros(len(source)), list(pieces.values())
+        scores[ordinary] = log_scores(np.array(source.get_score(ordinary)))
+        fallback_score = scores.min() - FALLBACK_PENALTY
         for (byte,), piece_id in fallbacks.items():
             scores[piece_id] = 0.0 if byte in _CONTINUATION_BYTES else fallback_score
         adjacent = np.zeros((256, 256), dtype=bool)

@@ -2,8 +2,10 @@
 
 import re
 import string
+import struct
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 from sentencepiece import SentencePieceProcessor
@@ -94,20 +96,26 @@ def duplicate_classes(docs: dict, width: int = 5, threshold: float = 0.8) -> dic
     return {doc: root(doc) for doc in docs}
 
 
-def unigram_processor(path: str) -> SentencePieceProcessor:
-    """The library's own unigram encoder over a file's pieces: a second trainer record overrides the model type."""
-    with open(path, "rb") as file:
-        return SentencePieceProcessor(model_proto=file.read() + b"\x12\x02\x18\x01")
+def as_unigram_model(path: str, scores: np.ndarray) -> bytes:
+    """A model file with new scores, and a second trainer record that makes its type unigram."""
+    source, content, at = SentencePieceProcessor(model_file=path), bytearray(Path(path).read_bytes()), 0
+    for piece_id, score in enumerate(scores):
+        before_score = source.id_to_piece(piece_id).encode() + b"\x15"
+        at = content.index(before_score + struct.pack("<f", source.get_score(piece_id)), at) + len(before_score)
+        struct.pack_into("<f", content, at, score)
+    return bytes(content) + b"\x12\x02\x18\x01"
 
 
 class PlainViterbi:
-    """The best segmentation by characters and a dictionary, in exact arithmetic."""
+    """The best segmentation by characters and a dictionary, with each piece's probability inverse to its rank."""
 
     def __init__(self, path: str):
         self.source = source = SentencePieceProcessor(model_file=path)
         special = source.is_byte, source.is_control, source.is_unknown
         ordinary = [i for i in range(len(source)) if not any(is_special(i) for is_special in special)]
-        self.pieces = {source.id_to_piece(i).replace("▁", " "): (int(source.get_score(i)), [i]) for i in ordinary}
+        total = sum(1 / (1 - source.get_score(i)) for i in ordinary)
+        scores = {i: round(-np.log((1 - source.get_score(i)) * total) * 2**24) / 2**24 for i in ordinary}
+        self.pieces = {source.id_to_piece(i).replace("▁", " "): (score, [i]) for i, score in scores.items()}
         self.worst = min(score for score, _ in self.pieces.values()) - 10
 
     def encode(self, text: str | None) -> list[int]:

@@ -1,13 +1,11 @@
 """The piece trie, the encoder, the decoder and the token counts."""
 
-import struct
-from pathlib import Path
-
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 
 from styledrift.llm import queries
 from styledrift.llm.double_array import ABSENT, ROOT, DoubleArrayTrie
@@ -51,13 +49,18 @@ def test_every_search_finds_the_best_segmentation_and_decodes_exactly(pieces, pl
     assert terminal_counts(pieces, pa.array(uncut, pa.binary())).tolist() == [len(found) for found in expected if found]
 
 
-def test_the_library_finds_the_same_pieces(sample_texts, tmp_path):
-    # The library adds scores in single precision, where the white-space pieces' -1e9 would drown all others.
-    original = Path(tokenizer_file(PIECE_FILE)).read_bytes()
-    (tmp_path / "model").write_bytes(original.replace(struct.pack("<f", -1e9), struct.pack("<f", -32_000)))
-    texts = [content[:400] for content in sample_texts.values()]
+def test_the_library_finds_the_same_pieces_with_a_unigram_model(pieces, sample_texts, tmp_path):
+    # Coarse scores make many ties, and keep the library's single-precision sums exact.
+    model = brute_force.as_unigram_model(tokenizer_file(PIECE_FILE), (4 * pieces.scores).round() / 4)
+    (tmp_path / "model").write_bytes(model)
+    texts = [*sample_texts.values(), *(content for content in ODD_TEXTS if content and "▁" not in content)]
     found = encode_texts(PieceModel.load(f"{tmp_path}/model"), pa.array(texts))
-    assert found.to_pylist() == brute_force.unigram_processor(f"{tmp_path}/model").encode(texts)
+    assert found.to_pylist() == SentencePieceProcessor(model_proto=model).encode(texts)
+
+
+def test_ranks_become_scores_that_keep_common_words_whole(pieces, plain):
+    sentence = "the history of music is longer than that of writing"
+    assert encode_texts(pieces, pa.array([sentence])).to_pylist() == [plain.source.encode(sentence)]
 
 
 def test_the_library_decodes_our_ids(pieces, plain):
