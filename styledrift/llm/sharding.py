@@ -12,10 +12,11 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from styledrift.llm.arrays import offsets_of
+from styledrift.llm.arrays import offsets_of, owners
+from styledrift.llm.copies import with_copy_parts
 
 
 def draw_without_replacement(rng: np.random.Generator, colours: np.ndarray, n_drawn: int) -> np.ndarray:
@@ -49,6 +50,12 @@ def matrix_row(source: int, source_sizes: np.ndarray, target_sizes: np.ndarray,
     return places
 
 
+def deal_source(source: int, source_sizes: np.ndarray, target_sizes: np.ndarray, seed: int) -> np.ndarray:
+    """The target of each row of ``source``: the counts of its matrix row, in a uniformly random order."""
+    targets = owners(offsets_of(matrix_row(source, source_sizes, target_sizes, seed)))
+    return np.random.default_rng([seed % 2**64, source, source]).permutation(targets)
+
+
 def _even_parts(total: int, n_parts: int) -> np.ndarray:
     return total // n_parts + (np.arange(n_parts) < total % n_parts)
 
@@ -57,18 +64,18 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     """``(shard, slot, document)``: every row, whole, at a uniformly random place.
 
     Shards count from 0 and their numbers of rows differ by at most one; with fewer rows than shards, the last are
-    empty. Slots count from 0 without gaps. Nulls, long texts and repeated rows are placed like any others, except
-    that rows equal in ``doc_id`` and ``text`` share their random numbers and so tend to land side by side.
+    empty. Slots count from 0 without gaps. Nulls and long texts are placed like any others, each copy of a repeated
+    row is placed on its own, and no rows give none.
     """
     if n_shards < 1:
         raise ValueError(f"n_shards must be positive, not {n_shards}")
 
-    def draw(purpose: str) -> Column:
-        return F.xxhash64(F.lit(f"{purpose} {seed}"), "document.doc_id", "document.text")
-
     # This width balances the rows that a task permutes against the length of its matrix row.
     width = math.isqrt(docs.count()) // 2 + 1
-    rows = docs.select(F.struct("*").alias("document")).withColumn("source", F.pmod(draw("source"), F.lit(width)))
+    document = F.col("document")
+    content = F.xxhash64("document.text", F.to_json(document.dropFields("text")), "part")
+    rows = with_copy_parts(docs.select(F.struct("*").alias("document")), "document.doc_id")
+    rows = rows.withColumn("content", content).withColumn("source", F.pmod("content", F.lit(width)))
     source_sizes = np.zeros(width, np.int64)
     for source, size in rows.groupBy("source").count().collect():
         source_sizes[source] = size
@@ -82,17 +89,17 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
         sources, positions = sources.to_numpy(), positions.to_numpy()
         targets = np.empty(len(sources), np.int32)
         for source in np.unique(sources):
-            bounds = offsets_of(matrix_row(source, source_sizes, target_sizes, seed))
-            targets[sources == source] = np.searchsorted(bounds, positions[sources == source], "right") - 1
+            is_own = sources == source
+            targets[is_own] = deal_source(source, source_sizes, target_sizes, seed)[positions[is_own]]
         return pa.StructArray.from_arrays([targets // slices_per_shard, first_slots[targets]], ["shard", "first_slot"])
 
     # Only rows that are equal in every column may tie, or a retried task could deal them out differently.
-    other_columns = F.xxhash64(F.col("document").dropFields("text").cast("string"))
-    position = F.row_number().over(Window.partitionBy("source").orderBy(draw("before"), other_columns)) - 1
-    dealt = rows.withColumn("position", position).select(target_of("source", "position").alias("target"), "document")
-    in_slice = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy(draw("after"))) - 1
+    numbered = rows.withColumn("position", F.row_number().over(Window.partitionBy("source").orderBy("content")) - 1)
+    draw = F.xxhash64(F.lit(str(seed)), "source", "position").alias("draw")
+    dealt = numbered.select(target_of("source", "position").alias("target"), draw, document)
+    in_slice = F.row_number().over(Window.partitionBy("shard", "first_slot").orderBy("draw")) - 1
     slot = (F.col("first_slot") + in_slice).alias("slot")
-    return dealt.select("target.*", "document").select("shard", slot, "document")
+    return dealt.select("target.*", "draw", document).select("shard", slot, document)
 
 
 def write_shards(shuffled: DataFrame, path: str) -> None:

@@ -49,6 +49,18 @@ def test_the_shuffle_is_uniform_and_depends_only_on_the_seed(spark):
     assert len(cells) == 300 and chi_squared == pytest.approx(9 * 29, abs=4 * math.sqrt(2 * 9 * 29))
 
 
+@pytest.mark.parametrize("n_copies", [900, 3000])
+def test_copies_of_one_row_are_scattered_like_other_rows(spark, n_copies):
+    ids = f"IF(id < {n_copies}, NULL, id) AS doc_id"
+    shuffled = shuffle_into_shards(spark.range(3 * n_copies).selectExpr(ids, "'one text for all' AS text"), 3)
+    rows = sorted(shuffled.selectExpr("shard", "slot", "document.doc_id IS NULL AS is_copy").collect())
+    assert_even_and_gapless(rows, 3)
+    is_copy = np.array([row.is_copy for row in rows])
+    assert is_copy.sum() == n_copies
+    assert is_copy.reshape(9, -1).mean(axis=1) == pytest.approx(1 / 3, abs=0.1)
+    assert (is_copy[1:] & is_copy[:-1]).mean() == pytest.approx(1 / 9, abs=0.02)
+
+
 @pytest.mark.parametrize("n_shards", [1, 4, 40])
 def test_odd_rows_are_placed_whole(spark, corpus, tmp_path, n_shards):
     docs = corpus([*ODD_TEXTS, text(1, 200_000), (None, None, None, None), (1, "twice"), (1, "twice")])
