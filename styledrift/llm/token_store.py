@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from styledrift.functions.hashing import uniform_hash
 from styledrift.llm.arrays import bounded_batches, offsets_of
 from styledrift.llm.byte_pairs import TextEncoder
+from styledrift.llm.copies import with_copy_parts
 from styledrift.llm.documents import KEY, id_and_text, keyed
 from styledrift.operators.joins import broadcast_if_small
 from styledrift.sources.filesystem import qualified, read_note, write_note
@@ -202,7 +203,8 @@ def write_token_store(
                 )
                 n_written += n_tokens.sum()
 
-    ordered = keyed(docs).repartitionByRange(*KEY).sortWithinPartitions(*KEY).select("doc_id", "text")
+    ranged = with_copy_parts(keyed(docs), "rank").repartitionByRange(*KEY, "part")
+    ordered = ranged.sortWithinPartitions(*KEY).select("doc_id", "text")
     ordered.mapInArrow(write_frames, _INDEX_SCHEMA).write.parquet(f"{path}/index")
     sizes = scan_parquet(spark, f"{path}/index", _INDEX_SCHEMA).groupBy("file").agg(F.sum("n_tokens").alias("n_ids"))
     # This window has one row per task of the write.

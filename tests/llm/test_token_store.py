@@ -70,6 +70,13 @@ def test_odd_rows_come_back_in_id_order(stored, ids_of, with_settings):
     assert store.index().select("file").distinct().count() > 1
 
 
+def test_copies_of_one_row_are_written_by_several_tasks(stored, ids_of, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    store, ids = stored([(5, "again")] * 3500), [*ids_of("again"), END]
+    assert documents(store.read()) == [(5, copy * len(ids), ids) for copy in range(3500)]
+    assert store.index().select("file").distinct().count() >= 3
+
+
 def test_a_short_document_is_one_frame_that_the_dictionary_shrinks(stored, ids_of, sample_texts, tmp_path):
     texts = [content[:300] for content in sample_texts.values()]
     store = stored(texts)
