@@ -10,7 +10,7 @@ asymmetric containment form of MinHash, with sets partitioned by size:
    items it is long enough to contain.
 3. A pair is a candidate if enough of the item's sketch is in the document's. A sketch is longer than the number
    of shingles that a leaked item of its partition may lack, so no leak is missed.
-4. Candidates are verified on the shingles themselves.
+4. Candidates are verified on the shingles themselves, in a second scan. No text is shuffled, however many they are.
 """
 
 from dataclasses import dataclass
@@ -22,11 +22,14 @@ from styledrift.llm.documents import KEY, keyed, whole_text, wrapped
 from styledrift.llm.scratch import keep
 from styledrift.operators.evaluation import evaluate_once
 from styledrift.operators.joins import broadcast_if_small
+from styledrift.sources.workspace import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # A candidate has at least so many minima in common with its item, which keeps stock phrases from making pairs.
 _SURPLUS_MINIMA = 3
 _MAX_ITEMS_PER_MINIMUM = 8
+# The broadcast bitmap of candidate ids has at most so many rows, of 16 bytes each.
+BITMAP_ROWS = 2**20
 
 
 @dataclass(frozen=True)
@@ -93,12 +96,20 @@ def _candidates(documents: DataFrame, sketches: DataFrame, rule: Containment) ->
     return counted.where("n_minima >= needed").select(*KEY, "item")
 
 
+def _screened(documents: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The documents that have a candidate, and those whose id happens to hash to the same bit of a bitmap."""
+    place = f"pmod(xxhash64(rank), {64 * BITMAP_ROWS})"
+    row, bit = F.expr(f"{place} DIV 64"), F.expr(f"shiftleft(1L, int({place} % 64))")
+    bitmap = candidates.groupBy(row.alias("row")).agg(F.bit_or(bit).alias("bits"))
+    return documents.join(F.broadcast(bitmap), (row == F.col("row")) & (bit.bitwiseAND(F.col("bits")) != 0), "semi")
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: Containment) -> DataFrame:
     """``(rank, tie, item, containment)`` for each document and each distinct item text that leaked into it."""
     documents, shingles = keyed(docs), broadcast_if_small(_item_shingles(benchmark, rule.width))
-    candidates = broadcast_if_small(_candidates(documents, broadcast_if_small(_item_sketches(shingles, rule)), rule))
-    suspects = _shingles(documents.join(candidates, list(KEY), "semi"), rule.width).select(*KEY, "shingle")
-    present = suspects.join(shingles.select("shingle"), "shingle", "semi")
+    candidates = materialize(_candidates(documents, broadcast_if_small(_item_sketches(shingles, rule)), rule))
+    suspects = _shingles(_screened(documents, candidates), rule.width).select(*KEY, "shingle")
+    present = suspects.join(shingles.select("shingle"), "shingle", "semi").select(*KEY, "shingle").distinct()
     shared = candidates.join(shingles, "item").join(present, [*KEY, "shingle"], "semi")
     counted = shared.groupBy(*KEY, "item", "size").count()
     leaked = counted.where(F.col("size") - F.col("count") <= rule.may_lack(F.col("size")))

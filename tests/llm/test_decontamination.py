@@ -59,6 +59,14 @@ def test_a_template_that_many_items_share_stays_out_of_their_sketches(corpus, fr
     assert_rows(found, [(0, False, [], 0.0), (1, True, [7], 1.0)])
 
 
+def test_a_full_bitmap_changes_no_result(corpus, frame, monkeypatch):
+    monkeypatch.setattr(decontamination, "BITMAP_ROWS", 1)
+    items = {item: text(item, 20) for item in range(5)}
+    texts = [" ".join(prose(100 + doc, 30) + prose(doc % 5, 20)[: doc % 23]) for doc in range(600)]
+    found = find_leaks(corpus(texts), frame([(*item, 0) for item in items.items()], ITEMS))
+    assert_rows(found, expected_rows(dict(enumerate(texts)), items))
+
+
 def test_empty_tables(corpus, frame):
     assert find_leaks(corpus([]), frame([(1, text(1, 9), 0)], ITEMS)).collect() == []
     assert_rows(find_leaks(corpus([text(1, 9)]), frame([], ITEMS)), [(0, False, [], 0.0)])
