@@ -13,7 +13,7 @@ from styledrift.plans.clustering import CLUSTERED_TRACKS, ClusterStudy, cluster_
 from styledrift.plans.ingest import clean_catalogue
 from styledrift.plans.novelty import Study, study_catalogue, study_vectors
 from styledrift.sources.exports import ExportFormat
-from styledrift.sources.filesystem import is_finished, read_note, write_note
+from styledrift.sources.filesystem import files_stamp, is_finished, read_note, write_note
 
 logger = logging.getLogger(__name__)
 
@@ -35,12 +35,14 @@ class Stage(NamedTuple):
         return [self.name, self.job.__name__, self.source, repr(self.options)]
 
 
-def _finished_records(spark: SparkSession, stages: Sequence[Stage], note: str) -> list[str]:
+def _finished_records(spark: SparkSession, stages: Sequence[Stage], note: str, stamp: str | None) -> list[str]:
     """The lines of the note for the leading stages that ran with today's inputs and whose tables are intact."""
     records = []
     # A line without its end was cut off by a stop.
     for stage, line in zip(stages, read_note(spark, note).split("\n")[:-1]):
         record = json.loads(line) if line.startswith("{") else {}
+        if not records and stamp not in (None, record.get("source_files")):
+            break
         if record.get("inputs") != stage.inputs or not all(is_finished(spark, table) for table in record["tables"]):
             break
         records.append(f"{line}\n")
@@ -54,13 +56,14 @@ def run_stages(
 
     A note in ``output`` lists the finished stages with their sources, options and tables. A stage is struck from it,
     with all later ones, before it starts, so no stage ever reads half-written or outdated tables. ``resume`` skips
-    the listed stages up to the first whose source or options differ, or whose tables are no longer complete.
+    the listed stages up to the first whose source or options differ, or whose tables are no longer complete. If the
+    files of the first stage's source have changed, no stage counts as finished; that source may be gone altogether.
     """
     names = [stage.name for stage in stages]
     if only is not None and only not in names:
         raise ValueError(f"stage must be one of {names}, not {only!r}")
-    note = f"{output}/_FINISHED_STAGES"
-    finished, ran = _finished_records(spark, stages, note), []
+    note, stamp = f"{output}/_FINISHED_STAGES", files_stamp(spark, stages[0].source)
+    finished, ran = _finished_records(spark, stages, note, stamp), []
     for position, stage in enumerate(stages):
         if only not in (None, stage.name):
             continue
@@ -74,7 +77,7 @@ def run_stages(
         folder = f"{output}/{stage.name}"
         stored = stage.job(spark, stage.source, folder, *stage.options)
         tables = [f"{folder}/{report}" for report in stored] if isinstance(stored, dict) else [folder]
-        finished.append(json.dumps({"inputs": stage.inputs, "tables": tables}) + "\n")
+        finished.append(json.dumps({"inputs": stage.inputs, "source_files": stamp, "tables": tables}) + "\n")
         write_note(spark, note, "".join(finished))
         ran.append(stage.name)
     return ran

@@ -45,6 +45,18 @@ def finished_children(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or ()]
 
 
+def files_stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when a data file under ``path`` is added, removed or rewritten; None if nothing is there.
+
+    It covers the files' names, sizes and times of modification, so none of them is opened.
+    """
+    filesystem, pattern = _resolve(spark, path)
+    if not filesystem.globStatus(pattern):
+        return None
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()[0]
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a short file; empty if there is none."""
     filesystem, location = _resolve(spark, path)
