@@ -1,8 +1,9 @@
 """Degrees and connected components of a graph given as ``(source, target)`` rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from styledrift.operators.joins import lookup_join
 from styledrift.sources.workspace import materialize
 
 
@@ -56,6 +57,8 @@ def component_labels(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``component_labels`` with each node's ``component_size`` and ``n_neighbours``."""
     links = _links(edges)
-    size = F.count("*").over(Window.partitionBy("component"))
+    labels = _settled_labels(links)
+    # One component may hold most nodes, so a window would gather them in one task.
+    sizes = labels.groupBy("component").agg(F.count("*").alias("component_size"))
     neighbours = links.groupBy("node").agg(F.count("*").alias("n_neighbours"))
-    return _settled_labels(links).withColumn("component_size", size).join(neighbours, "node")
+    return lookup_join(labels, sizes, ["component"]).join(neighbours, "node")
