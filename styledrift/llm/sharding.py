@@ -73,7 +73,7 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0) -> DataFr
     # This width balances the rows that a task permutes against the length of its matrix row.
     width = math.isqrt(docs.count()) // 2 + 1
     document = F.col("document")
-    content = F.xxhash64("document.text", F.to_json(document.dropFields("text")), "part")
+    content = F.xxhash64("document.text", document.dropFields("text").cast("string"), "part")
     rows = with_copy_parts(docs.select(F.struct("*").alias("document")), "document.doc_id")
     rows = rows.withColumn("content", content).withColumn("source", F.pmod("content", F.lit(width)))
     source_sizes = np.zeros(width, np.int64)
