@@ -7,9 +7,11 @@ or further up in the same one. The first occurrence stays, and windows are judge
 2. A sieve drops the suffixes that cannot lie below a deep node. Each window picks one of its shorter phrases by
    winnowing; equal windows pick the same, so a window whose phrase is picked nowhere else is unique. This moves
    a few bytes per word, and what is left are the *passages* that may repeat.
-3. The suffixes of the passages are split into groups by prefixes of varying length. Each group's subtree is built
-   from the words themselves, not from hashes, and its deep internal nodes give the repeats.
-4. Overlapping repeats of a document merge into maximal spans, which are cut from its text.
+3. The passages are sorted so that similar ones meet, and the tree of each batch settles the repeats within it.
+   These leave as whole spans, before any suffix is shuffled on its own.
+4. The other suffixes are split into groups by prefixes of varying length. Each group's subtree is built from the
+   words themselves, not from hashes, and its deep internal nodes give the remaining repeats.
+5. Overlapping repeats of a document merge into maximal spans, which are cut from its text.
 """
 
 import math
@@ -37,7 +39,7 @@ from styledrift.llm.arrays import (
 )
 from styledrift.llm.documents import KEY, KEY_SCHEMA, keyed, shuffled, wrapped
 from styledrift.llm.scratch import Store, keep, scratch_tables
-from styledrift.llm.suffix_trees import PrefixGroups, later_leaves, partition_by_prefix
+from styledrift.llm.suffix_trees import PrefixGroups, later_labels, later_leaves, partition_by_prefix
 
 WINDOW = 20
 SUFFIXES_PER_GROUP = 40_000
@@ -89,9 +91,14 @@ def _first_minima(values: np.ndarray, width: int) -> np.ndarray:
     return (least & 0xFFFFFFFF).astype(np.int64)
 
 
+def _phrase_words(window: int) -> int:
+    """The length of the phrases among which a window picks."""
+    return math.ceil(0.4 * window)
+
+
 def _suspect_windows(documents: DataFrame, window: int) -> DataFrame:
     """``(tie, spans)``: window starts that include those of all windows that distinct texts have more than once."""
-    phrase_words = math.ceil(0.4 * window)
+    phrase_words = _phrase_words(window)
 
     def pick_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
@@ -116,42 +123,68 @@ def _suspect_windows(documents: DataFrame, window: int) -> DataFrame:
     return _gathered(marked.where("recurs OR is_shared"), "tie")
 
 
+def _anchors(passages: pa.Array, phrase_words: int) -> np.ndarray:
+    """The least phrase hash of each passage, which passages that overlap much are likely to share."""
+    words = Words.split(passages)
+    starts = words.window_starts(phrase_words)
+    hashes = window_hashes(words.hashes(), phrase_words)[starts]
+    return (np.minimum.reduceat(hashes, np.searchsorted(starts, words.offsets[:-1])) >> 1).view(np.int64)
+
+
 def _passages(documents: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
-    """``(rank, tie, start, end, text)`` for each run of suspect windows. Every such window is in one passage."""
+    """``(rank, tie, start, end, text, anchor)`` for each run of suspect windows. Every such window is in one."""
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             words = Words.split(batch["text"])
             starts, ends = _unpacked(batch["spans"], words)
             ends = ends + window - 1
-            yield pa.record_batch(_spans(batch, words, starts, ends) | {"text": words.phrases(starts, ends)})
+            texts = words.phrases(starts, ends)
+            anchored = {"text": texts, "anchor": _anchors(texts, _phrase_words(window))}
+            yield pa.record_batch(_spans(batch, words, starts, ends) | anchored)
 
     marked = documents.join(shuffled(suspects), list(KEY)).dropDuplicates(list(KEY))
-    return marked.mapInArrow(cut_out, f"{_SPAN_SCHEMA}, text string")
+    return marked.mapInArrow(cut_out, f"{_SPAN_SCHEMA}, text string, anchor bigint")
 
 
-def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) -> DataFrame:
-    """The suffixes of some groups as spans with a ``group`` and, as their ``label``, their first words.
+def _settled_in_batches(passages: DataFrame, window: int) -> DataFrame:
+    """Split the passages into spans that repeat within a batch, whose ``text`` is null, and runs of open windows.
 
-    The tree of each batch is built first. What repeats there is settled, and travels without a label to any group,
-    so that even the most frequent window reaches its subtree only once per batch.
+    The runs have their words joined by single spaces, so that equal windows are equal bytes. Even the most frequent
+    window stays open only once per batch. Which passages meet affects the cost alone: no batch settles the first
+    occurrence of a window, and the subtrees compare all that stay open.
     """
 
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(words: Words, windows: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        firsts, ends = _merged(windows, windows + reach, np.searchsorted(words.offsets, windows, "right"))
+        return windows[firsts], ends + window - reach
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, max_size=4 * 2**20):
             batch = batch.sort_by(_CORPUS_ORDER)
+            words = Words.split(batch["text"])
+            starts = words.window_starts(window)
+            is_later = later_leaves(words.symbols(), starts, window)
+            settled, still_open = runs(words, starts[is_later], window), runs(words, starts[~is_later], 1)
+            yield pa.record_batch(_spans(batch, words, *settled) | {"text": pa.nulls(len(settled[0]), pa.string())})
+            texts = pc.binary_join(pc.ascii_split_whitespace(words.phrases(*still_open)), " ")
+            yield pa.record_batch(_spans(batch, words, *still_open) | {"text": texts})
+
+    # Sorting by the whole key lets the passages of one frequent anchor spread over several tasks.
+    similar_together = passages.orderBy("anchor", *KEY, "start").drop("anchor")
+    return similar_together.mapInArrow(settle, f"{_SPAN_SCHEMA}, text string")
+
+
+def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) -> DataFrame:
+    """The suffixes of some groups as spans with a ``group`` and, as their ``label``, their first words."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches):
             words = Words.split(batch["text"])
             starts = words.window_starts(plan.depth)
             targets = plan.groups(words.hashes(), starts)
-            is_wanted = (targets >= groups.start) & (targets < groups.stop)
-            starts, targets = starts[is_wanted], targets[is_wanted]
-            is_later = later_leaves(words.symbols(), starts, plan.depth)
-
-            settled = starts[is_later]
-            firsts, ends = _merged(settled, settled + plan.depth, np.searchsorted(words.offsets, settled, "right"))
-            anywhere = {"group": groups.start + firsts % len(groups), "label": pa.nulls(len(firsts), pa.string())}
-            yield pa.record_batch(_spans(batch, words, settled[firsts], ends) | anywhere)
-            for some in np.array_split(np.flatnonzero(~is_later), 1 + len(starts) // _LABELS_PER_BATCH):
+            wanted = np.flatnonzero((targets >= groups.start) & (targets < groups.stop))
+            for some in np.array_split(wanted, 1 + len(wanted) // _LABELS_PER_BATCH):
                 bounds = starts[some], starts[some] + plan.depth
                 labelled = {"group": targets[some], "label": words.phrases(*bounds)}
                 yield pa.record_batch(_spans(batch, words, *bounds) | labelled)
@@ -159,8 +192,8 @@ def _routed_suffixes(passages: DataFrame, plan: PrefixGroups, groups: range) ->
     return passages.mapInArrow(route, f"{_SPAN_SCHEMA}, group bigint, label string")
 
 
-def _later_occurrences(suffixes: DataFrame, depth: int, group_size: int) -> DataFrame:
-    """Build the subtree of each group, and give the spans that it or an earlier tree shows to be repeats.
+def _later_occurrences(suffixes: DataFrame, group_size: int) -> DataFrame:
+    """Build the subtree of each group, and give the spans that it shows to be repeats.
 
     No prefix splits the occurrences of one window, so a group may be too large after all. It is then searched in
     portions, and only the first leaves of each portion's tree go on to the next.
@@ -168,15 +201,13 @@ def _later_occurrences(suffixes: DataFrame, depth: int, group_size: int) -> Data
 
     def search(batches: list[pa.RecordBatch]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         leaves = pa.concat_batches(batches).sort_by(_CORPUS_ORDER)
-        words = Words.split(leaves["label"])
-        is_later = later_leaves(words.symbols(), words.offsets[:-1], depth)
+        is_later = later_labels(leaves["label"])
         return leaves.filter(~is_later), leaves.filter(is_later)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         leaves = []
         for batch in batches:
-            yield batch.filter(batch["label"].is_null())
-            leaves.append(batch.filter(batch["label"].is_valid()))
+            leaves.append(batch)
             if sum(map(len, leaves[1:])) > 2 * group_size:
                 firsts, later = search(leaves)
                 leaves = [firsts]
@@ -196,7 +227,10 @@ def _repeated_spans(documents: DataFrame, window: int, group_size: int, store: S
     originals = store(digests.groupBy("digest", "tie").agg(F.min("rank").alias("rank")).select(*KEY))
     copies = digests.join(originals, list(KEY), "anti")
     found = [copies.selectExpr(*KEY, "0L AS start", f"{_BEYOND_ANY_TEXT} AS end")]
-    passages = store(_passages(documents, store(_suspect_windows(documents, window).join(originals, "tie")), window))
+    suspects = store(_suspect_windows(documents, window).join(originals, "tie"))
+    searched = store(_settled_in_batches(store(_passages(documents, suspects, window)), window))
+    found.append(searched.where("text IS NULL").drop("text"))
+    passages = searched.where("text IS NOT NULL")
 
     n_words = F.col("end") - F.col("start")
     n_windows = n_words - (window - 1)
@@ -207,7 +241,7 @@ def _repeated_spans(documents: DataFrame, window: int, group_size: int, store: S
         wave_bytes = max(WAVE_SIZE * digests.agg(F.sum("n_bytes")).first()[0], MIN_WAVE_BYTES)
         groups, per_wave = range(plan.n_groups), math.ceil(plan.n_groups / math.ceil(label_bytes / wave_bytes))
         for wave in (groups[first : first + per_wave] for first in groups[::per_wave]):
-            found.append(store(_later_occurrences(_routed_suffixes(passages, plan, wave), window, group_size)))
+            found.append(store(_later_occurrences(_routed_suffixes(passages, plan, wave), group_size)))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -11,14 +11,17 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from styledrift.llm.arrays import Words, bounded_batches, distinct_values, window_hashes
+from styledrift.llm.arrays import Words, bounded_batches, byte_strings, distinct_values, text_bytes, window_hashes
 
 # Tasks are sent at most so many prefixes of each length. Beyond that, all prefixes of the length are lengthened.
 MAX_LISTED_PREFIXES = 250_000
 _PREFIXES_PER_GROUP = 4
+# The bytes of a label at which the levels of a subtree begin. The last level takes all that is left.
+_LEVEL_STARTS = np.array([0, 8, 24, 56])
 
 
 def later_leaves(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -38,6 +41,18 @@ def later_leaves(symbols: np.ndarray, starts: np.ndarray, depth: int) -> np.ndar
     return is_later
 
 
+def later_labels(labels: pa.Array) -> np.ndarray:
+    """Which of the suffixes, given in corpus order and spelt out to the full depth, repeat an earlier one.
+
+    Nodes branch less the deeper they lie, so each level of the subtree reads a longer range of bytes as its symbol,
+    like ERA's elastic range. The number of levels then does not grow with the depth.
+    """
+    data, offsets = text_bytes(labels)
+    cuts = np.minimum(offsets[:-1, None] + _LEVEL_STARTS, offsets[1:, None])
+    _, symbols = distinct_values(byte_strings(data, np.append(cuts, offsets[-1])))
+    return later_leaves(symbols, np.arange(0, cuts.size, len(_LEVEL_STARTS)), len(_LEVEL_STARTS))
+
+
 @dataclass(frozen=True)
 class PrefixGroups:
     """Sends each suffix to a group by the shortest prefix of 1, 2, 4, ... words that is not crowded."""
@@ -52,7 +67,7 @@ class PrefixGroups:
         prefixes, lengthened = word_hashes[starts], np.arange(len(starts))
         for level, crowded in enumerate(self.crowded, 1):
             if crowded is not None:
-                lengthened = lengthened[np.isin(prefixes[lengthened], crowded)]
+                lengthened = lengthened[np.asarray(pc.is_in(prefixes[lengthened], pa.array(crowded)))]
             prefixes[lengthened] = window_hashes(word_hashes, min(2**level, self.depth))[starts[lengthened]]
         return prefixes, lengthened
 
